@@ -139,3 +139,43 @@ def whole_word_pattern(terms: Iterable[str]) -> str:
 
 def _quote(term: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch != "_" else ch for ch in term)
+
+
+# Reference SQL (DuckDB, RE2 patterns) over the decoded messages: the same
+# patterns, deleted with the 'g' flag.
+
+def _duck(pattern: str) -> str:
+    return pattern.replace("'", "''")
+
+
+def text_step_sql(decoded_sql: str, step: str) -> str:
+    """SQL of one cleaning step over the text of decoded messages."""
+    expr = {
+        "strip_urls": f"regexp_replace(text, '{_duck(URL_PATTERN)}', '', 'g')",
+        "strip_short_links": f"regexp_replace(text, '{_duck(SHORT_LINK_PATTERN)}', '', 'g')",
+        "trim_link_marker": "trim(text, '[link]')",
+        "strip_retweets": f"regexp_replace(text, '{_duck(RETWEET_PATTERN)}', '', 'g')",
+        "strip_mentions": f"regexp_replace(text, '{_duck(MENTION_PATTERN)}', '', 'g')",
+        "strip_punctuation": f"regexp_replace(text, '{_duck(PUNCTUATION_PATTERN)}', '', 'g')",
+        "strip_digits": f"regexp_replace(text, '{_duck(DIGIT_PATTERN)}', '', 'g')",
+        "strip_hashtags": f"regexp_replace(text, '{_duck(HASHTAG_PATTERN)}', '', 'g')",
+    }[step]
+    return f'SELECT partition, "offset", {expr} AS text FROM ({decoded_sql})'
+
+
+def clean_text_sql(decoded_sql: str, marker_only: bool = False) -> str:
+    """SQL of the full cleaner over the text of decoded messages."""
+    e = "coalesce(text, 'None')"
+    e = f"regexp_replace({e}, '{_duck(URL_PATTERN)}', '', 'g')"
+    e = f"regexp_replace({e}, '{_duck(SHORT_LINK_PATTERN)}', '', 'g')"
+    e = f"replace({e}, '[link]', '')" if marker_only else f"trim({e}, '[link]')"
+    for pattern in (RETWEET_PATTERN, MENTION_PATTERN, PUNCTUATION_PATTERN, DIGIT_PATTERN, HASHTAG_PATTERN):
+        e = f"regexp_replace({e}, '{_duck(pattern)}', '', 'g')"
+    return f'SELECT partition, "offset", {e} AS processed_text FROM ({decoded_sql})'
+
+
+def term_tokens_sql(text_expr: str) -> str:
+    """SQL list of counting tokens of a text expression (stop words not removed)."""
+    raw = f"regexp_extract_all(coalesce({text_expr}, ''), '{_duck(TERM_TOKEN_PATTERN)}')"
+    stripped = f"list_transform({raw}, lambda t: regexp_replace(t, '''[sS]$', ''))"
+    return f"list_filter({stripped}, lambda t: NOT regexp_full_match(t, '\\p{{Nd}}*'))"

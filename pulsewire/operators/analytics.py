@@ -81,7 +81,8 @@ def polarity_histogram(store: DataFrame, width: float = 0.1) -> DataFrame:
     """Rows per non-empty polarity bin, with the bin's bounds."""
     binned = store.where(_usable(F.col("polarity"))).groupBy(
         polarity_bins(F.col("polarity"), width).alias("bin")).agg(F.count(F.lit(1)).alias("nb_tweet"))
-    lo = F.col("bin") * F.lit(width) - F.lit(1.0)
+    w4 = int(round(width * 10000))
+    lo = (F.col("bin") * F.lit(w4) - F.lit(10000)) / F.lit(10000.0)
     return binned.select("bin", lo.alias("lo"), (lo + F.lit(width)).alias("hi"), "nb_tweet")
 
 
@@ -273,3 +274,147 @@ def dedupe_documents(store: DataFrame) -> DataFrame:
     """
     fields = [c for c in STORE_COLUMNS if c != "_id"]
     return store.groupBy(*fields).agg(F.min("_id").alias("_id")).select(*STORE_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each
+# analysis returns; the tests compare the Spark results with them.
+
+POST_COUNT_SQL = "SELECT count(*) AS nb_tweet FROM post_store"
+
+SENTIMENT_COUNTS_SQL = """
+SELECT sentiment, count(*) AS nb_sentiment FROM post_store WHERE sentiment IS NOT NULL GROUP BY sentiment
+"""
+
+SENTIMENT_SHARE_SQL = """
+SELECT sentiment, nb_sentiment, 100.0 * nb_sentiment / sum(nb_sentiment) OVER () AS percent
+FROM (SELECT sentiment, count(*) AS nb_sentiment FROM post_store WHERE sentiment IS NOT NULL GROUP BY sentiment)
+"""
+
+_ACCOUNT_SIZE_CASE = ("CASE WHEN user_follower < 100 THEN 'small' WHEN user_follower < 1000 THEN 'medium' "
+                      "ELSE 'big' END")
+
+ACCOUNT_SIZE_SQL = f"SELECT _id, user_follower, {_ACCOUNT_SIZE_CASE} AS account_size FROM post_store"
+
+SENTIMENT_BY_ACCOUNT_SIZE_SQL = f"""
+SELECT sentiment, {_ACCOUNT_SIZE_CASE} AS account_size, count(*) AS nb_tweet
+FROM post_store WHERE sentiment IS NOT NULL GROUP BY 1, 2
+"""
+
+POLARITY_HISTOGRAM_SQL = """
+WITH b AS (
+  SELECT (CAST(round(polarity * 10000) AS BIGINT) + 10000) // 1000 AS raw
+  FROM post_store WHERE polarity IS NOT NULL AND NOT isnan(polarity)
+), c AS (SELECT CAST(CASE WHEN raw = 20 THEN 19 ELSE raw END AS INTEGER) AS bin FROM b)
+SELECT bin, (bin - 10) / 10.0 AS lo, (bin - 10) / 10.0 + 0.1 AS hi, count(*) AS nb_tweet FROM c GROUP BY bin
+"""
+
+_BOX_TAIL = """
+, f AS (SELECT sentiment, n, q1, median, q3, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.sentiment, f.n, f.q1, f.median, f.q3,
+       min(v.polarity) FILTER (WHERE v.polarity >= f.lo) AS lower_whisker,
+       max(v.polarity) FILTER (WHERE v.polarity <= f.hi) AS upper_whisker
+FROM f JOIN v ON v.sentiment = f.sentiment
+GROUP BY f.sentiment, f.n, f.q1, f.median, f.q3
+"""
+
+_BOX_VALUES = """
+WITH v AS (SELECT sentiment, polarity FROM post_store
+           WHERE sentiment IS NOT NULL AND polarity IS NOT NULL AND NOT isnan(polarity))
+"""
+
+POLARITY_BOX_SQL = _BOX_VALUES + """
+, q AS (SELECT sentiment, count(*) AS n, quantile_cont(polarity, 0.25) AS q1,
+               quantile_cont(polarity, 0.5) AS median, quantile_cont(polarity, 0.75) AS q3
+        FROM v GROUP BY sentiment)
+""" + _BOX_TAIL
+
+_HAZEN = """
+, r AS (SELECT sentiment, polarity, row_number() OVER (PARTITION BY sentiment ORDER BY polarity) AS k,
+               count(*) OVER (PARTITION BY sentiment) AS n FROM v)
+, h AS (SELECT DISTINCT sentiment, n,
+               least(greatest(n * 0.25 + 0.5, 1), n) AS h1, least(greatest(n * 0.5 + 0.5, 1), n) AS h2,
+               least(greatest(n * 0.75 + 0.5, 1), n) AS h3 FROM r)
+, q AS (SELECT h.sentiment, h.n,
+  max(r.polarity) FILTER (WHERE r.k = floor(h1)) + (h1 - floor(h1)) *
+    (coalesce(max(r.polarity) FILTER (WHERE r.k = floor(h1) + 1), max(r.polarity) FILTER (WHERE r.k = floor(h1)))
+     - max(r.polarity) FILTER (WHERE r.k = floor(h1))) AS q1,
+  max(r.polarity) FILTER (WHERE r.k = floor(h2)) + (h2 - floor(h2)) *
+    (coalesce(max(r.polarity) FILTER (WHERE r.k = floor(h2) + 1), max(r.polarity) FILTER (WHERE r.k = floor(h2)))
+     - max(r.polarity) FILTER (WHERE r.k = floor(h2))) AS median,
+  max(r.polarity) FILTER (WHERE r.k = floor(h3)) + (h3 - floor(h3)) *
+    (coalesce(max(r.polarity) FILTER (WHERE r.k = floor(h3) + 1), max(r.polarity) FILTER (WHERE r.k = floor(h3)))
+     - max(r.polarity) FILTER (WHERE r.k = floor(h3))) AS q3
+  FROM h JOIN r ON r.sentiment = h.sentiment GROUP BY h.sentiment, h.n, h1, h2, h3)
+"""
+
+POLARITY_BOX_HAZEN_SQL = _BOX_VALUES + _HAZEN + _BOX_TAIL
+
+
+def _outliers_sql(box_sql: str) -> str:
+    return f"""
+WITH box AS ({box_sql})
+SELECT p._id, p.sentiment, p.tweet_id, p.polarity
+FROM post_store p JOIN box ON p.sentiment = box.sentiment
+WHERE p.polarity IS NOT NULL AND NOT isnan(p.polarity)
+  AND (p.polarity < box.lower_whisker OR p.polarity > box.upper_whisker)
+"""
+
+
+POLARITY_OUTLIERS_SQL = _outliers_sql(POLARITY_BOX_SQL)
+POLARITY_OUTLIERS_HAZEN_SQL = _outliers_sql(POLARITY_BOX_HAZEN_SQL)
+
+DESCRIBE_BY_SENTIMENT_SQL = """
+WITH v AS (
+  SELECT sentiment, 'user_follower' AS metric, CAST(user_follower AS DOUBLE) AS value FROM post_store
+  UNION ALL SELECT sentiment, 'user_following', CAST(user_following AS DOUBLE) FROM post_store
+  UNION ALL SELECT sentiment, 'user_tweet_count', CAST(user_tweet_count AS DOUBLE) FROM post_store
+  UNION ALL SELECT sentiment, 'polarity', polarity FROM post_store
+), u AS (SELECT * FROM v WHERE sentiment IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)),
+frame AS (SELECT DISTINCT p.sentiment, m.metric FROM post_store p,
+          (VALUES ('user_follower'), ('user_following'), ('user_tweet_count'), ('polarity')) m(metric)
+          WHERE p.sentiment IS NOT NULL),
+s AS (SELECT sentiment, metric, count(*) AS count, avg(value) AS mean, stddev_samp(value) AS std,
+             min(value) AS min, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
+             quantile_cont(value, 0.75) AS p75, max(value) AS max FROM u GROUP BY sentiment, metric)
+SELECT f.sentiment, f.metric, coalesce(s.count, 0) AS count, s.mean, s.std, s.min, s.p25, s.p50, s.p75, s.max
+FROM frame f LEFT JOIN s ON s.sentiment = f.sentiment AND s.metric = f.metric
+"""
+
+LOAD_DASHBOARD_SNAPSHOT_SQL = """
+SELECT coalesce(_id, 'None') AS _id, user_id, created_at, coalesce(text, 'None') AS text, tweet_id, user_loc,
+       user_name, user_alias, user_follower, user_following, user_tweet_count,
+       coalesce(processed_text, 'None') AS processed_text, CAST(polarity AS DOUBLE) AS polarity, sentiment
+FROM post_store
+"""
+
+LATEST_POSTS_SQL = """
+SELECT row_number() OVER (ORDER BY _id DESC) AS rank, _id, user_name, text, polarity, sentiment, created_at
+FROM post_store
+"""
+
+NEWEST_POSTS_SQL = f"SELECT * FROM ({LATEST_POSTS_SQL}) WHERE rank <= 100"
+
+POLARITY_TIMELINE_SQL = """
+SELECT row_number() OVER (ORDER BY created_at ASC NULLS LAST, tweet_id ASC NULLS LAST, _id ASC) AS position,
+       _id, created_at, polarity
+FROM post_store
+"""
+
+HOURLY_POLARITY_SQL = """
+WITH t AS (SELECT TRY_CAST(created_at AS TIMESTAMPTZ) AS ts, polarity, sentiment FROM post_store)
+SELECT date_trunc('hour', ts) AS hour, count(*) AS n,
+       avg(polarity) FILTER (WHERE polarity IS NOT NULL AND NOT isnan(polarity)) AS mean_polarity,
+       count(*) FILTER (WHERE sentiment = 'Negative') AS n_negative,
+       count(*) FILTER (WHERE sentiment = 'Neutral') AS n_neutral,
+       count(*) FILTER (WHERE sentiment = 'Positive') AS n_positive
+FROM t WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+DEDUPE_STORE_DOCUMENTS_SQL = """
+SELECT min(_id) AS _id, user_id, created_at, text, tweet_id, user_loc, user_name, user_alias, user_follower,
+       user_following, user_tweet_count, processed_text, polarity, sentiment
+FROM post_store
+GROUP BY ALL
+"""
+
+COMPACT_SCORED_FILES_SQL = "SELECT * FROM post_store"

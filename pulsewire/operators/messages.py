@@ -116,3 +116,49 @@ def build_users_table(decoded: DataFrame) -> DataFrame:
         .agg(F.max_by(profile, recency).alias("p"), F.count(F.lit(1)).alias("n_posts"))
     )
     return agg.select("user_id", *[F.col("p").getField(c).alias(c) for c in USER_FIELDS[1:]], "n_posts")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+_DUCK_COUNT = ("CASE WHEN ok AND json_type(v, '$.{f}') IN ('BIGINT', 'UBIGINT') "
+               "AND TRY_CAST(json_extract_string(v, '$.{f}') AS BIGINT) BETWEEN -2147483648 AND 2147483647 "
+               "THEN CAST(json_extract_string(v, '$.{f}') AS INTEGER) END AS {f}")
+
+DECODE_MESSAGES_SQL = (
+    "WITH m AS (SELECT partition, \"offset\", timestamp, value, decode(value) AS v FROM topic_messages), "
+    "j AS (SELECT partition, \"offset\", timestamp, value, CASE WHEN json_valid(v) THEN v END AS v FROM m), "
+    "d AS (SELECT *, coalesce(json_type(v) = 'OBJECT', false) AS ok FROM j) "
+    "SELECT partition, \"offset\", timestamp, "
+    + ", ".join(f"CASE WHEN ok THEN json_extract_string(v, '$.{f}') END AS {f}"
+                for f in POST_FIELDS if f not in COUNT_FIELDS)
+    + ", " + ", ".join(_DUCK_COUNT.format(f=f) for f in COUNT_FIELDS)
+    + ", NOT ok AS corrupt, value FROM d"
+)
+
+CORRUPT_MESSAGE_COUNTS_SQL = f"""
+SELECT partition, count(*) AS n, count(*) FILTER (WHERE value IS NULL) AS n_null_value,
+       count(*) FILTER (WHERE corrupt) AS n_corrupt,
+       count(*) FILTER (WHERE NOT corrupt AND text IS NULL) AS n_no_text,
+       count(*) FILTER (WHERE NOT corrupt AND (user_follower IS NULL OR user_following IS NULL
+                                               OR user_tweet_count IS NULL)) AS n_no_count,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM ({DECODE_MESSAGES_SQL}) GROUP BY partition
+"""
+
+DUPLICATE_DELIVERIES_SQL = f"""
+SELECT tweet_id, count(*) AS n, count(DISTINCT value) AS n_values, min(timestamp) AS first_seen,
+       max(timestamp) AS last_seen
+FROM ({DECODE_MESSAGES_SQL}) WHERE tweet_id IS NOT NULL GROUP BY tweet_id HAVING count(*) >= 2
+"""
+
+BUILD_USERS_TABLE_SQL = f"""
+WITH latest AS (
+  SELECT user_id,
+         arg_max({{'loc': user_loc, 'name': user_name, 'alias': user_alias, 'fol': user_follower,
+                   'fing': user_following, 'tc': user_tweet_count}}, (timestamp, partition, "offset")) AS p,
+         count(*) AS n_posts
+  FROM ({DECODE_MESSAGES_SQL}) WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT user_id, p.loc AS user_loc, p.name AS user_name, p.alias AS user_alias, p.fol AS user_follower,
+       p.fing AS user_following, p.tc AS user_tweet_count, n_posts
+FROM latest
+"""

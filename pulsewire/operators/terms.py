@@ -175,3 +175,18 @@ def top_terms_approx(store: DataFrame, stop_words: list[str], k: int = 200, erro
     summaries = tokens.mapInPandas(_misra_gries(counters), "term string, n long")
     merged = summaries.groupBy("term").agg(F.sum("n").alias("n"))
     return merged.orderBy(F.col("n").desc(), F.col("term").asc()).limit(k)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+def _term_counts_sql() -> str:
+    from pulsewire.functions.text import term_tokens_sql
+
+    return f"""
+WITH t AS (SELECT unnest({term_tokens_sql('processed_text')}) AS tok FROM post_store)
+SELECT lower(tok) AS term, count(*) AS n FROM t
+WHERE lower(tok) NOT IN (SELECT lower(word) FROM stop_words) GROUP BY 1
+"""
+
+
+TERM_COUNTS_SQL = _term_counts_sql()

@@ -217,6 +217,20 @@ strip_digits = _text_step(tx.strip_digits)
 strip_hashtags = _text_step(tx.strip_hashtags)
 
 
+# Reference SQL of the text steps over decoded messages (DuckDB).
+STRIP_URLS_SQL = tx.text_step_sql(messages.DECODE_MESSAGES_SQL, "strip_urls")
+STRIP_SHORT_LINKS_SQL = tx.text_step_sql(messages.DECODE_MESSAGES_SQL, "strip_short_links")
+TRIM_LINK_MARKER_SQL = tx.text_step_sql(messages.DECODE_MESSAGES_SQL, "trim_link_marker")
+STRIP_RETWEETS_SQL = tx.text_step_sql(messages.DECODE_MESSAGES_SQL, "strip_retweets")
+STRIP_MENTIONS_SQL = tx.text_step_sql(messages.DECODE_MESSAGES_SQL, "strip_mentions")
+STRIP_PUNCTUATION_SQL = tx.text_step_sql(messages.DECODE_MESSAGES_SQL, "strip_punctuation")
+STRIP_DIGITS_SQL = tx.text_step_sql(messages.DECODE_MESSAGES_SQL, "strip_digits")
+STRIP_HASHTAGS_SQL = tx.text_step_sql(messages.DECODE_MESSAGES_SQL, "strip_hashtags")
+CLEAN_TEXT_SQL = tx.clean_text_sql(messages.DECODE_MESSAGES_SQL)
+CLEAN_TEXT_MARKER_ONLY_SQL = tx.clean_text_sql(messages.DECODE_MESSAGES_SQL, marker_only=True)
+DECODE_MESSAGES_SQL = messages.DECODE_MESSAGES_SQL.replace(", value FROM d", " FROM d")
+
+
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
     return _decoded(spark, root).select("partition", "offset", tx.clean_text(F.col("text")).alias("processed_text"))
 
