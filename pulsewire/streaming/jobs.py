@@ -97,7 +97,10 @@ def read_published_posts(messages_df: DataFrame) -> DataFrame:
     from pulsewire.operators.messages import decode_post
     from pulsewire.schemas import POST_FIELDS
 
-    header = {h: F.filter("headers", lambda x, h=h: x.getField("key") == h) for h in ("ingest_seq", "lang")}
+    def named(h: str):
+        return lambda x: x.getField("key") == h
+
+    header = {h: F.filter("headers", named(h)) for h in ("ingest_seq", "lang")}
     post = decode_post(F.col("value"))
     return messages_df.select(
         F.decode(F.get(header["ingest_seq"], 0).getField("value"), "UTF-8").cast("bigint").alias("ingest_seq"),
