@@ -75,50 +75,49 @@ def attach_authors(posts: DataFrame, snapshots: DataFrame, bucket: str = "day",
     bounded by authors times buckets, not by posts.
     """
     ts = F.col("created_at").try_cast("timestamp")
-    base = posts.select("partition", "offset", "user_id", "tweet_id", "created_at", ts.alias("__ts"))
-    matchable = base.where(F.col("user_id").isNotNull() & F.col("__ts").isNotNull())
-    unmatchable = base.where(F.col("user_id").isNull() | F.col("__ts").isNull())
-
     profile = F.struct(*[F.col(c) for c in ["fetched_at", *PROFILE_TO_POST.keys()]])
-    snaps = snapshots.select("user_id", F.col("fetched_at").alias("__ts"), profile.alias("__profile"))
+    snaps = snapshots.select(F.col("user_id").alias("__key"), F.col("fetched_at").alias("__ts"),
+                             profile.alias("__profile"))
     snaps = snaps.withColumn("__bucket", F.date_trunc(bucket, "__ts"))
-
-    post_rows = matchable.select(
-        "user_id", "__ts", F.date_trunc(bucket, "__ts").alias("__bucket"),
+    profile_type = snaps.schema["__profile"].dataType
+
+    # Posts that cannot match (no author or unreadable time) travel with a
+    # null key: they meet no snapshot, and the salt spreads them out too.
+    post_rows = posts.select(
+        "partition", "offset", "user_id", "tweet_id", "created_at", ts.alias("__ts"),
+    ).select(
+        "*",
+        F.when(F.col("__ts").isNotNull(), F.col("user_id")).alias("__key"),
+        F.date_trunc(bucket, "__ts").alias("__bucket"),
         F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)).cast("int").alias("__salt"),
-        F.lit(1).alias("__kind"), F.lit(None).cast(snaps.schema["__profile"].dataType).alias("__profile"),
-        "partition", "offset", "tweet_id", "created_at",
+        F.lit(1).alias("__kind"), F.lit(None).cast(profile_type).alias("__profile"),
     )
     snap_rows = snaps.select(
-        "user_id", "__ts", "__bucket", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("__salt"),
-        F.lit(0).alias("__kind"), "__profile",
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
-        F.lit(None).cast("string").alias("tweet_id"), F.lit(None).cast("string").alias("created_at"),
+        F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("string").alias("tweet_id"),
+        F.lit(None).cast("string").alias("created_at"), "__ts", "__key", "__bucket",
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("__salt"),
+        F.lit(0).alias("__kind"), "__profile",
     )
-    within = Window.partitionBy("user_id", "__bucket", "__salt").orderBy("__ts", "__kind").rowsBetween(
+    within = Window.partitionBy("__key", "__bucket", "__salt").orderBy("__ts", "__kind").rowsBetween(
         Window.unboundedPreceding, 0)
     in_bucket = post_rows.unionByName(snap_rows).withColumn(
         "__found", F.last("__profile", ignorenulls=True).over(within)).where(F.col("__kind") == 1)
 
-    # Carry-in: the last snapshot of each author's earlier buckets.
-    last_per_bucket = snaps.groupBy("user_id", "__bucket").agg(
+    # Carry-in: the last snapshot of each author's earlier buckets, for the
+    # (author, bucket) pairs that hold posts.
+    last_per_bucket = snaps.groupBy("__key", "__bucket").agg(
         F.max_by("__profile", "__ts").alias("__profile")).withColumn("__kind", F.lit(1))
-    wanted = matchable.select("user_id", F.date_trunc(bucket, "__ts").alias("__bucket")).distinct().select(
-        "user_id", "__bucket", F.lit(None).cast(snaps.schema["__profile"].dataType).alias("__profile"),
-        F.lit(0).alias("__kind"))
-    earlier = Window.partitionBy("user_id").orderBy("__bucket", "__kind").rowsBetween(Window.unboundedPreceding, 0)
+    wanted = in_bucket.where(F.col("__key").isNotNull()).select("__key", "__bucket").distinct().select(
+        "__key", "__bucket", F.lit(None).cast(profile_type).alias("__profile"), F.lit(0).alias("__kind"))
+    earlier = Window.partitionBy("__key").orderBy("__bucket", "__kind").rowsBetween(Window.unboundedPreceding, 0)
     carry = wanted.unionByName(last_per_bucket).withColumn(
         "__carry", F.last("__profile", ignorenulls=True).over(earlier)).where(F.col("__kind") == 0).select(
-        "user_id", "__bucket", "__carry")
+        "__key", "__bucket", "__carry")
 
-    resolved = in_bucket.join(carry, ["user_id", "__bucket"], "left").withColumn(
+    resolved = in_bucket.join(carry, ["__key", "__bucket"], "left").withColumn(
         "__p", F.coalesce(F.col("__found"), F.col("__carry")))
-    matched = resolved.select(
+    return resolved.select(
         "partition", "offset", "user_id", "tweet_id", "created_at",
         F.col("__p").isNotNull().alias("has_profile"), *_profile_fields(F.col("__p")),
     )
-    missing = unmatchable.select(
-        "partition", "offset", "user_id", "tweet_id", "created_at", F.lit(False).alias("has_profile"),
-        *[F.lit(None).cast(snapshots.schema[k].dataType).alias(v) for k, v in PROFILE_TO_POST.items()],
-    )
-    return matched.unionByName(missing)

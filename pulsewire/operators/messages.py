@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsewire.functions.staging import computed_once
 from pulsewire.schemas import COUNT_FIELDS, POST_FIELDS, POST_SCHEMA, USER_FIELDS
 
 
@@ -33,11 +34,10 @@ def is_corrupt(value: Column) -> Column:
 
 def decode_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per message: partition, offset, timestamp, the ten fields, corrupt."""
-    staged = messages.select(
-        "partition", "offset", "timestamp", "value",
-        F.json_object_keys(F.col("value").cast("string")).isNull().alias("corrupt"),
-        F.from_json(F.col("value").cast("string"), POST_SCHEMA).alias("__post"),
-    )
+    staged = computed_once(messages.select("partition", "offset", "timestamp", "value"), {
+        "corrupt": F.json_object_keys(F.col("value").cast("string")).isNull(),
+        "__post": F.from_json(F.col("value").cast("string"), POST_SCHEMA),
+    })
     cols = [F.col("partition"), F.col("offset"), F.col("timestamp")]
     cols += [F.when(~F.col("corrupt"), F.col("__post").getField(f)).alias(f) for f in POST_FIELDS]
     cols.append(F.col("corrupt"))
