@@ -141,7 +141,7 @@ def _quote(term: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch != "_" else ch for ch in term)
 
 
-# Reference SQL (DuckDB, RE2 patterns) over the decoded messages: the same
+# SQL stating the results (DuckDB, RE2 patterns) over the decoded messages: the same
 # patterns, deleted with the 'g' flag.
 
 def _duck(pattern: str) -> str:

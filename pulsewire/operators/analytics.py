@@ -276,7 +276,7 @@ def dedupe_documents(store: DataFrame) -> DataFrame:
     return store.groupBy(*fields).agg(F.min("_id").alias("_id")).select(*STORE_COLUMNS)
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each
+# SQL (DuckDB, tables as views under their names) stating what each
 # analysis returns; the tests compare the Spark results with them.
 
 POST_COUNT_SQL = "SELECT count(*) AS nb_tweet FROM post_store"

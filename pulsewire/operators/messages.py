@@ -118,7 +118,7 @@ def build_users_table(decoded: DataFrame) -> DataFrame:
     return agg.select("user_id", *[F.col("p").getField(c).alias(c) for c in USER_FIELDS[1:]], "n_posts")
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# SQL stating each result (DuckDB, tables as views under their names).
 
 _DUCK_COUNT = ("CASE WHEN ok AND json_type(v, '$.{f}') IN ('BIGINT', 'UBIGINT') "
                "AND TRY_CAST(json_extract_string(v, '$.{f}') AS BIGINT) BETWEEN -2147483648 AND 2147483647 "

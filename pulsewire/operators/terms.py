@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewire.functions.text import drop_stop_words, term_tokens
@@ -76,29 +76,36 @@ def _log_likelihood(k: Column, m: Column, x: Column) -> Column:
     return k * F.log(F.greatest(x, floor)) + (m - k) * F.log(F.greatest(F.lit(1.0) - x, floor))
 
 
-def collocations(store: DataFrame, stop_words: list[str], threshold: float = 30.0,
-                 text: str = "processed_text") -> DataFrame:
-    """Adjacent word pairs whose log-likelihood ratio score exceeds ``threshold``.
+def word_and_pair_counts(store: DataFrame, stop_words: list[str], text: str = "processed_text") -> DataFrame:
+    """(w1, w2, n) from one pass: word counts (w2 null) and adjacent-pair counts.
 
-    Pairs are neighbours within one document, taken before stop words are
-    removed; pairs holding a stop word are dropped. The ratio test is that of
-    Dunning (1993) on the pair count c12, the word counts c1 and c2 and the
-    corpus size N.
+    Words are lower-cased counting tokens without stop words. Pairs are
+    neighbours within one document taken before stop words are removed;
+    pairs holding a stop word are dropped. One explode and one aggregation
+    serve both counts, so the text is tokenised once.
     """
-    stops = set(stop_words)
+    stops = sorted(set(stop_words))
+    stop = F.array(*[F.lit(w) for w in stops]) if stops else F.array().cast("array<string>")
     lowered = store.select(F.transform(term_tokens(F.col(text)), F.lower).alias("t"))
-    neighbours = lowered.select(F.explode(F.zip_with(
-        "t", F.slice("t", 2, F.size("t")), lambda a, b: F.struct(a.alias("w1"), b.alias("w2")))).alias("p"))
-    pairs = neighbours.select("p.w1", "p.w2").where(F.col("w2").isNotNull())
-    if stops:
-        stop_list = sorted(stops)
-        pairs = pairs.where(~F.col("w1").isin(*stop_list) & ~F.col("w2").isin(*stop_list))
-    c12 = pairs.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("c12"))
-    counts = term_counts(store, stop_words, text)
-    total = counts.select(F.sum("n")).scalar()
+    # zip_with pads the last pair with a null second word; those are dropped.
+    pairs = F.filter(
+        F.zip_with("t", F.slice("t", 2, F.size("t")), lambda a, b: F.struct(a.alias("w1"), b.alias("w2"))),
+        lambda x: x.getField("w2").isNotNull()
+        & ~F.array_contains(stop, x.getField("w1")) & ~F.array_contains(stop, x.getField("w2")))
+    words = F.transform(F.filter("t", lambda w: ~F.array_contains(stop, w)),
+                        lambda w: F.struct(w.alias("w1"), F.lit(None).cast("string").alias("w2")))
+    emitted = lowered.select(F.explode(F.concat(words, pairs)).alias("x"))
+    return emitted.select("x.w1", "x.w2", F.col("x.w2").isNull().alias("__word")).groupBy("w1", "w2", "__word").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def _scored_pairs(counts: DataFrame, threshold: float) -> DataFrame:
+    words = counts.where(F.col("__word")).select("w1", "n")
+    pairs = counts.where(~F.col("__word")).select("w1", "w2", F.col("n").alias("c12"))
+    total = words.select(F.sum("n")).scalar()
     joined = (
-        c12.join(counts.select(F.col("term").alias("w1"), F.col("n").alias("c1")), "w1")
-        .join(counts.select(F.col("term").alias("w2"), F.col("n").alias("c2")), "w2")
+        pairs.join(words.select("w1", F.col("n").alias("c1")), "w1")
+        .join(words.select(F.col("w1").alias("w2"), F.col("n").alias("c2")), "w2")
     )
     k, c1, c2 = F.col("c12").cast("double"), F.col("c1").cast("double"), F.col("c2").cast("double")
     n = total.cast("double")
@@ -112,6 +119,19 @@ def collocations(store: DataFrame, stop_words: list[str], threshold: float = 30.
         F.col("score") > threshold)
 
 
+def collocations(store: DataFrame, stop_words: list[str], threshold: float = 30.0,
+                 text: str = "processed_text") -> DataFrame:
+    """Adjacent word pairs whose log-likelihood ratio score exceeds ``threshold``.
+
+    The ratio test is that of Dunning (1993) on the pair count c12, the word
+    counts c1 and c2 and the corpus size N. The counts come from one pass
+    (``word_and_pair_counts``), checkpointed because they are read several
+    times.
+    """
+    counts = word_and_pair_counts(store, stop_words, text).checkpoint(eager=True)
+    return _scored_pairs(counts, threshold)
+
+
 def top_terms(store: DataFrame, stop_words: list[str], k: int = 200, threshold: float = 30.0,
               text: str = "processed_text") -> DataFrame:
     """The ``k`` commonest words and phrases, weighted by count over the top count.
@@ -119,15 +139,17 @@ def top_terms(store: DataFrame, stop_words: list[str], k: int = 200, threshold:
     Each collocation becomes the term 'w1 w2' and takes its count away from
     both of its words; words left with no count are dropped.
     """
-    words = term_counts(store, stop_words, text)
-    phrases = collocations(store, stop_words, threshold, text)
+    counts = word_and_pair_counts(store, stop_words, text).checkpoint(eager=True)
+    words = counts.where(F.col("__word")).select(F.col("w1").alias("term"), "n")
+    phrases = _scored_pairs(counts, threshold).checkpoint(eager=True)
     taken = phrases.select(F.explode(F.array("w1", "w2")).alias("term"), "n").groupBy("term").agg(
         F.sum("n").alias("__taken"))
     left = words.join(taken, "term", "left").select(
         "term", (F.col("n") - F.coalesce(F.col("__taken"), F.lit(0))).alias("n")).where(F.col("n") > 0)
     candidates = left.unionByName(phrases.select(F.concat_ws(" ", "w1", "w2").alias("term"), "n"))
     top = top_k_ranked(candidates, [F.col("n").desc(), F.col("term").asc()], k, "rank")
-    best = top.agg(F.max("n")).scalar()
+    # At most k rows: the window over all of them is small.
+    best = F.max("n").over(Window.partitionBy())
     return top.select("term", F.col("n").cast("bigint").alias("n"),
                       (F.col("n") / best).alias("weight"), F.col("rank").cast("int").alias("rank"))
 
@@ -177,7 +199,7 @@ def top_terms_approx(store: DataFrame, stop_words: list[str], k: int = 200, erro
     return merged.orderBy(F.col("n").desc(), F.col("term").asc()).limit(k)
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# SQL stating each result (DuckDB, tables as views under their names).
 
 def _term_counts_sql() -> str:
     from pulsewire.functions.text import term_tokens_sql

@@ -217,7 +217,7 @@ strip_digits = _text_step(tx.strip_digits)
 strip_hashtags = _text_step(tx.strip_hashtags)
 
 
-# Reference SQL of the text steps over decoded messages (DuckDB).
+# SQL stating the result of the text steps over decoded messages (DuckDB).
 STRIP_URLS_SQL = tx.text_step_sql(messages.DECODE_MESSAGES_SQL, "strip_urls")
 STRIP_SHORT_LINKS_SQL = tx.text_step_sql(messages.DECODE_MESSAGES_SQL, "strip_short_links")
 TRIM_LINK_MARKER_SQL = tx.text_step_sql(messages.DECODE_MESSAGES_SQL, "trim_link_marker")
@@ -310,7 +310,7 @@ def score_topic_stream(spark: SparkSession, root: str) -> DataFrame:
     base = work_path(spark, "score_stream")
     stream = read_table_stream(spark, root, "topic_messages")
     writer = streams.score_topic_stream(stream, _lexicon(spark, root), f"{base}/scored", f"{base}/checkpoint",
-                                        available_now=True)
+                                        available_now=True, spread_to=spark.sparkContext.defaultParallelism)
     sinks.run_to_completion(writer)
     return spark.read.parquet(f"{base}/scored")
 

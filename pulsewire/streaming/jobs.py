@@ -22,12 +22,16 @@ from pulsewire.sources.sinks import as_messages, parquet_stream_writer
 
 def score_topic_stream(messages_stream: DataFrame, lexicon: Lexicon, sink_path: str, checkpoint: str,
                        trigger_seconds: int = 60, available_now: bool = False,
-                       files: int | None = None) -> DataStreamWriter:
+                       files: int | None = None, spread_to: int | None = None) -> DataStreamWriter:
     """Decode, clean, score and label every message; append to a Parquet table.
 
     Stateless: no deduplication and no watermark, late posts are kept.
+    ``spread_to`` round-robins each micro-batch over that many tasks before the
+    text work, for sources with few splits (a Kafka source is better given
+    its ``minPartitions`` option instead).
     """
-    scored = enrich_messages(messages_stream, lexicon)
+    source = messages_stream.repartition(spread_to) if spread_to else messages_stream
+    scored = enrich_messages(source, lexicon)
     return parquet_stream_writer(scored, sink_path, checkpoint, files=files, trigger_seconds=trigger_seconds,
                                  available_now=available_now, name=None)
 
