@@ -276,6 +276,55 @@ def dedupe_documents(store: DataFrame) -> DataFrame:
     return store.groupBy(*fields).agg(F.min("_id").alias("_id")).select(*STORE_COLUMNS)
 
 
+
+def _label_counts() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("sentiment") == "Negative").alias("n_negative"),
+        F.count_if(F.col("sentiment") == "Neutral").alias("n_neutral"),
+        F.count_if(F.col("sentiment") == "Positive").alias("n_positive"),
+        F.avg(F.when(_usable(F.col("polarity")), F.col("polarity"))).alias("mean_polarity"),
+    ]
+
+
+def author_sentiment(store: DataFrame) -> DataFrame:
+    """Per author: documents, documents per stored label and mean polarity.
+
+    Ranks authors by volume to expose automated accounts that dominate the
+    totals; the alias shown is that of the author's most recent document.
+    Partial aggregation keeps a prolific author's rows on their executors.
+    """
+    return (
+        store.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.max_by("user_alias", "_id").alias("user_alias"), *_label_counts())
+    )
+
+
+def sentiment_by_group(scored: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key`` (nulls as a value): posts, posts per label and mean polarity."""
+    return scored.groupBy(key).agg(*_label_counts())
+
+
+def keyword_sentiment(store: DataFrame, rules) -> DataFrame:
+    """Per keyword clause of the tracking rules: matching documents and their labels.
+
+    A document counts once for every clause its text meets. The clause list
+    is small (the rules are read behind a size check), so each document
+    carries an array of the clauses it meets and is exploded once.
+    """
+    clauses = [(i, list(c)) for i, c in enumerate(rules.clauses)]
+    if not clauses:
+        return store.sparkSession.createDataFrame(
+            [], "clause string, n_posts bigint, n_negative bigint, n_neutral bigint, n_positive bigint, "
+                "mean_polarity double")
+    matched = F.filter(
+        F.array(*[F.when(rules.clause_match(terms, "text"), F.lit(" ".join(terms))) for _, terms in clauses]),
+        lambda c: c.isNotNull())
+    exploded = store.select("sentiment", "polarity", F.explode(matched).alias("clause"))
+    return exploded.groupBy("clause").agg(*_label_counts())
+
+
 # SQL (DuckDB, tables as views under their names) stating what each
 # analysis returns; the tests compare the Spark results with them.
 
@@ -418,3 +467,30 @@ GROUP BY ALL
 """
 
 COMPACT_SCORED_FILES_SQL = "SELECT * FROM post_store"
+
+AUTHOR_SENTIMENT_SQL = """
+SELECT user_id, arg_max(user_alias, _id) AS user_alias, count(*) AS n_posts,
+       count(*) FILTER (WHERE sentiment = 'Negative') AS n_negative,
+       count(*) FILTER (WHERE sentiment = 'Neutral') AS n_neutral,
+       count(*) FILTER (WHERE sentiment = 'Positive') AS n_positive,
+       avg(polarity) FILTER (WHERE polarity IS NOT NULL AND NOT isnan(polarity)) AS mean_polarity
+FROM post_store WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+KEYWORD_SENTIMENT_SQL = """
+WITH clauses AS (
+  SELECT clause_id, string_agg(term, ' ' ORDER BY term) AS clause, list(lower(term)) AS terms
+  FROM (SELECT DISTINCT clause_id, term FROM track_rules WHERE rule_id = 1 AND kind = 'word') GROUP BY clause_id
+), words AS (
+  SELECT sentiment, polarity, regexp_split_to_array(lower(text), '[^\\p{L}\\p{N}_]+') AS w
+  FROM post_store WHERE text IS NOT NULL
+), hits AS (
+  SELECT c.clause, p.sentiment, p.polarity FROM words p JOIN clauses c ON list_has_all(p.w, c.terms)
+)
+SELECT clause, count(*) AS n_posts,
+       count(*) FILTER (WHERE sentiment = 'Negative') AS n_negative,
+       count(*) FILTER (WHERE sentiment = 'Neutral') AS n_neutral,
+       count(*) FILTER (WHERE sentiment = 'Positive') AS n_positive,
+       avg(polarity) FILTER (WHERE polarity IS NOT NULL AND NOT isnan(polarity)) AS mean_polarity
+FROM hits GROUP BY clause
+"""

@@ -116,6 +116,22 @@ def hourly_polarity(spark: SparkSession, root: str) -> DataFrame:
     return analytics.hourly_polarity(_store(spark, root))
 
 
+def author_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.author_sentiment(_store(spark, root))
+
+
+def keyword_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.keyword_sentiment(scoring.spread(_store(spark, root)), _rules(spark, root))
+
+
+def sentiment_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Label counts per language tag of the tracked posts, scored from the envelopes."""
+    envelopes = scoring.spread(read_table(spark, root, "envelopes"))
+    kept = ingest.filter_rules(ingest.flatten_envelopes(envelopes), _rules(spark, root))
+    scored = scoring.score_posts(kept, _lexicon(spark, root))
+    return analytics.sentiment_by_group(scored, "lang")
+
+
 def load_dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return analytics.load_snapshot(_store(spark, root))
 

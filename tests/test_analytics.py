@@ -132,3 +132,13 @@ def test_dedupe_is_idempotent(spark):
     once = analytics.dedupe_documents(store)
     assert sorted(r._id for r in once.collect()) == ["a", "c"]
     assert sorted(r._id for r in analytics.dedupe_documents(once).collect()) == ["a", "c"]
+
+
+def test_sentiment_by_language_adds_up(spark, data_root):
+    from pulsewire.plans import queries
+
+    root = f"{data_root}/sf0.01"
+    per_lang = queries.sentiment_by_language(spark, root).collect()
+    tracked = queries.filter_rules(spark, root).count()
+    assert sum(r.n_posts for r in per_lang) == tracked
+    assert all(r.n_negative + r.n_neutral + r.n_positive == r.n_posts for r in per_lang)
