@@ -28,6 +28,22 @@ def _usable(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value)
 
 
+def filter_sentiment(store: DataFrame, label: str) -> DataFrame:
+    """The documents of one stored label (exact match)."""
+    return store.where(F.col("sentiment") == label)
+
+
+def order_by_sentiment(df: DataFrame) -> DataFrame:
+    """Rows in the fixed label order Negative, Neutral, Positive (others after, nulls last)."""
+    rank = F.array_position(F.array(*[F.lit(x) for x in LABELS]), F.col("sentiment"))
+    return df.orderBy(F.when(rank > 0, rank).otherwise(F.lit(len(LABELS) + 1)), F.col("sentiment").asc_nulls_last())
+
+
+def post_listing(store: DataFrame) -> DataFrame:
+    """The columns of the dashboard's post table."""
+    return store.select("user_name", "text", "polarity", "sentiment", "created_at")
+
+
 def post_count(store: DataFrame) -> DataFrame:
     """Number of stored documents, repeats and all-null rows included."""
     return store.agg(F.count(F.lit(1)).alias("nb_tweet"))

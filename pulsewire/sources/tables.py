@@ -70,3 +70,8 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets:
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load()
+
+
+def read_documents_json(spark: SparkSession, path: str) -> DataFrame:
+    """A document-store export as JSON lines, read with the store's schema."""
+    return spark.read.schema(STORE_SCHEMA).json(path)
