@@ -8,6 +8,9 @@ union of posts and snapshots and a ``last(..., ignorenulls)`` window.
 
 from __future__ import annotations
 
+import json
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +60,24 @@ def attach_latest_authors(posts: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def attach_authors(posts: DataFrame, snapshots: DataFrame, bucket: str = "day", salts: int = 8) -> DataFrame:
+def _split_plan(post_rows: DataFrame, rows_per_task: int, max_split_groups: int) -> Column:
+    """Number of window partitions for each (author, bucket) group of posts.
+
+    Groups larger than ``rows_per_task`` are split into ceil(rows / target)
+    parts; every other group stays whole. At most total/target groups can be
+    that large, and only the ``max_split_groups`` largest are read back, so
+    the split table is small by construction.
+    """
+    group = F.concat_ws("\u0001", F.coalesce(F.col("__key"), F.lit("\u0000")), F.col("__bucket").cast("string"))
+    hot = (post_rows.groupBy(group.alias("g")).agg(F.count(F.lit(1)).alias("n"))
+           .where(F.col("n") > rows_per_task).orderBy(F.col("n").desc()).limit(max_split_groups).collect())
+    parts = {r["g"]: int(math.ceil(r["n"] / rows_per_task)) for r in hot}
+    table = F.from_json(F.lit(json.dumps(parts)), "map<string, int>")
+    return F.coalesce(F.try_element_at(table, group), F.lit(1))
+
+
+def attach_authors(posts: DataFrame, snapshots: DataFrame, bucket: str = "day", rows_per_task: int = 1_000_000,
+                   max_split_groups: int = 10_000) -> DataFrame:
     """Each post with its author's profile as it stood when the post was created.
 
     The profile is the snapshot of the same user_id with the greatest
@@ -67,12 +87,13 @@ def attach_authors(posts: DataFrame, snapshots: DataFrame, bucket: str = "day",
 
     Plan: posts and snapshots are cut into time buckets (``bucket``, a
     ``date_trunc`` unit). Within each (author, bucket) a window over the union
-    carries the latest snapshot forward to each post; posts of one hot
-    (author, bucket) are spread over ``salts`` window partitions, with that
-    bucket's snapshots copied to each. A post whose bucket holds no earlier
-    snapshot takes the last snapshot of the author's earlier buckets, found by
-    a second window over one row per (author, bucket) — a table whose size is
-    bounded by authors times buckets, not by posts.
+    carries the latest snapshot forward to each post. A group with more than
+    ``rows_per_task`` posts is split into several window partitions by a hash
+    of the message position, and that group's snapshots are copied to each
+    part; other groups stay whole and their snapshots are not copied. A post
+    whose bucket holds no earlier snapshot takes the last snapshot of the
+    author's earlier buckets, found by a second window over one row per
+    (author, bucket) — a table bounded by authors times buckets, not by posts.
     """
     ts = F.col("created_at").try_cast("timestamp")
     profile = F.struct(*[F.col(c) for c in ["fetched_at", *PROFILE_TO_POST.keys()]])
@@ -82,21 +103,25 @@ def attach_authors(posts: DataFrame, snapshots: DataFrame, bucket: str = "day",
     profile_type = snaps.schema["__profile"].dataType
 
     # Posts that cannot match (no author or unreadable time) travel with a
-    # null key: they meet no snapshot, and the salt spreads them out too.
-    post_rows = posts.select(
+    # null key: they meet no snapshot, and are split like any large group.
+    keyed = posts.select(
         "partition", "offset", "user_id", "tweet_id", "created_at", ts.alias("__ts"),
     ).select(
         "*",
         F.when(F.col("__ts").isNotNull(), F.col("user_id")).alias("__key"),
         F.date_trunc(bucket, "__ts").alias("__bucket"),
-        F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)).cast("int").alias("__salt"),
+    )
+    parts = _split_plan(keyed, rows_per_task, max_split_groups)
+    post_rows = keyed.select(
+        "*",
+        F.pmod(F.xxhash64("partition", "offset"), parts).cast("int").alias("__salt"),
         F.lit(1).alias("__kind"), F.lit(None).cast(profile_type).alias("__profile"),
     )
     snap_rows = snaps.select(
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
         F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("string").alias("tweet_id"),
         F.lit(None).cast("string").alias("created_at"), "__ts", "__key", "__bucket",
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("__salt"),
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("__salt"),
         F.lit(0).alias("__kind"), "__profile",
     )
     within = Window.partitionBy("__key", "__bucket", "__salt").orderBy("__ts", "__kind").rowsBetween(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -45,14 +46,18 @@ def score_envelopes(envelopes: DataFrame, rules: ingest.TrackingRules, lexicon:
                     out_path: str, quarantine_path: str) -> DataFrame:
     """Backfill from landed envelopes: quarantine the invalid, score the tracked.
 
-    Envelopes are parsed once and the parse is checkpointed, so the valid and
-    the rejected rows come from one pass over the input.
+    Envelopes are parsed once and the parse is kept in executor memory and
+    disk for its two outputs; blocks lost with an executor are recomputed
+    from the input, so the results stay whole.
     """
     spark = envelopes.sparkSession
-    parsed = ingest.parse_envelopes(spread(envelopes)).checkpoint(eager=True)
-    ingest.rejected(parsed).write.mode("overwrite").parquet(quarantine_path)
-    kept = ingest.filter_rules(ingest.valid_posts(parsed), rules).drop("kw_match", "lang_match")
-    score_posts(kept, lexicon).write.mode("overwrite").parquet(out_path)
+    parsed = ingest.parse_envelopes(spread(envelopes)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ingest.rejected(parsed).write.mode("overwrite").parquet(quarantine_path)
+        kept = ingest.filter_rules(ingest.valid_posts(parsed), rules).drop("kw_match", "lang_match")
+        score_posts(kept, lexicon).write.mode("overwrite").parquet(out_path)
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(out_path)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -78,7 +79,7 @@ def ingest_stream(envelope_stream: DataFrame, rules: ingest.TrackingRules, topic
     ``publish`` to send the messages elsewhere (a Kafka topic, say).
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_envelopes(batch).persist()
+        parsed = ingest.parse_envelopes(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             ingest.rejected(parsed).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
             kept = ingest.filter_rules(ingest.valid_posts(parsed), rules)
