@@ -9,10 +9,10 @@ what it wrote before.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -90,28 +90,37 @@ a retried task or micro-batch does not store documents twice.
 
 
 def write_documents(df: DataFrame, writer_factory: Callable[[], DocumentWriter], batch_id: int = 0,
-                    bulk_size: int = 1000) -> None:
+                    bulk_size: int = 1000) -> int:
     """Bulk-insert the rows of one batch through a caller-supplied writer.
 
-    Runs on the executors with one writer per partition; rows are sent in
-    bulks of ``bulk_size``, each call tagged with the batch id, the partition
-    id and the bulk's index within the partition.
+    Runs on the executors with one writer per partition. Rows reach Python
+    as Arrow record batches and are cut into bulks of exactly ``bulk_size``
+    documents, so bulk boundaries do not depend on Arrow batch sizes and a
+    retried task sends the same bulks under the same (batch, partition,
+    bulk) ids. Returns the number of documents written.
     """
-    def per_partition(rows: Iterable[Row]) -> None:
+    def per_partition(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
         partition_id = TaskContext.get().partitionId()
         write = writer_factory()
-        bulk: list[dict] = []
+        pending: list[dict] = []
         index = 0
-        for row in rows:
-            bulk.append(row.asDict())
-            if len(bulk) >= bulk_size:
-                write(batch_id, partition_id, index, bulk)
+        sent = 0
+        for batch in batches:
+            pending.extend(batch.to_pylist())
+            while len(pending) >= bulk_size:
+                write(batch_id, partition_id, index, pending[:bulk_size])
+                pending = pending[bulk_size:]
+                sent += bulk_size
                 index += 1
-                bulk = []
-        if bulk:
-            write(batch_id, partition_id, index, bulk)
+        if pending:
+            write(batch_id, partition_id, index, pending)
+            sent += len(pending)
+        yield pa.RecordBatch.from_pydict({"n": [sent]})
 
-    df.foreachPartition(per_partition)
+    total = df.mapInArrow(per_partition, "n long").agg(F.sum("n").alias("n")).first()["n"]
+    return int(total or 0)
 
 
 def document_stream_writer(df: DataFrame, writer_factory: Callable[[], DocumentWriter], checkpoint: str,
