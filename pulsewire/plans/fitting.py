@@ -1,10 +1,10 @@
 """Fit lexicon valence weights to reproduce stored polarities of an outside scorer.
 
-The compound score squashes the valence sum s into s/√(s²+α). Inverting that
-for each stored polarity gives a target sum; with the scorer's negation and
-contrast multipliers held fixed, the sum is linear in the weights. The
-weights are then fitted by damped, diagonally preconditioned least squares
-with a ridge pull towards the current lexicon.
+The compound score squashes the valence sum s into s/√(s²+α). With the
+scorer's negation and contrast multipliers held fixed, s is linear in the
+weights, so the squared polarity error is fitted by damped Gauss-Newton steps
+(one per token, diagonally preconditioned) with a ridge pull towards the
+current lexicon.
 
 Features are built once per document and checkpointed; each iteration is two
 joins and two aggregations over them, plus one collect of the weight vector,
@@ -13,8 +13,6 @@ whose length is bounded by the (size-checked) lexicon.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,19 +44,20 @@ def _features(store: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _targets(store: DataFrame) -> DataFrame:
-    """(_id, y): the valence sum that yields each stored polarity."""
-    p = F.greatest(F.least(F.col("polarity"), F.lit(0.999)), F.lit(-0.999))
+    """(_id, p, bangs): the stored polarity and the capped '!' count of each document."""
     t = F.col("processed_text")
     bangs = F.least(F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS))
-    total = F.lit(math.sqrt(NORMALIZER_ALPHA)) * p / F.sqrt(F.lit(1.0) - p * p)
-    y = total - F.signum(p) * bangs * EXCLAMATION_BOOST
-    return store.where(F.col("polarity").isNotNull() & ~F.isnan("polarity")).select("_id", y.alias("y"))
+    return store.where(F.col("polarity").isNotNull() & ~F.isnan("polarity")).select(
+        "_id", F.col("polarity").alias("p"), bangs.alias("bangs"))
 
 
 def fit_lexicon_weights(store: DataFrame, lexicon_table: DataFrame, iterations: int = 8, ridge: float = 1.0,
                         damping: float = 0.5) -> DataFrame:
     """token, kind, weight (current), fitted_weight, n_docs for every valence token.
 
+    Squared error is measured on the polarity itself. Each iteration takes a
+    damped Gauss-Newton step per token through the squashing function
+    s/sqrt(s^2 + alpha), with a ridge pull towards the current weight.
     Tokens that occur in no scored document keep their current weight.
     """
     spark = store.sparkSession
@@ -66,22 +65,28 @@ def fit_lexicon_weights(store: DataFrame, lexicon_table: DataFrame, iterations:
     lexicon = Lexicon.from_table(lexicon_table)
     current = {r["token"]: float(r["weight"]) for r in lexicon_table.where(
         (F.col("kind") == "valence") & F.col("weight").isNotNull()).select("token", "weight").collect()}
-    features = _features(store, lexicon).join(_targets(store), "_id").checkpoint(eager=True)
-    curvature = features.groupBy("token").agg(F.sum(F.col("x") * F.col("x")).alias("h"),
-                                              F.countDistinct("_id").alias("n_docs"))
-    stats = {r["token"]: (r["h"], r["n_docs"]) for r in curvature.collect()}
+    features = _features(store, lexicon).join(_targets(store).select("_id"), "_id").checkpoint(eager=True)
+    targets = _targets(store).join(features.select("_id").distinct(), "_id").checkpoint(eager=True)
+    docs = features.groupBy("token").agg(F.countDistinct("_id").alias("n_docs"))
+    n_docs = {r["token"]: int(r["n_docs"]) for r in docs.collect()}
     weights = dict(current)
+    alpha = F.lit(NORMALIZER_ALPHA)
     for _ in range(iterations):
         w = spark.createDataFrame([(t, v) for t, v in weights.items()], "token string, w double")
-        residual = features.join(w, "token").groupBy("_id").agg(
-            (F.sum(F.col("w") * F.col("x")) - F.first("y")).alias("r"))
-        grad = features.join(residual, "_id").groupBy("token").agg(F.sum(F.col("r") * F.col("x")).alias("g"))
-        for r in grad.collect():
-            token, g = r["token"], r["g"]
-            if token not in weights or token not in stats:
+        sums = features.join(w, "token").groupBy("_id").agg(F.sum(F.col("w") * F.col("x")).alias("s"))
+        s_total = F.col("s") + F.signum("s") * F.col("bangs") * EXCLAMATION_BOOST
+        per_doc = sums.join(targets, "_id").select(
+            "_id",
+            (s_total / F.sqrt(s_total * s_total + alpha) - F.col("p")).alias("r"),
+            (alpha / F.pow(s_total * s_total + alpha, 1.5)).alias("g"))
+        steps = features.join(per_doc, "_id").groupBy("token").agg(
+            F.sum(F.col("r") * F.col("g") * F.col("x")).alias("grad"),
+            F.sum(F.pow(F.col("g") * F.col("x"), 2)).alias("hess"))
+        for r in steps.collect():
+            token = r["token"]
+            if token not in weights:
                 continue
-            h = stats[token][0]
-            step = (g + ridge * (weights[token] - current[token])) / (h + ridge)
+            step = (r["grad"] + ridge * (weights[token] - current[token])) / (r["hess"] + ridge)
             weights[token] = weights[token] - damping * step
-    rows = [(t, "valence", current[t], float(weights[t]), int(stats.get(t, (0, 0))[1])) for t in current]
+    rows = [(t, "valence", current[t], float(weights[t]), n_docs.get(t, 0)) for t in current]
     return spark.createDataFrame(rows, "token string, kind string, weight double, fitted_weight double, n_docs bigint")

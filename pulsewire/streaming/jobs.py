@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pulsewire.functions.scoring import Lexicon
 from pulsewire.operators import analytics, ingest
-from pulsewire.plans.scoring import enrich_messages
+from pulsewire.plans.scoring import enrich_messages, spread
 from pulsewire.sources.sinks import as_messages, parquet_stream_writer
 
 
@@ -71,7 +71,8 @@ def ingest_stream(envelope_stream: DataFrame, rules: ingest.TrackingRules, topic
                   publish: Callable[[DataFrame, int], None] | None = None) -> DataStreamWriter:
     """The producer: validate, quarantine, apply tracking rules and publish posts.
 
-    Each micro-batch is parsed once (and persisted for its two outputs).
+    Each micro-batch is spread over the cores when it arrives in few splits,
+    then parsed once (and persisted for its two outputs).
     Rejected envelopes go to ``quarantine_path``; kept posts are published as
     keyless JSON messages with the landing sequence and language tag in
     headers. Outputs are written under a folder per batch id in overwrite
@@ -79,7 +80,7 @@ def ingest_stream(envelope_stream: DataFrame, rules: ingest.TrackingRules, topic
     ``publish`` to send the messages elsewhere (a Kafka topic, say).
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_envelopes(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = ingest.parse_envelopes(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             ingest.rejected(parsed).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
             kept = ingest.filter_rules(ingest.valid_posts(parsed), rules)
