@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsewire.functions.lookup import ENTRIES_PER_BUCKET, bucket_of
 from pulsewire.functions.text import WS
 
 # Scorer constants (configurable defaults of the rule-based method).
@@ -49,7 +50,6 @@ _EDGE_PUNCT = rf"^[{_ASCII_PUNCT}]+|[{_ASCII_PUNCT}]+$"
 DEFAULT_MAX_LEXICON = 200_000
 # Built lookup columns, one per lexicon object.
 _TABLES: dict[int, tuple] = {}
-ENTRIES_PER_BUCKET = 4
 _TABLE_TYPE = "array<map<string, struct<kind: string, weight: double>>>"
 
 
@@ -77,7 +77,7 @@ class Lexicon:
             )
         n_buckets = max(1, math.ceil(n / ENTRIES_PER_BUCKET))
         rows = entries.select(
-            "token", "kind", "weight", _bucket_of(F.col("token"), n_buckets).alias("bucket")
+            "token", "kind", "weight", bucket_of(F.col("token"), n_buckets).alias("bucket")
         ).collect()
         grouped: list[list[tuple[str, str, float | None]]] = [[] for _ in range(n_buckets)]
         seen: set[str] = set()
@@ -107,7 +107,7 @@ class Lexicon:
         if table is None or table[0] is not self:
             table = (self, self._table())
             _TABLES[id(self)] = table
-        bucket = F.element_at(table[1], _bucket_of(token, self.n_buckets) + 1)
+        bucket = F.element_at(table[1], bucket_of(token, self.n_buckets) + 1)
         return F.try_element_at(bucket, token)
 
 
@@ -117,10 +117,6 @@ def _json_double(value: float | None) -> float | None:
     return float(value)
 
 
-def _bucket_of(token: Column, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(token), F.lit(n_buckets)).cast("int")
-
-
 def scoring_tokens(text: Column) -> Column:
     """Split on white space, trim ASCII punctuation from both ends, drop empties."""
     parts = F.split(text, f"[{WS}]+")

@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulsewire.functions.lookup import WordSet
+
 # White space as the cleaner understands it: the characters Python's str
 # methods treat as space (ASCII controls 0x09-0x0D and 0x1C-0x20, NEL, NBSP and
 # the Unicode space separators). Java's \s and \S know only ASCII, so the set
@@ -118,13 +120,16 @@ def term_tokens(text: Column | str) -> Column:
     return F.filter(stripped, lambda t: ~t.rlike(r"^\p{Nd}*$"))
 
 
-def drop_stop_words(tokens: Column, stop_words: Iterable[str]) -> Column:
-    """Remove tokens whose lower-case form is a stop word."""
-    words = sorted(set(stop_words))
-    if not words:
+def drop_stop_words(tokens: Column, stop_words: Iterable[str] | WordSet) -> Column:
+    """Remove tokens whose lower-case form is a stop word.
+
+    The words are looked up in a literal hash set, so the cost per token does
+    not grow with the length of the stop list.
+    """
+    stop = stop_words if isinstance(stop_words, WordSet) else WordSet(stop_words)
+    if not len(stop):
         return tokens
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, F.lower(t)))
+    return F.filter(tokens, lambda t: ~stop.contains(F.lower(t)))
 
 
 def whole_word_pattern(terms: Iterable[str]) -> str:

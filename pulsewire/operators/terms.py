@@ -15,37 +15,38 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsewire.functions.lookup import WordSet
 from pulsewire.functions.text import drop_stop_words, term_tokens
 from pulsewire.operators.ranking import top_k_ranked
 
 DEFAULT_MAX_STOP_WORDS = 100_000
 
 
-def load_stop_words(table: DataFrame, column: str = "word", max_words: int = DEFAULT_MAX_STOP_WORDS) -> list[str]:
-    """Read a stop-word table to the driver after checking its size."""
+def load_stop_words(table: DataFrame, column: str = "word", max_words: int = DEFAULT_MAX_STOP_WORDS) -> WordSet:
+    """Read a stop-word table (lower-cased) to the driver after checking its size."""
     words = table.select(F.lower(F.col(column)).alias("w")).where(F.col("w").isNotNull()).distinct()
     n = words.count()
     if n > max_words:
         raise ValueError(f"{n} stop words exceed max_words={max_words}")
-    return sorted(r["w"] for r in words.collect())
+    return WordSet([r["w"] for r in words.collect()], table.sparkSession)
 
 
-def tokenize_terms(store: DataFrame, stop_words: list[str], text: str = "processed_text") -> DataFrame:
+def tokenize_terms(store: DataFrame, stop_words: WordSet | list[str], text: str = "processed_text") -> DataFrame:
     """_id and the document's counting tokens, in text order, case kept."""
     return store.select("_id", drop_stop_words(term_tokens(F.col(text)), stop_words).alias("terms"))
 
 
-def _tokens(store: DataFrame, stop_words: list[str], text: str) -> DataFrame:
+def _tokens(store: DataFrame, stop_words: WordSet | list[str], text: str) -> DataFrame:
     return store.select(F.explode(drop_stop_words(term_tokens(F.col(text)), stop_words)).alias("token"))
 
 
-def term_counts(store: DataFrame, stop_words: list[str], text: str = "processed_text") -> DataFrame:
+def term_counts(store: DataFrame, stop_words: WordSet | list[str], text: str = "processed_text") -> DataFrame:
     """(term, n): occurrences of each lower-cased token over all documents."""
     return _tokens(store, stop_words, text).groupBy(F.lower("token").alias("term")).agg(
         F.count(F.lit(1)).alias("n"))
 
 
-def folded_terms(store: DataFrame, stop_words: list[str], text: str = "processed_text") -> DataFrame:
+def folded_terms(store: DataFrame, stop_words: WordSet | list[str], text: str = "processed_text") -> DataFrame:
     """Counts with case variants and simple plurals merged under the commonest spelling.
 
     Forms (lower-cased tokens) take their commonest spelling, ties to the
@@ -76,7 +77,7 @@ def _log_likelihood(k: Column, m: Column, x: Column) -> Column:
     return k * F.log(F.greatest(x, floor)) + (m - k) * F.log(F.greatest(F.lit(1.0) - x, floor))
 
 
-def word_and_pair_counts(store: DataFrame, stop_words: list[str], text: str = "processed_text") -> DataFrame:
+def word_and_pair_counts(store: DataFrame, stop_words: WordSet | list[str], text: str = "processed_text") -> DataFrame:
     """(w1, w2, n) from one pass: word counts (w2 null) and adjacent-pair counts.
 
     Words are lower-cased counting tokens without stop words. Pairs are
@@ -84,15 +85,17 @@ def word_and_pair_counts(store: DataFrame, stop_words: list[str], text: str = "p
     pairs holding a stop word are dropped. One explode and one aggregation
     serve both counts, so the text is tokenised once.
     """
-    stops = sorted(set(stop_words))
-    stop = F.array(*[F.lit(w) for w in stops]) if stops else F.array().cast("array<string>")
+    stop = stop_words if isinstance(stop_words, WordSet) else WordSet(stop_words)
+
+    def is_stop(w: Column) -> Column:
+        return stop.contains(w) if len(stop) else F.lit(False)
+
     lowered = store.select(F.transform(term_tokens(F.col(text)), F.lower).alias("t"))
     # zip_with pads the last pair with a null second word; those are dropped.
     pairs = F.filter(
         F.zip_with("t", F.slice("t", 2, F.size("t")), lambda a, b: F.struct(a.alias("w1"), b.alias("w2"))),
-        lambda x: x.getField("w2").isNotNull()
-        & ~F.array_contains(stop, x.getField("w1")) & ~F.array_contains(stop, x.getField("w2")))
-    words = F.transform(F.filter("t", lambda w: ~F.array_contains(stop, w)),
+        lambda x: x.getField("w2").isNotNull() & ~is_stop(x.getField("w1")) & ~is_stop(x.getField("w2")))
+    words = F.transform(F.filter("t", lambda w: ~is_stop(w)),
                         lambda w: F.struct(w.alias("w1"), F.lit(None).cast("string").alias("w2")))
     emitted = lowered.select(F.explode(F.concat(words, pairs)).alias("x"))
     return emitted.select("x.w1", "x.w2", F.col("x.w2").isNull().alias("__word")).groupBy("w1", "w2", "__word").agg(
@@ -119,7 +122,7 @@ def _scored_pairs(counts: DataFrame, threshold: float) -> DataFrame:
         F.col("score") > threshold)
 
 
-def collocations(store: DataFrame, stop_words: list[str], threshold: float = 30.0,
+def collocations(store: DataFrame, stop_words: WordSet | list[str], threshold: float = 30.0,
                  text: str = "processed_text") -> DataFrame:
     """Adjacent word pairs whose log-likelihood ratio score exceeds ``threshold``.
 
@@ -132,7 +135,7 @@ def collocations(store: DataFrame, stop_words: list[str], threshold: float = 30.
     return _scored_pairs(counts, threshold)
 
 
-def top_terms(store: DataFrame, stop_words: list[str], k: int = 200, threshold: float = 30.0,
+def top_terms(store: DataFrame, stop_words: WordSet | list[str], k: int = 200, threshold: float = 30.0,
               text: str = "processed_text") -> DataFrame:
     """The ``k`` commonest words and phrases, weighted by count over the top count.
 
@@ -183,7 +186,7 @@ def _prune(totals: pd.Series, counters: int) -> pd.Series:
     return kept[kept > 0]
 
 
-def top_terms_approx(store: DataFrame, stop_words: list[str], k: int = 200, error: float = 0.001,
+def top_terms_approx(store: DataFrame, stop_words: WordSet | list[str], k: int = 200, error: float = 0.001,
                      text: str = "processed_text") -> DataFrame:
     """Approximate heavy hitters: at most ``k`` words with counts within error·T.
 

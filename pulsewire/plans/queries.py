@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewire.functions import text as tx
+from pulsewire.functions.lookup import WordSet
 from pulsewire.functions.scoring import Lexicon, add_polarity
 from pulsewire.operators import analytics, authors, ingest, messages, terms
 from pulsewire.plans import jobs, scoring
@@ -34,7 +35,7 @@ def _lexicon(spark: SparkSession, root: str) -> Lexicon:
     return Lexicon.from_table(read_table(spark, root, "lexicon"))
 
 
-def _stop_words(spark: SparkSession, root: str) -> list[str]:
+def _stop_words(spark: SparkSession, root: str) -> WordSet:
     return terms.load_stop_words(read_table(spark, root, "stop_words"))
 
 

@@ -90,3 +90,15 @@ def test_whole_word_matching(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.m for r in df.select(F.col("t").rlike(pattern).alias("m")).collect()]
     assert got == [True, True, True, True, False, False, True, None]
+
+
+def test_word_set_membership_matches_python(spark):
+    from pulsewire.functions.lookup import WordSet
+
+    # Rule-built word list of 3,000 invented words.
+    words = {f"stop{i:04d}" for i in range(0, 6000, 2)}
+    ws = WordSet(words, spark)
+    probe = [f"stop{i:04d}" for i in range(0, 6000, 7)] + ["", "STOP0000"]
+    df = spark.createDataFrame([(p,) for p in probe], "t string")
+    got = {r.t: r.m for r in df.select("t", ws.contains(F.col("t")).alias("m")).collect()}
+    assert got == {p: p in words for p in probe}
