@@ -33,8 +33,10 @@ class WordSet:
         if self.words:
             session = spark or SparkSession.getActiveSession()
             frame = session.createDataFrame([(w,) for w in self.words], "w string")
-            for r in frame.select("w", bucket_of(F.col("w"), self.n_buckets).alias("b")).collect():
-                buckets[r["b"]].append(r["w"])
+            # Spark hashes each word; pmod of the hash (Python's % for a
+            # positive divisor) is the bucket the lookup will pick.
+            for r in frame.select("w", F.xxhash64("w").alias("h")).collect():
+                buckets[r["h"] % self.n_buckets].append(r["w"])
         self._literal = json.dumps(buckets, ensure_ascii=False)
         self._table: Column | None = None
 

@@ -70,21 +70,20 @@ class Lexicon:
         entries = table.select("token", "kind", "weight").where(
             F.col("token").isNotNull() & F.col("kind").isNotNull()
         )
-        n = entries.count()
-        if n > max_entries:
-            raise ValueError(
-                f"lexicon has {n} entries, more than max_entries={max_entries}"
-            )
+        # One bounded collect checks the size and brings the entries with
+        # Spark's hash of each token; pmod of that hash is the lookup's bucket.
+        rows = entries.select("token", "kind", "weight", F.xxhash64("token").alias("h")).limit(
+            max_entries + 1).collect()
+        if len(rows) > max_entries:
+            raise ValueError(f"lexicon has more than max_entries={max_entries} entries")
+        n = len(rows)
         n_buckets = max(1, math.ceil(n / ENTRIES_PER_BUCKET))
-        rows = entries.select(
-            "token", "kind", "weight", bucket_of(F.col("token"), n_buckets).alias("bucket")
-        ).collect()
         grouped: list[list[tuple[str, str, float | None]]] = [[] for _ in range(n_buckets)]
         seen: set[str] = set()
         for r in sorted(rows, key=lambda r: (r["token"], r["kind"])):
             if r["token"] not in seen:
                 seen.add(r["token"])
-                grouped[r["bucket"]].append((r["token"], r["kind"], r["weight"]))
+                grouped[r["h"] % n_buckets].append((r["token"], r["kind"], r["weight"]))
         return Lexicon(tuple(tuple(g) for g in grouped), n)
 
     @property

@@ -25,10 +25,10 @@ DEFAULT_MAX_STOP_WORDS = 100_000
 def load_stop_words(table: DataFrame, column: str = "word", max_words: int = DEFAULT_MAX_STOP_WORDS) -> WordSet:
     """Read a stop-word table (lower-cased) to the driver after checking its size."""
     words = table.select(F.lower(F.col(column)).alias("w")).where(F.col("w").isNotNull()).distinct()
-    n = words.count()
-    if n > max_words:
-        raise ValueError(f"{n} stop words exceed max_words={max_words}")
-    return WordSet([r["w"] for r in words.collect()], table.sparkSession)
+    rows = words.limit(max_words + 1).collect()
+    if len(rows) > max_words:
+        raise ValueError(f"more than max_words={max_words} stop words")
+    return WordSet([r["w"] for r in rows], table.sparkSession)
 
 
 def tokenize_terms(store: DataFrame, stop_words: WordSet | list[str], text: str = "processed_text") -> DataFrame:
