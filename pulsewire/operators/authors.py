@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsewire.operators.messages import DECODE_MESSAGES_SQL
+
 PROFILE_COLUMNS = ["user_id", "fetched_at", "name", "username", "location",
                    "followers_count", "following_count", "tweet_count", "description"]
 # Profile field -> post column it fills.
@@ -97,8 +99,10 @@ def attach_authors(posts: DataFrame, snapshots: DataFrame, bucket: str = "day",
     """
     ts = F.col("created_at").try_cast("timestamp")
     profile = F.struct(*[F.col(c) for c in ["fetched_at", *PROFILE_TO_POST.keys()]])
-    snaps = snapshots.select(F.col("user_id").alias("__key"), F.col("fetched_at").alias("__ts"),
-                             profile.alias("__profile"))
+    # A snapshot without an account or a time can never be the answer; keeping
+    # it would let it meet posts that travel with a null key below.
+    snaps = snapshots.where(F.col("user_id").isNotNull() & F.col("fetched_at").isNotNull()).select(
+        F.col("user_id").alias("__key"), F.col("fetched_at").alias("__ts"), profile.alias("__profile"))
     snaps = snaps.withColumn("__bucket", F.date_trunc(bucket, "__ts"))
     profile_type = snaps.schema["__profile"].dataType
 
@@ -146,3 +150,31 @@ def attach_authors(posts: DataFrame, snapshots: DataFrame, bucket: str = "day",
         "partition", "offset", "user_id", "tweet_id", "created_at",
         F.col("__p").isNotNull().alias("has_profile"), *_profile_fields(F.col("__p")),
     )
+
+
+# SQL stating each result (DuckDB, tables as views under their names). Ties on
+# fetched_at between different snapshots are left open by these lookups.
+
+LATEST_PROFILES_SQL = f"""
+SELECT {", ".join(PROFILE_COLUMNS)} FROM (SELECT DISTINCT * FROM profile_snapshots)
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY fetched_at DESC) = 1
+"""
+
+_PROFILE_SELECT_SQL = ", ".join(f"p.{k} AS {v}" for k, v in PROFILE_TO_POST.items())
+
+ATTACH_LATEST_AUTHORS_SQL = f"""
+SELECT m.partition, m."offset", m.user_id, m.tweet_id, p.user_id IS NOT NULL AS has_profile, {_PROFILE_SELECT_SQL}
+FROM ({DECODE_MESSAGES_SQL}) m LEFT JOIN ({LATEST_PROFILES_SQL}) p ON m.user_id = p.user_id
+"""
+
+ATTACH_AUTHORS_SQL = f"""
+WITH m AS (SELECT *, TRY_CAST(created_at AS TIMESTAMPTZ) AS ts FROM ({DECODE_MESSAGES_SQL})),
+s AS (SELECT * FROM profile_snapshots WHERE user_id IS NOT NULL AND fetched_at IS NOT NULL),
+hit AS (
+  SELECT m.partition, m."offset", s.*
+  FROM m JOIN s ON s.user_id = m.user_id AND s.fetched_at <= m.ts
+  QUALIFY row_number() OVER (PARTITION BY m.partition, m."offset" ORDER BY s.fetched_at DESC) = 1)
+SELECT m.partition, m."offset", m.user_id, m.tweet_id, m.created_at, p.user_id IS NOT NULL AS has_profile,
+       {_PROFILE_SELECT_SQL}
+FROM m LEFT JOIN hit p ON m.partition = p.partition AND m."offset" = p."offset"
+"""

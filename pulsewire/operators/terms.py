@@ -215,3 +215,30 @@ WHERE lower(tok) NOT IN (SELECT lower(word) FROM stop_words) GROUP BY 1
 
 
 TERM_COUNTS_SQL = _term_counts_sql()
+
+
+def _tokenize_terms_sql() -> str:
+    from pulsewire.functions.text import term_tokens_sql
+
+    return f"""
+WITH s AS (SELECT coalesce(list(DISTINCT lower(word)) FILTER (WHERE word IS NOT NULL), []) AS sw FROM stop_words)
+SELECT _id, list_filter({term_tokens_sql('processed_text')}, lambda t: NOT list_contains(s.sw, lower(t))) AS terms
+FROM post_store, s
+"""
+
+
+TOKENIZE_TERMS_SQL = _tokenize_terms_sql()
+
+FOLDED_TERMS_SQL = f"""
+WITH tok AS (SELECT unnest(terms) AS token FROM ({TOKENIZE_TERMS_SQL})),
+spelled AS (SELECT token, count(*) AS c FROM tok GROUP BY token),
+forms AS (
+  SELECT lower(token) AS form, sum(c) OVER (PARTITION BY lower(token)) AS n, token AS spelling FROM spelled
+  QUALIFY row_number() OVER (PARTITION BY lower(token) ORDER BY c DESC, token) = 1),
+targeted AS (
+  SELECT f.*, CASE WHEN f.form LIKE '%s' AND f.form NOT LIKE '%ss'
+                    AND left(f.form, length(f.form) - 1) IN (SELECT form FROM forms)
+               THEN left(f.form, length(f.form) - 1) ELSE f.form END AS target
+  FROM forms f)
+SELECT max(spelling) FILTER (WHERE form = target) AS term, sum(n) AS n FROM targeted GROUP BY target
+"""
