@@ -242,3 +242,42 @@ targeted AS (
   FROM forms f)
 SELECT max(spelling) FILTER (WHERE form = target) AS term, sum(n) AS n FROM targeted GROUP BY target
 """
+
+
+def _collocations_sql(threshold: float = 30.0) -> str:
+    from pulsewire.functions.text import term_tokens_sql
+
+    def ll(k: str, m: str, x: str) -> str:
+        return f"({k} * ln(greatest({x}, 1e-10)) + ({m} - {k}) * ln(greatest(1 - {x}, 1e-10)))"
+
+    k, c1, c2, n = "c12::DOUBLE", "c1::DOUBLE", "c2::DOUBLE", "total::DOUBLE"
+    p, p1, p2 = f"({c2} / {n})", f"({k} / {c1})", f"(({c2} - {k}) / ({n} - {c1}))"
+    ratio = (f"-2.0 * ({ll(k, c1, p)} + {ll(f'({c2} - {k})', f'({n} - {c1})', p)}"
+             f" - {ll(k, c1, p1)} - {ll(f'({c2} - {k})', f'({n} - {c1})', p2)})")
+    return f"""
+WITH sw AS (SELECT DISTINCT lower(word) AS w FROM stop_words WHERE word IS NOT NULL),
+docs AS (SELECT list_transform({term_tokens_sql('processed_text')}, lambda x: lower(x)) AS t FROM post_store),
+idx AS (SELECT t, unnest(range(1, len(t))) AS i FROM docs),
+pairs AS (SELECT t[i] AS w1, t[i + 1] AS w2, count(*) AS c12 FROM idx
+          WHERE t[i] NOT IN (SELECT w FROM sw) AND t[i + 1] NOT IN (SELECT w FROM sw) GROUP BY 1, 2),
+words AS ({TERM_COUNTS_SQL}),
+total AS (SELECT sum(n) AS total FROM words),
+joined AS (SELECT pairs.*, a.n AS c1, b.n AS c2, total.total FROM pairs
+           JOIN words a ON a.term = pairs.w1 JOIN words b ON b.term = pairs.w2 CROSS JOIN total),
+scored AS (SELECT w1, w2, c12 AS n,
+                  CASE WHEN total <= c1 OR total <= c2 THEN 0.0 ELSE {ratio} END AS score FROM joined)
+SELECT w1, w2, n, score FROM scored WHERE score > {threshold}
+"""
+
+
+COLLOCATIONS_SQL = _collocations_sql()
+
+TOP_TERMS_SQL = f"""
+WITH phrases AS ({COLLOCATIONS_SQL}),
+taken AS (SELECT term, sum(n) AS taken FROM (SELECT w1 AS term, n FROM phrases UNION ALL SELECT w2, n FROM phrases)
+          GROUP BY term),
+words AS (SELECT w.term, w.n - coalesce(t.taken, 0) AS n FROM ({TERM_COUNTS_SQL}) w LEFT JOIN taken t USING (term)),
+terms AS (SELECT term, n FROM words WHERE n > 0 UNION ALL SELECT w1 || ' ' || w2, n FROM phrases),
+ranked AS (SELECT term, n, row_number() OVER (ORDER BY n DESC, term) AS rank FROM terms)
+SELECT term, n, n / max(n) OVER () AS weight, rank::INTEGER AS rank FROM ranked WHERE rank <= 200
+"""
