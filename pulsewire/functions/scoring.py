@@ -67,7 +67,9 @@ class Lexicon:
         Bucket numbers are computed by Spark with the same hash the lookup
         uses, so no hash function is reimplemented here.
         """
-        entries = table.select("token", "kind", "weight").where(
+        # Tokens are matched after lower-casing on both sides; an entry
+        # without a weight weighs nothing.
+        entries = table.select(F.lower("token").alias("token"), "kind", "weight").where(
             F.col("token").isNotNull() & F.col("kind").isNotNull()
         )
         # One bounded collect checks the size and brings the entries with
@@ -141,7 +143,8 @@ def add_polarity(df: DataFrame, text: str, lexicon: Lexicon, out: str = "polarit
 
     def token_valence(token: Column, i: Column) -> Column:
         entry = F.get(entries, i)
-        v0 = F.when(entry.getField("kind") == "valence", entry.getField("weight")).otherwise(F.lit(0.0))
+        v0 = F.when(entry.getField("kind") == "valence", F.coalesce(entry.getField("weight"), F.lit(0.0))).otherwise(
+            F.lit(0.0))
         sign = F.signum(v0)
         shouting = token.rlike(r"\p{L}") & ~token.rlike(r"\p{Ll}") & text_has_lower
         v = v0 + F.when(shouting, CAPS_BOOST * sign).otherwise(F.lit(0.0))
@@ -149,7 +152,8 @@ def add_polarity(df: DataFrame, text: str, lexicon: Lexicon, out: str = "polarit
         for back, decay in zip((1, 2, 3), MODIFIER_DECAY):
             prev = F.get(entries, i - back)
             prev_kind = prev.getField("kind")
-            v = v + F.when(prev_kind == "modifier", prev.getField("weight") * sign * decay).otherwise(F.lit(0.0))
+            boost = F.coalesce(prev.getField("weight"), F.lit(0.0)) * sign * decay
+            v = v + F.when(prev_kind == "modifier", boost).otherwise(F.lit(0.0))
             negators = negators + F.when(prev_kind == "negator", 1).otherwise(0)
         v = v * F.pow(F.lit(NEGATION_FACTOR), negators)
         contrast = (F.when(but_at < 0, F.lit(1.0))

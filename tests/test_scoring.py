@@ -49,6 +49,17 @@ def test_scorer_all_caps_text_gets_no_caps_boost(spark, lexicon):
     assert _score(spark, lexicon, ["GOOD", "good"]) == _score(spark, lexicon, ["good", "good"])
 
 
+def test_entries_without_weight_and_capitalised_entries(spark):
+    # Made-up entries: a valence and a modifier with no weight, and a capitalised token.
+    rows = [("good", "valence", 2.0), ("meh", "valence", None), ("absolutely", "modifier", None),
+            ("Wonderful", "valence", 3.0)]
+    lex = Lexicon.from_table(spark.createDataFrame(rows, "token string, kind string, weight double"))
+    got = _score(spark, lex, ["absolutely good", "good", "meh", "so wonderful", "so great"])
+    assert got[0] == got[1] == pytest.approx(0.4588, abs=1e-6)
+    assert got[2] == 0.0 and got[4] == 0.0
+    assert got[3] == pytest.approx(0.6124, abs=1e-6)
+
+
 def test_large_lexicon_lookup_matches_dictionary(spark):
     # A rule-built lexicon of 5,000 invented tokens, valence from the index.
     rows = [(f"w{i:04d}x", "valence", float((i % 7) - 3) or 0.5) for i in range(5000)]
