@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsewire.functions.lookup import ENTRIES_PER_BUCKET, bucket_of
-from pulsewire.functions.text import WS
+from pulsewire.functions.text import WS, _duck
 
 # Scorer constants (configurable defaults of the rule-based method).
 CAPS_BOOST = 0.733
@@ -189,3 +189,57 @@ def account_size(followers: Column | str) -> Column:
     return (F.when(f < SMALL_BELOW, F.lit("small"))
             .when(f < MEDIUM_BELOW, F.lit("medium"))
             .otherwise(F.lit("big")))
+
+
+# SQL stating the scorer's result (DuckDB, the lexicon table as a view).
+
+def polarity_sql(source_sql: str, text: str, out: str = "polarity") -> str:
+    """Every row of ``source_sql`` with the polarity of column ``text`` added as ``out``.
+
+    Tokens are unnested with their position and joined to the lexicon;
+    neighbours are read with ``lag`` over each row's tokens.
+    """
+    def near(col: str, back: int) -> str:
+        return f"lag({col}, {back}) OVER (PARTITION BY __rid ORDER BY __i)"
+
+    modifiers = " + ".join(
+        f"CASE WHEN {near('kind', b)} = 'modifier' THEN {near('weight', b)} * sign(weight) * {d} ELSE 0 END"
+        for b, d in zip((1, 2, 3), MODIFIER_DECAY))
+    negators = " + ".join(f"CASE WHEN {near('kind', b)} = 'negator' THEN 1 ELSE 0 END" for b in (1, 2, 3))
+    shouting = (f"CASE WHEN regexp_matches(token, '\\p{{L}}') AND NOT regexp_matches(token, '\\p{{Ll}}') "
+                f"AND has_lower THEN {CAPS_BOOST} * sign(weight) ELSE 0 END")
+    contrast = (f"CASE WHEN but_at = 0 THEN 1.0 WHEN __i < but_at THEN {BUT_BEFORE} "
+                f"WHEN __i > but_at THEN {BUT_AFTER} ELSE 1.0 END")
+    punct = _duck(_EDGE_PUNCT)
+    return f"""
+WITH src AS (SELECT *, row_number() OVER () AS __rid FROM ({source_sql})),
+lex AS (SELECT lower(token) AS tok, kind, coalesce(weight, 0.0) AS weight FROM lexicon
+        WHERE token IS NOT NULL AND kind IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY lower(token) ORDER BY kind) = 1),
+toks AS (SELECT __rid, regexp_matches({text}, '\\p{{Ll}}') AS has_lower,
+                list_filter(list_transform(regexp_split_to_array({text}, '[{WS}]+'),
+                                           lambda t: regexp_replace(t, '{punct}', '', 'g')),
+                            lambda t: t <> '') AS tk
+         FROM src WHERE {text} IS NOT NULL),
+each AS (SELECT __rid, has_lower, coalesce(list_position(list_transform(tk, lambda t: lower(t)), '{CONTRAST_WORD}'), 0)
+                AS but_at, unnest(tk) AS token, unnest(range(1, len(tk) + 1)) AS __i FROM toks),
+hit AS (SELECT each.*, lex.kind, lex.weight FROM each LEFT JOIN lex ON lex.tok = lower(each.token)),
+near AS (SELECT *, ({modifiers}) AS boost, ({negators}) AS negs FROM hit),
+vals AS (SELECT __rid, CASE WHEN kind = 'valence' AND weight <> 0
+                            THEN (weight + {shouting} + boost) * pow({NEGATION_FACTOR}, negs) * ({contrast})
+                            ELSE 0 END AS v FROM near),
+sums AS (SELECT __rid, round(sum(v), 9) AS s FROM vals GROUP BY __rid),
+scored AS (
+  SELECT src.__rid, CASE WHEN src.{text} IS NULL THEN NULL ELSE coalesce(sums.s, 0.0) + sign(coalesce(sums.s, 0.0))
+         * least(length(src.{text}) - length(replace(src.{text}, '!', '')), {MAX_EXCLAMATIONS}) * {EXCLAMATION_BOOST}
+         END AS b
+  FROM src LEFT JOIN sums USING (__rid))
+SELECT src.* EXCLUDE (__rid), CAST(round(b / sqrt(b * b + {NORMALIZER_ALPHA}), 4) AS FLOAT) AS {out}
+FROM src JOIN scored USING (__rid)
+"""
+
+
+def sentiment_sql(polarity: str) -> str:
+    """SQL of ``sentiment_label``."""
+    return (f"CASE WHEN {polarity} IS NULL THEN NULL WHEN {polarity} <= {NEGATIVE_AT_OR_BELOW} THEN 'Negative' "
+            f"WHEN {polarity} < {POSITIVE_AT_OR_ABOVE} THEN 'Neutral' ELSE 'Positive' END")

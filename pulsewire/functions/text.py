@@ -170,13 +170,18 @@ def text_step_sql(decoded_sql: str, step: str) -> str:
 
 def clean_text_sql(decoded_sql: str, marker_only: bool = False) -> str:
     """SQL of the full cleaner over the text of decoded messages."""
-    e = "coalesce(text, 'None')"
+    return f'SELECT partition, "offset", {clean_text_expr_sql("text", marker_only)} AS processed_text FROM ({decoded_sql})'
+
+
+def clean_text_expr_sql(text: str, marker_only: bool = False) -> str:
+    """SQL expression of the full cleaner applied to column ``text``."""
+    e = f"coalesce({text}, 'None')"
     e = f"regexp_replace({e}, '{_duck(URL_PATTERN)}', '', 'g')"
     e = f"regexp_replace({e}, '{_duck(SHORT_LINK_PATTERN)}', '', 'g')"
     e = f"replace({e}, '[link]', '')" if marker_only else f"trim({e}, '[link]')"
     for pattern in (RETWEET_PATTERN, MENTION_PATTERN, PUNCTUATION_PATTERN, DIGIT_PATTERN, HASHTAG_PATTERN):
         e = f"regexp_replace({e}, '{_duck(pattern)}', '', 'g')"
-    return f'SELECT partition, "offset", {e} AS processed_text FROM ({decoded_sql})'
+    return e
 
 
 def term_tokens_sql(text_expr: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pulsewire.functions import text as tx
 from pulsewire.functions.lookup import WordSet
-from pulsewire.functions.scoring import Lexicon, add_polarity
+from pulsewire.functions.scoring import Lexicon, add_polarity, polarity_sql, sentiment_sql
 from pulsewire.operators import analytics, authors, ingest, messages, terms
 from pulsewire.plans import jobs, scoring
 from pulsewire.session import work_path
@@ -357,3 +357,26 @@ live_post_count = _live("post_count")
 live_sentiment_counts = _live("sentiment_counts")
 live_account_size_counts = _live("account_size_counts")
 live_polarity_histogram = _live("polarity_histogram")
+
+
+# SQL stating the result of the scoring queries (DuckDB).
+SCORE_POLARITY_SQL = (
+    f"SELECT _id, polarity FROM ({polarity_sql('SELECT _id, processed_text FROM post_store', 'processed_text')})")
+RESCORE_STORE_POSTS_SQL = f"SELECT _id, polarity, {sentiment_sql('polarity')} AS sentiment FROM ({SCORE_POLARITY_SQL})"
+SCORER_AGREEMENT_SQL = f"""
+SELECT stored_sentiment, {sentiment_sql('polarity')} AS our_sentiment, count(*) AS n
+FROM ({polarity_sql('SELECT sentiment AS stored_sentiment, processed_text FROM post_store', 'processed_text')})
+GROUP BY ALL
+"""
+_SCORED_COLUMNS_SQL = ", ".join(['partition', '"offset"', *POST_FIELDS, "processed_text", "polarity"])
+ENRICH_POSTS_SQL = f"""
+SELECT {_SCORED_COLUMNS_SQL}, {sentiment_sql('polarity')} AS sentiment
+FROM ({polarity_sql(f"SELECT *, {tx.clean_text_expr_sql('text')} AS processed_text FROM ({DECODE_MESSAGES_SQL})",
+                    'processed_text')})
+"""
+_INGESTED_SQL = ingest.FILTER_RULES_SQL.replace("SELECT *", "SELECT " + ", ".join(ingest.POST_COLUMNS), 1)
+SCORE_ENVELOPES_SQL = f"""
+SELECT {", ".join(ingest.POST_COLUMNS)}, processed_text, polarity, {sentiment_sql('polarity')} AS sentiment
+FROM ({polarity_sql(f"SELECT *, {tx.clean_text_expr_sql('text')} AS processed_text FROM ({_INGESTED_SQL})",
+                    'processed_text')})
+"""
