@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from pulsewire.functions.scoring import account_size
 from pulsewire.operators.ranking import global_rank, top_k_ranked
 from pulsewire.schemas import COUNT_FIELDS, STORE_COLUMNS
+from pulsewire.session import checkpoint_dir
 
 LABELS = ("Negative", "Neutral", "Positive")
 DESCRIBED_METRICS = (*COUNT_FIELDS, "polarity")
 WHISKER_REACH = 1.5
+# Polarity is rounded to 4 decimals in [-1, 1]: at most this many values.
+POLARITY_DISTINCT_VALUES = 20_001
+# Largest proven number of distinct values one window task may sort.
+MAX_WINDOW_GROUP = 1_000_000
 
 
 def _labelled(store: DataFrame) -> DataFrame:
@@ -111,20 +116,58 @@ def value_counts(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     return rows.where(_usable(F.col(value))).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def running_counts(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Add ``__cum`` (count of the group's values up to this one) and ``__n`` (group total).
+
+    A window partitioned by the group alone would hand every distinct value of
+    a large group to one task. Instead the value-count table is range-sorted
+    by (group, value) across all partitions and saved, so its partitioning is
+    fixed; each partition sums its own slice of every group, and the start of
+    each slice is the total of the same group in earlier partitions — a table
+    of at most (groups + partitions) rows.
+    """
+    checkpoint_dir(counts.sparkSession)
+    fixed = counts.orderBy(*keys, value).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+    local = Window.partitionBy("__pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    slices = fixed.groupBy("__pid", *keys).agg(F.sum("cnt").alias("__slice"))
+    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = slices.select(
+        F.col("__pid").alias("__spid"), *[F.col(k).alias(f"__s_{k}") for k in keys],
+        F.coalesce(F.sum("__slice").over(before), F.lit(0)).alias("__start"),
+        F.sum("__slice").over(Window.partitionBy(*keys)).alias("__n"))
+    same = F.col("__pid") == F.col("__spid")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__s_{k}"))
+    joined = fixed.withColumn("__local", F.sum("cnt").over(local)).join(starts, same)
+    return joined.withColumn("__cum", F.col("__start") + F.col("__local")).drop(
+        "__pid", "__spid", "__local", "__start", *[f"__s_{k}" for k in keys])
+
+
+def _window_running_counts(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``running_counts`` with one window per group, for groups of few distinct values."""
+    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumn("__cum", F.sum("cnt").over(w)).withColumn(
+        "__n", F.sum("cnt").over(Window.partitionBy(*keys)))
+
+
 def exact_quantiles(counts: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                    method: str = "linear") -> DataFrame:
+                    method: str = "linear", distinct_bound: int | None = None) -> DataFrame:
     """Exact quantiles per group from a value-count table.
 
     ``linear``: with sorted x0..x(n-1) and h = (n-1)p, x(⌊h⌋) + (h-⌊h⌋)(x(⌊h⌋+1) - x(⌊h⌋)).
     ``hazen``: with sorted x1..xn and h = np + 0.5 clamped to [1, n], the same
     interpolation on 1-based ranks. Cumulative counts are taken per group over
-    distinct values only; a value's rank range is (cum - cnt, cum].
-    Returns keys, n and one column per entry of ``probs``.
+    distinct values only (``running_counts``); a value's rank range is
+    (cum - cnt, cum]. Returns keys, n and one column per entry of ``probs``.
+
+    ``distinct_bound``, when the caller can prove one (polarity has at most
+    20,001 four-decimal values), allows one window task per group instead of
+    the saved, range-sorted pass.
     """
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("__cum", F.sum("cnt").over(w))
-    n = F.sum("cnt").over(Window.partitionBy(*keys))
-    cum = cum.withColumn("__n", n)
+    if distinct_bound is not None and distinct_bound <= MAX_WINDOW_GROUP:
+        cum = _window_running_counts(counts, keys, value)
+    else:
+        cum = running_counts(counts, keys, value)
     aggs = [F.first("__n").alias("n")]
     for name, p in probs.items():
         if method == "linear":
@@ -159,7 +202,7 @@ def polarity_box(store: DataFrame, method: str = "linear") -> DataFrame:
     """
     counts = value_counts(_labelled(store), ["sentiment"], "polarity")
     boxes = exact_quantiles(counts, ["sentiment"], "polarity",
-                            {"q1": 0.25, "median": 0.5, "q3": 0.75}, method)
+                            {"q1": 0.25, "median": 0.5, "q3": 0.75}, method, POLARITY_DISTINCT_VALUES)
     iqr = F.col("q3") - F.col("q1")
     fences = boxes.select("sentiment", (F.col("q1") - WHISKER_REACH * iqr).alias("__lo"),
                           (F.col("q3") + WHISKER_REACH * iqr).alias("__hi"))

@@ -43,8 +43,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not conf_dir:
         conf_dir = spark.sparkContext.getCheckpointDir()
     if not conf_dir:
+        # spark.checkpoint.dir is a core setting that cannot change at run
+        # time; the folder is registered with the context instead.
         conf_dir = tempfile.mkdtemp(prefix="pulsewire-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", conf_dir)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(conf_dir)
     return conf_dir.rstrip("/")

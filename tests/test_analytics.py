@@ -142,3 +142,29 @@ def test_sentiment_by_language_adds_up(spark, data_root):
     tracked = queries.filter_rules(spark, root).count()
     assert sum(r.n_posts for r in per_lang) == tracked
     assert all(r.n_negative + r.n_neutral + r.n_positive == r.n_posts for r in per_lang)
+
+
+def test_exact_quantiles_across_many_partitions(spark):
+    # Rule-built values: three groups of very different sizes, one of them
+    # spread over many sorted partitions, checked against numpy.
+    import numpy as np
+
+    rows = [("a", float(i % 997) / 7.0) for i in range(20_000)] + [("b", float(i)) for i in range(5)] + [("c", 2.5)]
+    frame = spark.createDataFrame(rows, "g string, x double").repartition(16)
+    counts = analytics.value_counts(frame, ["g"], "x")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.g: r for r in analytics.exact_quantiles(counts, ["g"], "x", {"q1": 0.25, "q3": 0.75}).collect()}
+        windowed = {r.g: r for r in analytics.exact_quantiles(
+            counts, ["g"], "x", {"q1": 0.25, "q3": 0.75}, distinct_bound=1000).collect()}
+        spread = counts.orderBy("g", "x").rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert spread > 2
+    assert windowed == got
+    for g in ("a", "b", "c"):
+        xs = np.array([x for k, x in rows if k == g])
+        assert got[g].n == len(xs)
+        assert got[g].q1 == pytest.approx(np.percentile(xs, 25), abs=1e-9)
+        assert got[g].q3 == pytest.approx(np.percentile(xs, 75), abs=1e-9)
