@@ -33,11 +33,13 @@ def latest_profiles(snapshots: DataFrame) -> DataFrame:
     """The snapshot with the greatest fetched_at of every account.
 
     ``max_by`` aggregates partially on every executor, so an account with
-    many snapshots is reduced before the shuffle.
+    many snapshots is reduced before the shuffle. Every column of
+    ``snapshots`` is carried, so a caller that selects only the fields it
+    needs keeps the others out of the scan.
     """
-    latest = snapshots.groupBy("user_id").agg(
-        F.max_by(F.struct(*[c for c in PROFILE_COLUMNS if c != "user_id"]), F.col("fetched_at")).alias("p"))
-    return latest.select("user_id", *[F.col("p").getField(c).alias(c) for c in PROFILE_COLUMNS[1:]])
+    fields = [c for c in snapshots.columns if c != "user_id"]
+    latest = snapshots.groupBy("user_id").agg(F.max_by(F.struct(*fields), F.col("fetched_at")).alias("p"))
+    return latest.select("user_id", *[F.col("p").getField(c).alias(c) for c in fields])
 
 
 def _profile_fields(profile: Column | None) -> list[Column]:

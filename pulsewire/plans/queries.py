@@ -204,11 +204,12 @@ def build_users_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return authors.latest_profiles(read_table(spark, root, "profile_snapshots"))
+    return authors.latest_profiles(read_table(spark, root, "profile_snapshots").select(*authors.PROFILE_COLUMNS))
 
 
 def attach_latest_authors(spark: SparkSession, root: str) -> DataFrame:
-    latest = authors.latest_profiles(read_table(spark, root, "profile_snapshots"))
+    snapshots = read_table(spark, root, "profile_snapshots")
+    latest = authors.latest_profiles(snapshots.select("user_id", "fetched_at", *authors.PROFILE_TO_POST))
     return authors.attach_latest_authors(_decoded(spark, root), latest)
 
 
