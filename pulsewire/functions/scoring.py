@@ -138,7 +138,10 @@ def add_polarity(df: DataFrame, text: str, lexicon: Lexicon, out: str = "polarit
     # 0-based index of the first 'but', or -1.
     staged = staged.withColumn(
         but, F.array_position(F.transform(F.col(tok), lambda t: F.lower(t)), CONTRAST_WORD) - 1)
-    text_has_lower = F.col(text).rlike(r"\p{Ll}")
+    # Whether the text has a lower-case letter: once per row, not per token.
+    lower = "__pw_has_lower"
+    staged = staged.withColumn(lower, F.col(text).rlike(r"\p{Ll}"))
+    text_has_lower = F.col(lower)
     entries, but_at = F.col(ent), F.col(but)
 
     def token_valence(token: Column, i: Column) -> Column:
@@ -168,7 +171,7 @@ def add_polarity(df: DataFrame, text: str, lexicon: Lexicon, out: str = "polarit
     bangs = F.least(F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS))
     boosted = total + F.signum(total) * bangs * EXCLAMATION_BOOST
     compound = boosted / F.sqrt(boosted * boosted + F.lit(NORMALIZER_ALPHA))
-    return staged.withColumn(out, F.round(compound, 4).cast("float")).drop(tok, ent, but)
+    return staged.withColumn(out, F.round(compound, 4).cast("float")).drop(tok, ent, but, lower)
 
 
 def sentiment_label(polarity: Column | str) -> Column:
