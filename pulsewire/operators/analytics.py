@@ -350,13 +350,17 @@ def author_sentiment(store: DataFrame) -> DataFrame:
     """Per author: documents, documents per stored label and mean polarity.
 
     Ranks authors by volume to expose automated accounts that dominate the
-    totals; the alias shown is that of the author's most recent document.
-    Partial aggregation keeps a prolific author's rows on their executors.
+    totals; the alias shown is the latest known one: that of the author's
+    document with the greatest _id among those that carry an alias, ties
+    going to the greatest alias. Partial aggregation keeps a prolific
+    author's rows on their executors.
     """
+    known = F.col("user_alias").isNotNull() & F.col("_id").isNotNull()
     return (
         store.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.max_by("user_alias", "_id").alias("user_alias"), *_label_counts())
+        .agg(F.max_by("user_alias", F.when(known, F.struct("_id", "user_alias"))).alias("user_alias"),
+             *_label_counts())
     )
 
 
@@ -528,7 +532,9 @@ GROUP BY ALL
 COMPACT_SCORED_FILES_SQL = "SELECT * FROM post_store"
 
 AUTHOR_SENTIMENT_SQL = """
-SELECT user_id, arg_max(user_alias, _id) AS user_alias, count(*) AS n_posts,
+SELECT user_id,
+       arg_max(user_alias, (_id, user_alias)) FILTER (WHERE user_alias IS NOT NULL AND _id IS NOT NULL) AS user_alias,
+       count(*) AS n_posts,
        count(*) FILTER (WHERE sentiment = 'Negative') AS n_negative,
        count(*) FILTER (WHERE sentiment = 'Neutral') AS n_neutral,
        count(*) FILTER (WHERE sentiment = 'Positive') AS n_positive,

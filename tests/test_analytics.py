@@ -168,3 +168,15 @@ def test_exact_quantiles_across_many_partitions(spark):
         assert got[g].n == len(xs)
         assert got[g].q1 == pytest.approx(np.percentile(xs, 25), abs=1e-9)
         assert got[g].q3 == pytest.approx(np.percentile(xs, 75), abs=1e-9)
+
+
+def test_author_alias_is_the_latest_known(spark):
+    # Made-up documents of one author: the newest has no alias, two share an _id.
+    def doc(_id, alias, sentiment):
+        return (_id, "u1", "2026-03-02T10:00:00.000Z", "t", "1", None, "n", alias, 5, 1, 2, "t", 0.1, sentiment)
+
+    rows = [doc("0003", None, "Positive"), doc("0002", "old", "Negative"), doc("0002", "older", "Neutral"),
+            doc("0001", "first", "Positive")]
+    got = analytics.author_sentiment(spark.createDataFrame(rows, STORE_SCHEMA)).collect()
+    assert len(got) == 1
+    assert (got[0].user_alias, got[0].n_posts, got[0].n_positive) == ("older", 4, 2)
