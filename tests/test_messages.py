@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from pulsewire.operators import messages
@@ -70,3 +71,16 @@ def test_corrupt_counts_and_duplicates(spark):
     assert (report.first_offset, report.last_offset) == (0, 5)
     dup = messages.duplicate_deliveries(decoded).collect()
     assert [(r.tweet_id, r.n, r.n_values) for r in dup] == [("9", 3, 2)]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_every_landed_post_survives_the_round_trip(spark, data_root, tables):
+    from pulsewire.plans import queries as q
+
+    folder = f"{data_root}/{tables}"
+    encoded = q.encode_posts(spark, folder)
+    decoded = encoded.select("ingest_seq", messages.decode_post(F.col("value")).alias("p")).select(
+        "ingest_seq", *[F.col("p").getField(f).alias(f) for f in POST_FIELDS])
+    posts = q.flatten_envelopes(spark, folder).select("ingest_seq", *POST_FIELDS)
+    assert encoded.count() == posts.count()
+    assert decoded.exceptAll(posts).count() == 0 and posts.exceptAll(decoded).count() == 0
