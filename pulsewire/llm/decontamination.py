@@ -93,8 +93,7 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [tuple(x) for x in out]
 
 
-def scan_documents(docs: DataFrame, benchmark: DataFrame, length: int = 10, max_windows: int = 1 << 21,
-                   text: str = "text") -> DataFrame:
+def scan_documents(docs: DataFrame, benchmark: DataFrame, length: int = 10, max_windows: int = 1 << 21) -> DataFrame:
     """``docs`` with the benchmark passages that each text holds.
 
     Adds n_words, hit_spans (word positions inside any window's occurrence,
@@ -107,7 +106,8 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, length: int = 10, max_
     windows = benchmark_windows(benchmark, length)
     n_windows = windows.count()
     n_slices = max(1, -(-n_windows // max_windows))
-    at_text, width = docs.columns.index(text), len(docs.columns)
+    names, at_text, width = docs.columns, docs.columns.index("text"), len(docs.columns)
+    docs = docs.toDF(*[f"c{i}" for i in range(width)])  # so that no name clashes with the added ones
     schema = T.StructType([*docs.schema.fields, *FOUND.fields])
     for part in range(n_slices):
         shared = spark.sparkContext.broadcast(_collect(windows.where(F.pmod("window", F.lit(n_slices)) == part)))
@@ -132,17 +132,17 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, length: int = 10, max_
 
         docs = docs.mapInArrow(scan, schema)
         if part + 1 < n_slices:
-            plain = docs.toDF(*[f"c{i}" for i in range(width + 3)])
-            plain.write.parquet(path := work_path(spark, "benchmark-scan"))
-            docs = spark.read.schema(plain.schema).parquet(path).toDF(*schema.names)
-    return docs
+            docs.write.parquet(path := work_path(spark, "benchmark-scan"))
+            docs = spark.read.schema(schema).parquet(path)
+    return docs.toDF(*names, *FOUND.names)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window."""
-    plain = [f"c{i}" for i in range(len(docs.columns))]  # so that no name clashes with the added ones
-    found = scan_documents(docs.toDF(*plain), benchmark, length, text=plain[docs.columns.index("text")])
-    return found.where(F.size("hit_spans") == 0).select(*plain).toDF(*docs.columns)
+    found = scan_documents(docs, benchmark, length)
+    plain = [f"c{i}" for i in range(len(found.columns))]
+    clean = found.toDF(*plain).where(F.size(plain[-2]) == 0)
+    return clean.select(*plain[:-3]).toDF(*docs.columns)
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
@@ -167,7 +167,8 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> Dat
             out[at_text] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(out, [f"c{i}" for i in range(len(out))])
 
-    return scan_documents(docs, benchmark, length).mapInArrow(cut, docs.schema)
+    found = scan_documents(docs, benchmark, length)
+    return found.toDF(*[f"c{i}" for i in range(len(found.columns))]).mapInArrow(cut, docs.schema)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
