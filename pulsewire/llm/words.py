@@ -55,7 +55,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all rows and the rows' offsets; null rows are empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -74,7 +74,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 def hash_words(texts: pa.Array, table: np.ndarray = SPACED_WORDS) -> Words:
     """Find and hash every word of every row; work is cut into chunks between words."""
-    body, offsets = _text_buffer(texts)
+    body, offsets = text_buffer(texts)
     hashes, starts, ends = [], [], []
     power, inverse = _powers(_RADIX, 0), _powers(_RADIX_INVERSE, 0)
     at = 0
