@@ -188,6 +188,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group, that with the smallest doc_id.
+
+    Rows that repeat another's doc_id and text go too; rows without a doc_id stay.
+    """
+    kept = near_duplicates(docs, shingle_words, percent).where("kept").select("doc_id").distinct()
+    one = docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return one.unionByName(docs.where("doc_id is null"))
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, similarity of 0.85 or more."""
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), shingle_words=3, percent=85)

@@ -79,6 +79,12 @@ def test_repeated_ids_and_no_rows(spark):
     assert n.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_dropping_keeps_one_of_each_group(spark):
+    rows = [(4, "a b c d", 1), (4, "a b c d", 1), (6, "A b c d", 2), (7, "e f g h", 3), (8, None, 4), (None, "a b c d", 5)]
+    got = n.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component_id int"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([rows[0], rows[3], rows[4], rows[5]], key=str)
+
+
 def test_components(spark):
     r = random.Random(7)
     links = [(i, i + 1) for i in range(300, 0, -1)] + [(1000, i) for i in range(1001, 1200)] + [(r.randrange(2000, 2400), r.randrange(2000, 2400)) for _ in range(200)] + [(5, 5), (5000, 5000)]
