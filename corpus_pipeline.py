@@ -18,34 +18,43 @@ from pyspark.sql import functions as F
 
 from pulsewire.llm.components import saved
 from pulsewire.llm.decontamination import cut_passages
-from pulsewire.llm.languages import fit_languages, identify_languages
-from pulsewire.llm.near_duplicates import near_duplicates
+from pulsewire.llm.languages import UNKNOWN, fit_languages, identify_languages
+from pulsewire.llm.near_duplicates import drop_near_duplicates
 from pulsewire.llm.packing import pack_documents
 from pulsewire.llm.pseudonyms import pseudonymise
 
 
+def recounted(docs: DataFrame) -> DataFrame:
+    """``docs`` with n_chars, if there is such a column, as the length of the changed text."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
+
+
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without a letter."""
+    """Drop documents without a recognisable language: null texts and texts without a letter.
+
+    If no document names its language, nothing is learned and only those go.
+    """
     names = docs.columns
     model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, model).toDF(*names, "main_language", "main_share", "all_shares")
-    return found.where(F.col("main_language") != "und").select(*names)
+    return found.where(F.col("main_language") != UNKNOWN).select(*names)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return drop_near_duplicates(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete benchmark passages of ten words or more; what is left of a document stays."""
-    return cut_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return recounted(cut_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms, under the key in PSEUDONYM_KEY if it is set."""
-    return pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "trial key"))
+    return recounted(pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "trial key")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
