@@ -15,31 +15,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsewire.llm.words import Words, hash_runs, hash_words, mix
+from pulsewire.llm.words import Words, hash_runs, hash_words
 
 BACKOFF = 0.4
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 _SPREAD = np.uint64(1 << 32)
 
 
-def _grams(words: Words, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For lengths 0 to ``order``, the hash of each n-gram and the position of its last word. Length 0 has hash 0."""
-    runs = [(np.zeros(len(words.hashes), np.uint64), np.arange(len(words.hashes)))]
-    for n in range(1, order + 1):
-        hashes, first = hash_runs(words, n)
-        runs.append((np.maximum(hashes, np.uint64(1)), first + n - 1))
-    return runs
+def _grams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, the length and the position of the last word of every n-gram of up to ``order`` words."""
+    runs = [hash_runs(words, n) for n in range(1, order + 1)]
+    lengths = np.repeat(np.arange(1, order + 1), [len(h) for h, _ in runs])
+    # Hash 0 stands for the empty n-gram, the context of every single word.
+    return np.maximum(np.concatenate([h for h, _ in runs]), np.uint64(1)), lengths, np.concatenate([first for _, first in runs]) + lengths - 1
 
 
-def word_scores(words: Words, known: np.ndarray, totals: np.ndarray, order: int) -> np.ndarray:
-    """log10 of each word's backoff score. ``totals`` counts the sorted n-grams ``known``; a row's own counts are taken off.
+def word_scores(words: Words, totals: np.ndarray, order: int) -> np.ndarray:
+    """log10 of each word's backoff score. ``totals`` counts the distinct n-grams in order of their hash; a row's own counts are taken off.
 
     A word that no other row has scores as if it occurred once, without context.
     """
+    hashes, lengths, last = _grams(words, order)
+    if not len(hashes):
+        return np.zeros(0)
+    by_hash = np.argsort(hashes, kind="stable")  # rows stay in order within an n-gram
+    new = np.diff(hashes[by_hash], prepend=np.uint64(0)) != 0
+    new_row = new | (np.diff(words.rows[last[by_hash]], prepend=-1) != 0)
+    own = np.diff(np.append(np.flatnonzero(new_row), len(new)))
     counts = np.zeros((order + 1, len(words.hashes)))
-    for n, (hashes, last) in enumerate(_grams(words, order)):
-        _, of, own = np.unique(hashes ^ mix(words.rows[last] + 1), return_inverse=True, return_counts=True)
-        counts[n, last] = totals[np.searchsorted(known, hashes)] - own[of]
+    counts[lengths[by_hash], last[by_hash]] = totals[np.cumsum(new)] - own[np.cumsum(new_row) - 1]
+    counts[0] = totals[0] - np.diff(words.first)[words.rows]
     position = np.arange(len(words.hashes)) - words.first[words.rows]
     longest = np.minimum(position + 1, order)
     scores = longest * np.log10(BACKOFF) - np.log10(np.maximum(counts[0], 1))
@@ -63,12 +68,13 @@ def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
 
     def count(block: pa.Table) -> pa.Table:
         words = hash_words(block["text"])
-        grams, n = np.unique(np.concatenate([h for h, _ in _grams(words, order)]), return_counts=True)
+        grams, n = np.unique(_grams(words, order)[0], return_counts=True)
+        grams, n = np.append(np.uint64(0), grams), np.append(len(words.hashes), n)
         table = (grams >> np.uint64(32)) * np.uint64(n_tables) // _SPREAD
         used = np.unique(table)
         edges = np.append(np.searchsorted(table, used), len(table))
         cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
-        return pa.table([pa.array(used.astype(np.int64)), pa.array(np.full(len(used), block["block"][0].as_py() if len(used) else 0), pa.int64()),
+        return pa.table([pa.array(used.astype(np.int64)), pa.array([block["block"][0].as_py()] * len(used), pa.int64()),
                          cut(grams), cut(n.astype(np.int32))], ["table", "block", "grams", "counts"])
 
     def total(table: pa.Table) -> pa.Table:
@@ -81,10 +87,9 @@ def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         words = hash_words(block["text"])
-        known = np.unique(np.concatenate([h for h, _ in _grams(words, order)]))
         totals = np.frombuffer(b"".join(answers.sort_by("table")["totals"].to_pylist()), np.int64)
         n_words = np.diff(words.first)
-        sums = np.bincount(words.rows, weights=word_scores(words, known, totals, order), minlength=block.num_rows)
+        sums = np.bincount(words.rows, weights=word_scores(words, totals, order), minlength=block.num_rows)
         mean = pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
         return pa.table([block["doc_id"], pa.array(n_words, pa.int64()), pa.array(sums, pa.float64()), mean], ["doc_id", "n_words", "log10_score", "mean_log10"])
 
