@@ -152,7 +152,7 @@ def _links(nodes: DataFrame, texts: DataFrame, shingle_words: int, percent: int)
             components = connected_components(links)
         elif done:
             return components
-        done, upto = upto, 16 * upto
+        done, upto = upto, 4 * upto
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Two sets whose similarity is just ``percent`` share a bucket with a
     probability above 0.9999 at 85 and 0.999 at 80. Members of a bucket are compared with
-    ever more of its central members, first one, then 16, 256 and so on, until
+    ever more of its central members, first one, then 4, 16 and so on, until
     a round finds no further link.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
