@@ -11,7 +11,7 @@ are confirmed on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pulsewire.llm.words import hash_words, mix, shingle_sets
 
 BANDS, BAND_BINS = 24, 6
 BINS = BANDS * BAND_BINS
+PART_MEMBERS = 256  # larger buckets are compared in parts of about this size
 _BORROW = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)  # for each bin, the order in which it asks the others
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -57,7 +58,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
     """(doc_id, n_shingles, node, bands, sketch) of ``docs`` (doc_id, text).
 
     ``node`` is a hash of the whole set, null if it is empty; equal sets have
-    equal nodes. ``sketch`` has two bytes of each bin's minimum.
+    equal nodes. ``sketch`` has one byte of each bin's minimum.
     """
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +76,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
                 at_full[some] = np.arange(len(some))
                 take = pa.array(at_full, mask=at_full < 0)
                 lists = pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * BANDS, bands.reshape(-1).view(np.int64))
-                sketches = pa.array([x.tobytes() for x in (minima >> np.uint64(48)).astype(np.uint16)], pa.binary())
+                sketches = pa.array([x.tobytes() for x in (minima >> np.uint64(56)).astype(np.uint8)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(counts, pa.int64()), pa.array(node, mask=counts == 0),
                                                   lists.take(take), sketches.take(take)], ["doc_id", "n_shingles", "node", "bands", "sketch"])
 
@@ -101,57 +102,87 @@ def _shingle_bytes(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("node", F.col("text").cast("string")).mapInArrow(cut, "node long, value binary")
 
 
-def _passing(pairs: DataFrame, values: DataFrame, test: Callable[[bytes, bytes], bool]) -> DataFrame:
-    """The ``pairs`` (a, b) whose ``values`` (node, value) pass ``test``."""
+def _alike(members: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of members and centres of a bucket whose sketches agree on ``least`` bins and whose components differ.
+
+    ``members`` are (bucket, part, central, node, component, sketch). Every part
+    of a bucket has all of the bucket's centres.
+    """
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest, centres = None, []
+        for batch in batches:
+            bucket, part, node, component = (batch[c].to_numpy() for c in ("bucket", "part", "node", "component"))
+            central = batch["central"].to_numpy(zero_copy_only=False)
+            sketch = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(-1, BINS)
+            edges = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(part) != 0)) + 1
+            pairs = [np.zeros((2, 0), np.int64)]
+            for start, stop in zip([0, *edges], [*edges, len(node)], strict=True):
+                if latest != (latest := (bucket[start], part[start])):
+                    centres = []
+                first = start + np.count_nonzero(central[start:stop])
+                centres += [(node[i], component[i], sketch[i]) for i in range(start, first)]
+                for centre, own, bins in centres if first < stop else ():
+                    near = (np.count_nonzero(sketch[first:stop] == bins, axis=1) >= least) & (component[first:stop] != own)
+                    if near.any():
+                        found = node[first:stop][near]
+                        pairs.append(np.stack([np.minimum(found, centre), np.maximum(found, centre)]))
+            a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    dealt = members.repartition("bucket", "part").sortWithinPartitions("bucket", "part", F.desc("central"))
+    return dealt.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose whole ``sets`` (node, value) have a Jaccard similarity of ``percent`` or more."""
+    def similar(x: bytes, y: bytes) -> bool:
+        if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+            return False
+        both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
+        shared = np.count_nonzero(both[1:] == both[:-1])
+        return 100 * shared >= percent * (len(both) - shared)
+
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            passed = [test(x.as_py(), y.as_py()) for x, y in zip(batch["x"], batch["y"], strict=True)]
+            passed = [similar(x.as_py(), y.as_py()) for x, y in zip(batch["x"], batch["y"], strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
-    with_b = pairs.join(values.select(F.col("node").alias("b"), F.col("value").alias("y")), "b")
-    return with_b.join(values.select(F.col("node").alias("a"), F.col("value").alias("x")), "a").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
+    with_b = pairs.join(sets.select(F.col("node").alias("b"), F.col("value").alias("y")), "b")
+    return with_b.join(sets.select(F.col("node").alias("a"), F.col("value").alias("x")), "a").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
-def _links(nodes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame | None:
-    """Components (node, component) of the distinct sets ``nodes`` that have a link, or None if no set has."""
+def _components(nodes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Components (node, component) of those of the distinct sets ``nodes`` that have a link."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = saved(members.join(sizes, "bucket"), "buckets")
     # A set that others were derived from shares the most buckets with them.
-    central = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = members.join(central, "node").select("bucket", "node", "weight")
+    weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    members = members.join(weights, "node").select("bucket", "size", "node", "weight", F.col("node").alias("component"))
+    sketches = saved(nodes.join(weights, "node", "left_semi").select("node", "sketch"), "sketches")
+    sets = saved(_shingle_bytes(texts.join(weights, "node", "left_semi"), shingle_words), "shingles")
+    share = percent / 100
+    least = BINS * (share - 4.5 * (share * (1 - share) / BINS) ** 0.5)
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
-    sketches = saved(nodes.join(central, "node", "left_semi").select("node", F.col("sketch").alias("value")), "sketches")
-    sets = saved(_shingle_bytes(texts.join(central, "node", "left_semi"), shingle_words), "shingles")
-    least = BINS * (percent / 100 - 4.5 * (percent / 100 * (1 - percent / 100) / BINS) ** 0.5)
-
-    def alike(x: bytes, y: bytes) -> bool:
-        return np.count_nonzero(np.frombuffer(x, np.uint16) == np.frombuffer(y, np.uint16)) >= least
-
-    def linked(x: bytes, y: bytes) -> bool:
-        if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-            return False
-        both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
-        shared = np.count_nonzero(both[1:] == both[:-1])
-        return 100 * shared >= percent * (len(both) - shared)
+    n_parts = F.floor(F.col("size") / PART_MEMBERS).cast("int") + 1
+    columns = ["bucket", "part", "central", "node", "component"]
 
-    done, upto, links, components = 0, 1, None, None
+    components, links, done, upto = nodes.sparkSession.createDataFrame([], "node long, component long"), None, 0, 1
     while True:
-        centres = members.withColumn("rank", rank).where((F.col("rank") <= upto)).where(F.col("rank") > done).select("bucket", F.col("node").alias("centre"))
-        own = members.select("bucket", "node")
-        if components is not None:
-            known = components.select("node", "component")
-            own = own.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            centres = (centres.join(known.withColumnRenamed("node", "centre"), "centre", "left")
-                       .select("bucket", "centre", F.coalesce("component", "centre").alias("other")))
-        pairs = own.join(centres, "bucket").where("node != centre" if components is None else "component != other")
-        pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-        found = saved(_passing(saved(_passing(pairs, sketches, alike), "alike"), sets, linked), "found")
+        central = members.withColumn("rank", rank).where(F.col("rank") <= upto).where(F.col("rank") > done)
+        central = central.withColumns({"central": F.lit(True), "part": F.explode(F.sequence(F.lit(0), n_parts - 1))})
+        others = members.withColumns({"central": F.lit(False), "part": F.pmod(F.hash("node"), n_parts)})
+        pairs = _alike(central.select(columns).unionByName(others.select(columns)).join(sketches, "node"), least)
+        found = saved(_linked(saved(pairs, "alike"), sets, percent), "found")
         if found.limit(1).count():
             links = found if links is None else links.unionByName(found)
             components = connected_components(links)
         elif done:
             return components
+        # A bucket whose members are all in one component has nothing more to tell.
+        members = members.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        members = saved(members.join(split.select("bucket"), "bucket", "left_semi"), "open-buckets")
         done, upto = upto, 4 * upto
 
 
@@ -175,14 +206,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = some.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     nodes = saved(nodes, "distinct-sets")
     texts = docs.join(nodes.select(F.col("least_id").alias("doc_id"), "node"), "doc_id").select("node", "text")
-    components = _links(nodes, texts, shingle_words, percent)
-    groups = nodes.select("node", "least_id")
-    if components is not None:
-        groups = groups.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
-        groups = groups.join(least, "component").select("node", "component_id")
-    else:
-        groups = groups.withColumnRenamed("least_id", "component_id")
+    components = _components(nodes, texts, shingle_words, percent)
+    groups = nodes.select("node", "least_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    groups = groups.join(least, "component").select("node", "component_id")
     found = rows.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
     found = found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
