@@ -12,12 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsewire.llm.words import PLAIN_WORDS, hash_runs, hash_words
+from pulsewire.llm.words import PLAIN_WORDS, Words, hash_runs, hash_words, text_slices
 from pulsewire.session import work_path
 
 _FILTER_BITS = np.uint64(22)
@@ -66,9 +65,8 @@ def _collect(windows: DataFrame) -> Windows:
                    np.unique(table["n_words"].to_numpy()).tolist(), held)
 
 
-def find_windows(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, ...]:
-    """Occurrences of windows (row, first word, end word, window), then each row's word count."""
-    words = hash_words(texts, PLAIN_WORDS)
+def find_windows(words: Words, windows: Windows) -> tuple[np.ndarray, ...]:
+    """Occurrences of windows: (row, first word, end word, window)."""
     rows, starts, stops, found = ([np.zeros(0, np.int64)] for _ in range(4))
     for length in windows.lengths:
         runs, at = hash_runs(words, length)
@@ -80,7 +78,7 @@ def find_windows(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, ...]:
         starts.append(at - words.first[row])
         stops.append(at - words.first[row] + length)
         found.append(where[sure])
-    return *(np.concatenate(x) for x in (rows, starts, stops, found)), np.diff(words.first)
+    return tuple(np.concatenate(x) for x in (rows, starts, stops, found))
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -93,14 +91,24 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [tuple(x) for x in out]
 
 
-def scan_documents(docs: DataFrame, benchmark: DataFrame, length: int = 10, max_windows: int = 1 << 21) -> DataFrame:
+def _without_spans(text: str, spans: list[tuple[int, int]], starts: np.ndarray, ends: np.ndarray) -> str:
+    """``text`` without its words in ``spans``, each span from its first word to its last; words lie at bytes starts:ends."""
+    text, kept, end = text.encode(), [], 0
+    for first, stop in spans:
+        kept.append(text[end:starts[first]])
+        end = ends[stop - 1]
+    return b"".join([*kept, text[end:]]).decode()
+
+
+def scan_documents(docs: DataFrame, benchmark: DataFrame, length: int = 10, max_windows: int = 1 << 21, cut: bool = False) -> DataFrame:
     """``docs`` with the benchmark passages that each text holds.
 
     Adds n_words, hit_spans (word positions inside any window's occurrence,
     merged) and hit_items (sorted ids of the items whose windows occur; an
-    item without an id only marks words). Null text has no words. Above
-    ``max_windows`` windows, the documents are scanned once for each slice of
-    the benchmark and the finds are joined up.
+    item without an id only marks words). Null text has no words. With ``cut``,
+    the spans are then deleted from the text. Above ``max_windows`` windows, the
+    documents are scanned once for each slice of the benchmark and the finds
+    are joined up.
     """
     spark = docs.sparkSession
     windows = benchmark_windows(benchmark, length)
@@ -109,26 +117,30 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, length: int = 10, max_
     names, at_text, width = docs.columns, docs.columns.index("text"), len(docs.columns)
     docs = docs.toDF(*[f"c{i}" for i in range(width)])  # so that no name clashes with the added ones
     schema = T.StructType([*docs.schema.fields, *FOUND.fields])
+    span_type = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
     for part in range(n_slices):
         shared = spark.sparkContext.broadcast(_collect(windows.where(F.pmod("window", F.lit(n_slices)) == part)))
 
         def scan(batches: Iterable[pa.RecordBatch], shared=shared, part=part) -> Iterator[pa.RecordBatch]:
-            own = shared.value
-            for batch in batches:
-                rows, starts, stops, found, n_words = find_windows(batch.column(at_text), own)
-                spans = batch.column(width + 1).to_pylist() if part else [[] for _ in range(batch.num_rows)]
-                spans = [[(x["start"], x["stop"]) for x in s] for s in spans] if part else spans
+            for batch in (x for whole in batches for x in text_slices(whole, at_text)):
+                words = hash_words(batch.column(at_text), PLAIN_WORDS)
+                rows, starts, stops, found = find_windows(words, shared.value)
+                spans = [[(x["start"], x["stop"]) for x in s] for s in batch.column(width + 1).to_pylist()] if part else [[] for _ in range(batch.num_rows)]
                 items = batch.column(width + 2).to_pylist() if part else [[] for _ in range(batch.num_rows)]
                 order = np.argsort(rows, kind="stable")
                 cuts = np.flatnonzero(np.diff(rows[order])) + 1
                 for own_hits in np.split(order, cuts) if len(order) else []:
                     row = rows[own_hits[0]]
                     spans[row] = _merged([*spans[row], *zip(starts[own_hits].tolist(), stops[own_hits].tolist(), strict=True)])
-                    held = {i for w in np.unique(found[own_hits]) for i in own.items[own.first[w]:own.first[w + 1]]}
+                    held = {i for w in np.unique(found[own_hits]) for i in shared.value.items[shared.value.first[w]:shared.value.first[w + 1]]}
                     items[row] = sorted((held | set(items[row])) - {None})
-                yield pa.RecordBatch.from_arrays([*batch.columns[:width], pa.array(n_words, pa.int64()), pa.array(
-                    [[{"start": a, "stop": b} for a, b in s] for s in spans], pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
-                    pa.array(items, pa.list_(pa.string()))], [f"c{i}" for i in range(width + 3)])
+                columns = list(batch.columns[:width])
+                if cut and part + 1 == n_slices and any(spans):
+                    own = [slice(a, b) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+                    columns[at_text] = pa.array([_without_spans(text, s, words.starts[w], words.ends[w]) if s else text
+                                                 for text, s, w in zip(columns[at_text].to_pylist(), spans, own, strict=True)], pa.string())
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(words.first), pa.int64()), pa.array([[{"start": a, "stop": b} for a, b in s] for s in spans], span_type),
+                                                  pa.array(items, pa.list_(pa.string()))], [f"c{i}" for i in range(width + 3)])
 
         docs = docs.mapInArrow(scan, schema)
         if part + 1 < n_slices:
@@ -147,28 +159,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """``docs`` with benchmark passages deleted from the text, first word to last; all rows stay."""
-    columns = docs.columns
-    at_text, at_spans = columns.index("text"), len(columns) + 1
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hit = np.flatnonzero(pc.list_value_length(batch.column(at_spans)).to_numpy(zero_copy_only=False))
-            texts = batch.column(at_text).to_pylist()
-            if len(hit):
-                words = hash_words(batch.column(at_text), PLAIN_WORDS)
-                spans = batch.column(at_spans).to_pylist()
-            for row in hit:
-                text, kept, end, first = texts[row].encode(), [], 0, words.first[row]
-                for span in spans[row]:
-                    kept.append(text[end:words.starts[first + span["start"]]])
-                    end = words.ends[first + span["stop"] - 1]
-                texts[row] = b"".join([*kept, text[end:]]).decode()
-            out = list(batch.columns[:len(columns)])
-            out[at_text] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(out, [f"c{i}" for i in range(len(out))])
-
-    found = scan_documents(docs, benchmark, length)
-    return found.toDF(*[f"c{i}" for i in range(len(found.columns))]).mapInArrow(cut, docs.schema)
+    found = scan_documents(docs, benchmark, length, cut=True)
+    plain = [f"c{i}" for i in range(len(found.columns))]
+    return found.toDF(*plain).select(*plain[:-3]).toDF(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

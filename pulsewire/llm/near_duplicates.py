@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsewire.llm.components import connected_components, saved
-from pulsewire.llm.words import hash_words, mix, shingle_sets
+from pulsewire.llm.words import hash_words, mix, shingle_sets, text_slices
 
 BANDS, BAND_BINS = 24, 6
 BINS = BANDS * BAND_BINS
@@ -62,8 +62,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
     """
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in text_slices(batch, "text"):
                 rows, hashes = shingle_sets(hash_words(part["text"]), shingle_words)
                 counts = np.bincount(rows, minlength=part.num_rows)
                 some = np.flatnonzero(counts)
@@ -91,8 +90,7 @@ def _shingle_bytes(docs: DataFrame, shingle_words: int) -> DataFrame:
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in text_slices(batch, "text"):
                 rows, hashes = shingle_sets(hash_words(part["text"]), shingle_words)
                 ends = np.searchsorted(rows, np.arange(part.num_rows + 1)) * 8
                 data, own = hashes.tobytes(), set_hashes(rows, hashes, part.num_rows) == part["node"].to_numpy()

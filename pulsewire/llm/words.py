@@ -8,6 +8,7 @@ batch's text buffer, so no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -66,6 +67,16 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(batch: pa.RecordBatch, column: int | str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose texts in ``column`` have about ``most_bytes`` together, so that memory is bounded by that or one text."""
+    _, offsets = text_buffer(batch.column(column))
+    at = 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, "right")) - 1)
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
