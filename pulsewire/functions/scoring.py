@@ -9,8 +9,7 @@ functions, so a post is scored inside the JVM without a Python round trip.
 The lexicon is a table. It is looked up through a small hash table built from
 Spark expressions: the token's ``xxhash64`` picks one of many little literal
 maps, so a lookup costs a hash and a few comparisons however large the
-lexicon is. The lexicon is read to the driver only after its size has been
-checked against ``max_entries``.
+lexicon is.
 """
 
 from __future__ import annotations
@@ -47,7 +46,6 @@ MEDIUM_BELOW = 1000
 _ASCII_PUNCT = r"\x{21}-\x{2f}\x{3a}-\x{40}\x{5b}-\x{60}\x{7b}-\x{7e}"
 _EDGE_PUNCT = rf"^[{_ASCII_PUNCT}]+|[{_ASCII_PUNCT}]+$"
 
-DEFAULT_MAX_LEXICON = 200_000
 # Built lookup columns, one per lexicon object.
 _TABLES: dict[int, tuple] = {}
 _TABLE_TYPE = "array<map<string, struct<kind: string, weight: double>>>"
@@ -61,8 +59,8 @@ class Lexicon:
     size: int = 0
 
     @staticmethod
-    def from_table(table: DataFrame, max_entries: int = DEFAULT_MAX_LEXICON) -> Lexicon:
-        """Read a (token, kind, weight) table, checking its size first.
+    def from_table(table: DataFrame) -> Lexicon:
+        """Read a (token, kind, weight) table; its size follows the language, not the posts.
 
         Bucket numbers are computed by Spark with the same hash the lookup
         uses, so no hash function is reimplemented here.
@@ -72,12 +70,8 @@ class Lexicon:
         entries = table.select(F.lower("token").alias("token"), "kind", "weight").where(
             F.col("token").isNotNull() & F.col("kind").isNotNull()
         )
-        # One bounded collect checks the size and brings the entries with
-        # Spark's hash of each token; pmod of that hash is the lookup's bucket.
-        rows = entries.select("token", "kind", "weight", F.xxhash64("token").alias("h")).limit(
-            max_entries + 1).collect()
-        if len(rows) > max_entries:
-            raise ValueError(f"lexicon has more than max_entries={max_entries} entries")
+        # The entries come with Spark's hash of each token; pmod of that hash is the lookup's bucket.
+        rows = entries.select("token", "kind", "weight", F.xxhash64("token").alias("h")).collect()
         n = len(rows)
         n_buckets = max(1, math.ceil(n / ENTRIES_PER_BUCKET))
         grouped: list[list[tuple[str, str, float | None]]] = [[] for _ in range(n_buckets)]
@@ -125,53 +119,56 @@ def scoring_tokens(text: Column) -> Column:
     return F.filter(trimmed, lambda t: t != "")
 
 
-def add_polarity(df: DataFrame, text: str, lexicon: Lexicon, out: str = "polarity") -> DataFrame:
-    """Add the compound polarity in [-1, 1] of column ``text`` as a 32-bit float.
+def add_valence_hits(df: DataFrame, text: str, lexicon: Lexicon, out: str) -> DataFrame:
+    """Add ``out``: for each valence word of column ``text``, its token, weight, boost and factor.
 
-    Null text gives null; a text without lexicon hits scores 0. The token
-    and lexicon-entry arrays are staged as columns so that each is computed
-    once per row; the per-token rule then reads its neighbours by index.
+    The word's valence is (weight + boost in the weight's direction) * factor.
+    Boosts come from capitals and degree modifiers, factors from negators and
+    from the side of 'but'. Token and lexicon-entry arrays are staged as columns
+    so that each is computed once per row; the rule runs for valence words only.
     """
-    tok, ent, but = "__pw_tokens", "__pw_entries", "__pw_but"
-    staged = df.withColumn(tok, scoring_tokens(F.col(text)))
-    staged = staged.withColumn(ent, F.transform(F.col(tok), lambda t: lexicon.lookup(F.lower(t))))
-    # 0-based index of the first 'but', or -1.
-    staged = staged.withColumn(
-        but, F.array_position(F.transform(F.col(tok), lambda t: F.lower(t)), CONTRAST_WORD) - 1)
-    # Whether the text has a lower-case letter: once per row, not per token.
-    lower = "__pw_has_lower"
-    staged = staged.withColumn(lower, F.col(text).rlike(r"\p{Ll}"))
-    text_has_lower = F.col(lower)
-    entries, but_at = F.col(ent), F.col(but)
-
-    def token_valence(token: Column, i: Column) -> Column:
-        entry = F.get(entries, i)
-        v0 = F.when(entry.getField("kind") == "valence", F.coalesce(entry.getField("weight"), F.lit(0.0))).otherwise(
-            F.lit(0.0))
-        sign = F.signum(v0)
-        shouting = token.rlike(r"\p{L}") & ~token.rlike(r"\p{Ll}") & text_has_lower
-        v = v0 + F.when(shouting, CAPS_BOOST * sign).otherwise(F.lit(0.0))
+    names = ["__pw_tokens", "__pw_lowered", "__pw_entries", "__pw_but", "__pw_has_lower"]
+    tokens, lowered, entries, but_at, has_lower = map(F.col, names)
+    staged = df.withColumn(names[0], scoring_tokens(F.col(text)))
+    staged = staged.withColumn(names[1], F.transform(tokens, F.lower))
+    staged = staged.withColumns({
+        names[2]: F.transform(lowered, lexicon.lookup),
+        names[3]: F.array_position(lowered, CONTRAST_WORD) - 1,  # 0-based index of the first 'but', or -1
+        names[4]: F.col(text).rlike(r"\p{Ll}"),
+    })
+
+    def hit(i: Column) -> Column:
+        token = F.get(tokens, i)
+        boost = F.when(token.rlike(r"\p{L}") & ~token.rlike(r"\p{Ll}") & has_lower, F.lit(CAPS_BOOST)).otherwise(F.lit(0.0))
         negators = F.lit(0)
         for back, decay in zip((1, 2, 3), MODIFIER_DECAY):
-            prev = F.get(entries, i - back)
-            prev_kind = prev.getField("kind")
-            boost = F.coalesce(prev.getField("weight"), F.lit(0.0)) * sign * decay
-            v = v + F.when(prev_kind == "modifier", boost).otherwise(F.lit(0.0))
-            negators = negators + F.when(prev_kind == "negator", 1).otherwise(0)
-        v = v * F.pow(F.lit(NEGATION_FACTOR), negators)
-        contrast = (F.when(but_at < 0, F.lit(1.0))
-                    .when(i < but_at, F.lit(BUT_BEFORE))
-                    .when(i > but_at, F.lit(BUT_AFTER))
-                    .otherwise(F.lit(1.0)))
-        return F.when(v0 != 0, v * contrast).otherwise(F.lit(0.0))
-
-    valences = F.transform(F.col(tok), token_valence)
-    total = F.round(F.aggregate(valences, F.lit(0.0), lambda acc, x: acc + x), 9)
-    t = F.col(text)
-    bangs = F.least(F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS))
+            before = F.get(entries, i - back)
+            boost = boost + F.when(before["kind"] == "modifier", F.coalesce(before["weight"], F.lit(0.0)) * decay).otherwise(F.lit(0.0))
+            negators = negators + F.when(before["kind"] == "negator", 1).otherwise(0)
+        contrast = F.when((but_at < 0) | (i == but_at), F.lit(1.0)).when(i < but_at, F.lit(BUT_BEFORE)).otherwise(F.lit(BUT_AFTER))
+        return F.struct(F.get(lowered, i).alias("token"), F.get(entries, i)["weight"].alias("weight"), boost.alias("boost"),
+                        (F.pow(F.lit(NEGATION_FACTOR), negators) * contrast).alias("factor"))
+
+    places = F.filter(F.transform(entries, lambda e, i: F.when((e["kind"] == "valence") & (e["weight"] != 0), i)), lambda i: i.isNotNull())
+    return staged.withColumn(out, F.transform(places, hit)).drop(*names)
+
+
+def compound(total: Column, text: Column) -> Column:
+    """The sum of valences of ``text``, strengthened by its exclamation marks and squashed into [-1, 1]."""
+    bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS))
     boosted = total + F.signum(total) * bangs * EXCLAMATION_BOOST
-    compound = boosted / F.sqrt(boosted * boosted + F.lit(NORMALIZER_ALPHA))
-    return staged.withColumn(out, F.round(compound, 4).cast("float")).drop(tok, ent, but, lower)
+    return boosted / F.sqrt(boosted * boosted + F.lit(NORMALIZER_ALPHA))
+
+
+def add_polarity(df: DataFrame, text: str, lexicon: Lexicon, out: str = "polarity") -> DataFrame:
+    """Add the compound polarity in [-1, 1] of column ``text`` as a 32-bit float.
+
+    Null text gives null; a text without lexicon hits scores 0.
+    """
+    valence = lambda sum_, x: sum_ + (x["weight"] + F.signum(x["weight"]) * x["boost"]) * x["factor"]
+    staged = add_valence_hits(df, text, lexicon, "__pw_hits")
+    staged = staged.withColumn("__pw_total", F.round(F.aggregate("__pw_hits", F.lit(0.0), valence), 9))
+    return staged.withColumn(out, F.round(compound(F.col("__pw_total"), F.col(text)), 4).cast("float")).drop("__pw_hits", "__pw_total")
 
 
 def sentiment_label(polarity: Column | str) -> Column:

@@ -11,18 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsewire.functions.parsing import utc_hour, utc_instant
 from pulsewire.functions.scoring import account_size
 from pulsewire.operators.ranking import global_rank, top_k_ranked
 from pulsewire.schemas import COUNT_FIELDS, STORE_COLUMNS
-from pulsewire.session import checkpoint_dir
+from pulsewire.session import checkpoint_dir, saved
 
 LABELS = ("Negative", "Neutral", "Positive")
 DESCRIBED_METRICS = (*COUNT_FIELDS, "polarity")
 WHISKER_REACH = 1.5
-# Polarity is rounded to 4 decimals in [-1, 1]: at most this many values.
-POLARITY_DISTINCT_VALUES = 20_001
-# Largest proven number of distinct values one window task may sort.
-MAX_WINDOW_GROUP = 1_000_000
 
 
 def _labelled(store: DataFrame) -> DataFrame:
@@ -143,15 +140,8 @@ def running_counts(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
         "__pid", "__spid", "__local", "__start", *[f"__s_{k}" for k in keys])
 
 
-def _window_running_counts(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """``running_counts`` with one window per group, for groups of few distinct values."""
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    return counts.withColumn("__cum", F.sum("cnt").over(w)).withColumn(
-        "__n", F.sum("cnt").over(Window.partitionBy(*keys)))
-
-
 def exact_quantiles(counts: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                    method: str = "linear", distinct_bound: int | None = None) -> DataFrame:
+                    method: str = "linear") -> DataFrame:
     """Exact quantiles per group from a value-count table.
 
     ``linear``: with sorted x0..x(n-1) and h = (n-1)p, x(⌊h⌋) + (h-⌊h⌋)(x(⌊h⌋+1) - x(⌊h⌋)).
@@ -159,15 +149,8 @@ def exact_quantiles(counts: DataFrame, keys: list[str], value: str, probs: dict[
     interpolation on 1-based ranks. Cumulative counts are taken per group over
     distinct values only (``running_counts``); a value's rank range is
     (cum - cnt, cum]. Returns keys, n and one column per entry of ``probs``.
-
-    ``distinct_bound``, when the caller can prove one (polarity has at most
-    20,001 four-decimal values), allows one window task per group instead of
-    the saved, range-sorted pass.
     """
-    if distinct_bound is not None and distinct_bound <= MAX_WINDOW_GROUP:
-        cum = _window_running_counts(counts, keys, value)
-    else:
-        cum = running_counts(counts, keys, value)
+    cum = running_counts(counts, keys, value)
     aggs = [F.first("__n").alias("n")]
     for name, p in probs.items():
         if method == "linear":
@@ -196,13 +179,12 @@ def exact_quantiles(counts: DataFrame, keys: list[str], value: str, probs: dict[
 def polarity_box(store: DataFrame, method: str = "linear") -> DataFrame:
     """Box-plot summary of polarity per label: n, quartiles and whiskers.
 
-    Whiskers are the most extreme values within 1.5 IQR of the box. Work is on
-    distinct polarity values per label, at most 20,001 of them for 4-decimal
-    scores, so the per-label window stays small whatever the row count.
+    Whiskers are the most extreme values within 1.5 IQR of the box. Everything
+    is derived from the saved counts of distinct values.
     """
-    counts = value_counts(_labelled(store), ["sentiment"], "polarity")
+    counts = saved(value_counts(_labelled(store), ["sentiment"], "polarity"), "polarity_counts")
     boxes = exact_quantiles(counts, ["sentiment"], "polarity",
-                            {"q1": 0.25, "median": 0.5, "q3": 0.75}, method, POLARITY_DISTINCT_VALUES)
+                            {"q1": 0.25, "median": 0.5, "q3": 0.75}, method)
     iqr = F.col("q3") - F.col("q1")
     fences = boxes.select("sentiment", (F.col("q1") - WHISKER_REACH * iqr).alias("__lo"),
                           (F.col("q3") + WHISKER_REACH * iqr).alias("__hi"))
@@ -245,19 +227,22 @@ _DESCRIBE_COLUMNS = ["sentiment", "metric", "count", "mean", "std", "min", "p25"
 def describe_by_sentiment(store: DataFrame, metrics=DESCRIBED_METRICS) -> DataFrame:
     """count, mean, sample std, min, linear quartiles and max per label and metric.
 
-    Moments aggregate partially on each executor. Quartiles are exact: values
-    are first combined into (label, metric, value) counts, then ranked.
+    The store is read once, for the number of rows of each (label, metric,
+    value); moments and exact quartiles are derived from those counts.
     """
-    values = _metric_values(store, metrics)
-    moments = values.groupBy("sentiment", "metric").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    counts = values.groupBy("sentiment", "metric", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    quart = exact_quantiles(counts, ["sentiment", "metric"], "value",
-                            {"p25": 0.25, "p50": 0.5, "p75": 0.75}).drop("n")
-    frame = _describe_frame(store, metrics)
-    out = frame.join(moments, ["sentiment", "metric"], "left").join(quart, ["sentiment", "metric"], "left")
-    return out.withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("bigint")).select(*_DESCRIBE_COLUMNS)
+    keys = ["sentiment", "metric"]
+    stacked = _labelled(store).select("sentiment", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.when(_usable(F.col(m)), F.col(m)).cast("double").alias("value")) for m in metrics])))
+    everything = saved(stacked.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt")), "metric_counts")
+    counts = everything.where(F.col("value").isNotNull())
+    means = counts.groupBy(*keys).agg(
+        F.sum("cnt").alias("count"), (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"), F.min("value").alias("min"), F.max("value").alias("max"))
+    squares = counts.join(means.select(*keys, "mean"), keys).groupBy(*keys).agg(
+        F.sum(F.col("cnt") * F.pow(F.col("value") - F.col("mean"), 2)).alias("squares"))
+    quart = exact_quantiles(counts, keys, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}).drop("n")
+    out = everything.select(*keys).distinct().join(means, keys, "left").join(squares, keys, "left").join(quart, keys, "left")
+    std = F.when(F.col("count") > 1, F.sqrt(F.col("squares") / (F.col("count") - 1)))
+    return out.withColumns({"count": F.coalesce(F.col("count"), F.lit(0)).cast("bigint"), "std": std}).select(*_DESCRIBE_COLUMNS)
 
 
 def describe_by_sentiment_approx(store: DataFrame, metrics=DESCRIBED_METRICS, accuracy: int = 10_000) -> DataFrame:
@@ -315,8 +300,8 @@ def hourly_polarity(store: DataFrame) -> DataFrame:
     created_at is read as an ISO-8601 instant (fraction and zone optional,
     UTC when absent); rows where it is missing or unreadable are left out.
     """
-    ts = F.col("created_at").try_cast("timestamp")
-    hourly = store.where(ts.isNotNull()).groupBy(F.date_trunc("hour", ts).alias("hour")).agg(
+    hour = utc_hour(utc_instant(F.col("created_at")))
+    hourly = store.withColumn("hour", hour).where(F.col("hour").isNotNull()).groupBy("hour").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.when(_usable(F.col("polarity")), F.col("polarity"))).alias("mean_polarity"),
         F.count_if(F.col("sentiment") == "Negative").alias("n_negative"),

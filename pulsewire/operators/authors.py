@@ -8,13 +8,12 @@ union of posts and snapshots and a ``last(..., ignorenulls)`` window.
 
 from __future__ import annotations
 
-import json
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsewire.functions.parsing import utc_instant
 from pulsewire.operators.messages import DECODE_MESSAGES_SQL
+from pulsewire.session import saved
 
 PROFILE_COLUMNS = ["user_id", "fetched_at", "name", "username", "location",
                    "followers_count", "following_count", "tweet_count", "description"]
@@ -64,90 +63,46 @@ def attach_latest_authors(posts: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def _split_plan(post_rows: DataFrame, rows_per_task: int, max_split_groups: int) -> Column:
-    """Number of window partitions for each (author, bucket) group of posts.
-
-    Groups larger than ``rows_per_task`` are split into ceil(rows / target)
-    parts; every other group stays whole. At most total/target groups can be
-    that large, and only the ``max_split_groups`` largest are read back, so
-    the split table is small by construction.
-    """
-    group = F.concat_ws("\u0001", F.coalesce(F.col("__key"), F.lit("\u0000")), F.col("__bucket").cast("string"))
-    hot = (post_rows.groupBy(group.alias("g")).agg(F.count(F.lit(1)).alias("n"))
-           .where(F.col("n") > rows_per_task).orderBy(F.col("n").desc()).limit(max_split_groups).collect())
-    parts = {r["g"]: int(math.ceil(r["n"] / rows_per_task)) for r in hot}
-    table = F.from_json(F.lit(json.dumps(parts)), "map<string, int>")
-    return F.coalesce(F.try_element_at(table, group), F.lit(1))
-
-
-def attach_authors(posts: DataFrame, snapshots: DataFrame, bucket: str = "day", rows_per_task: int = 1_000_000,
-                   max_split_groups: int = 10_000) -> DataFrame:
+def attach_authors(posts: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each post with its author's profile as it stood when the post was created.
 
     The profile is the snapshot of the same user_id with the greatest
-    fetched_at not later than created_at (read as an ISO-8601 instant). Posts
-    without user_id or a readable created_at, or with no snapshot that early,
-    get has_profile false.
-
-    Plan: posts and snapshots are cut into time buckets (``bucket``, a
-    ``date_trunc`` unit). Within each (author, bucket) a window over the union
-    carries the latest snapshot forward to each post. A group with more than
-    ``rows_per_task`` posts is split into several window partitions by a hash
-    of the message position, and that group's snapshots are copied to each
-    part; other groups stay whole and their snapshots are not copied. A post
-    whose bucket holds no earlier snapshot takes the last snapshot of the
-    author's earlier buckets, found by a second window over one row per
-    (author, bucket) — a table bounded by authors times buckets, not by posts.
+    fetched_at not later than created_at (read as an ISO-8601 instant, UTC if
+    it names no zone). Posts without user_id or a readable created_at, or with
+    no snapshot that early, get has_profile false.
+
+    Plan: posts and snapshots are cut into hours. Within each (author, hour) a
+    window over the union carries the latest snapshot forward to each post, so
+    no author's whole history is ever one group. A post whose hour holds no
+    earlier snapshot takes the last snapshot of the author's earlier hours,
+    found by a second window over one row per (author, hour).
     """
-    ts = F.col("created_at").try_cast("timestamp")
+    hour = lambda ts: F.floor(F.unix_seconds(ts) / 3600)
     profile = F.struct(*[F.col(c) for c in ["fetched_at", *PROFILE_TO_POST.keys()]])
-    # A snapshot without an account or a time can never be the answer; keeping
-    # it would let it meet posts that travel with a null key below.
     snaps = snapshots.where(F.col("user_id").isNotNull() & F.col("fetched_at").isNotNull()).select(
         F.col("user_id").alias("__key"), F.col("fetched_at").alias("__ts"), profile.alias("__profile"))
-    snaps = snaps.withColumn("__bucket", F.date_trunc(bucket, "__ts"))
+    snaps = snaps.withColumn("__hour", hour(F.col("__ts")))
     profile_type = snaps.schema["__profile"].dataType
 
-    # Posts that cannot match (no author or unreadable time) travel with a
-    # null key: they meet no snapshot, and are split like any large group.
-    keyed = posts.select(
-        "partition", "offset", "user_id", "tweet_id", "created_at", ts.alias("__ts"),
-    ).select(
-        "*",
-        F.when(F.col("__ts").isNotNull(), F.col("user_id")).alias("__key"),
-        F.date_trunc(bucket, "__ts").alias("__bucket"),
-    )
-    parts = _split_plan(keyed, rows_per_task, max_split_groups)
-    post_rows = keyed.select(
-        "*",
-        F.pmod(F.xxhash64("partition", "offset"), parts).cast("int").alias("__salt"),
-        F.lit(1).alias("__kind"), F.lit(None).cast(profile_type).alias("__profile"),
-    )
-    snap_rows = snaps.select(
-        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
-        F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("string").alias("tweet_id"),
-        F.lit(None).cast("string").alias("created_at"), "__ts", "__key", "__bucket",
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("__salt"),
-        F.lit(0).alias("__kind"), "__profile",
-    )
-    within = Window.partitionBy("__key", "__bucket", "__salt").orderBy("__ts", "__kind").rowsBetween(
-        Window.unboundedPreceding, 0)
-    in_bucket = post_rows.unionByName(snap_rows).withColumn(
-        "__found", F.last("__profile", ignorenulls=True).over(within)).where(F.col("__kind") == 1)
-
-    # Carry-in: the last snapshot of each author's earlier buckets, for the
-    # (author, bucket) pairs that hold posts.
-    last_per_bucket = snaps.groupBy("__key", "__bucket").agg(
-        F.max_by("__profile", "__ts").alias("__profile")).withColumn("__kind", F.lit(1))
-    wanted = in_bucket.where(F.col("__key").isNotNull()).select("__key", "__bucket").distinct().select(
-        "__key", "__bucket", F.lit(None).cast(profile_type).alias("__profile"), F.lit(0).alias("__kind"))
-    earlier = Window.partitionBy("__key").orderBy("__bucket", "__kind").rowsBetween(Window.unboundedPreceding, 0)
-    carry = wanted.unionByName(last_per_bucket).withColumn(
-        "__carry", F.last("__profile", ignorenulls=True).over(earlier)).where(F.col("__kind") == 0).select(
-        "__key", "__bucket", "__carry")
-
-    resolved = in_bucket.join(carry, ["__key", "__bucket"], "left").withColumn(
-        "__p", F.coalesce(F.col("__found"), F.col("__carry")))
+    # Posts that cannot match have no key, and "hours" before all others that spread them.
+    keyed = posts.select("partition", "offset", "user_id", "tweet_id", "created_at", utc_instant(F.col("created_at")).alias("__ts"))
+    keyed = keyed.withColumn("__key", F.when(F.col("__ts").isNotNull(), F.col("user_id")))
+    apart = F.lit(-(1 << 40)) - F.pmod(F.xxhash64("partition", "offset"), F.lit(1 << 20))
+    keyed = saved(keyed.withColumn("__hour", F.when(F.col("__key").isNotNull(), hour(F.col("__ts"))).otherwise(apart)), "keyed_posts")
+
+    rows = keyed.withColumns({"__kind": F.lit(1), "__profile": F.lit(None).cast(profile_type)}).unionByName(
+        snaps.withColumn("__kind", F.lit(0)), allowMissingColumns=True)
+    within = Window.partitionBy("__key", "__hour").orderBy("__ts", "__kind").rowsBetween(Window.unboundedPreceding, 0)
+    in_hour = rows.withColumn("__found", F.last("__profile", ignorenulls=True).over(within)).where(F.col("__kind") == 1)
+
+    last_of_hour = snaps.groupBy("__key", "__hour").agg(F.max_by("__profile", "__ts").alias("__profile")).withColumn("__kind", F.lit(1))
+    wanted = keyed.where(F.col("__key").isNotNull()).select("__key", "__hour").distinct().select(
+        "__key", "__hour", F.lit(None).cast(profile_type).alias("__profile"), F.lit(0).alias("__kind"))
+    earlier = Window.partitionBy("__key").orderBy("__hour", "__kind").rowsBetween(Window.unboundedPreceding, 0)
+    carry = wanted.unionByName(last_of_hour).withColumn(
+        "__carry", F.last("__profile", ignorenulls=True).over(earlier)).where(F.col("__kind") == 0).select("__key", "__hour", "__carry")
+
+    resolved = in_hour.join(carry, ["__key", "__hour"], "left").withColumn("__p", F.coalesce(F.col("__found"), F.col("__carry")))
     return resolved.select(
         "partition", "offset", "user_id", "tweet_id", "created_at",
         F.col("__p").isNotNull().alias("has_profile"), *_profile_fields(F.col("__p")),

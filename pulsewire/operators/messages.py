@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsewire.functions.parsing import json_object
 from pulsewire.functions.staging import computed_once
 from pulsewire.schemas import COUNT_FIELDS, POST_FIELDS, POST_SCHEMA, USER_FIELDS
 
@@ -23,19 +24,19 @@ def decode_post(value: Column) -> Column:
     """
     as_text = value.cast("string")
     parsed = F.from_json(as_text, POST_SCHEMA)
-    is_object = F.json_object_keys(as_text).isNotNull()
+    is_object = json_object(as_text)
     return F.struct(*[F.when(is_object, parsed.getField(f)).alias(f) for f in POST_FIELDS])
 
 
 def is_corrupt(value: Column) -> Column:
     """True when a message value is null or not a JSON object."""
-    return F.json_object_keys(value.cast("string")).isNull()
+    return ~json_object(value.cast("string"))
 
 
 def decode_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per message: partition, offset, timestamp, the ten fields, corrupt."""
     staged = computed_once(messages.select("partition", "offset", "timestamp", "value"), {
-        "corrupt": F.json_object_keys(F.col("value").cast("string")).isNull(),
+        "corrupt": is_corrupt(F.col("value")),
         "__post": F.from_json(F.col("value").cast("string"), POST_SCHEMA),
     })
     cols = [F.col("partition"), F.col("offset"), F.col("timestamp")]

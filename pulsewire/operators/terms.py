@@ -8,27 +8,19 @@ never concatenated across documents, so word pairs never span two posts.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewire.functions.lookup import WordSet
 from pulsewire.functions.text import drop_stop_words, term_tokens
 from pulsewire.operators.ranking import top_k_ranked
-
-DEFAULT_MAX_STOP_WORDS = 100_000
+from pulsewire.session import checkpoint_dir
 
 
-def load_stop_words(table: DataFrame, column: str = "word", max_words: int = DEFAULT_MAX_STOP_WORDS) -> WordSet:
-    """Read a stop-word table (lower-cased) to the driver after checking its size."""
+def load_stop_words(table: DataFrame, column: str = "word") -> WordSet:
+    """Read a stop-word table (lower-cased); its size follows the language, not the posts."""
     words = table.select(F.lower(F.col(column)).alias("w")).where(F.col("w").isNotNull()).distinct()
-    rows = words.limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise ValueError(f"more than max_words={max_words} stop words")
-    return WordSet([r["w"] for r in rows], table.sparkSession)
+    return WordSet([r["w"] for r in words.collect()], table.sparkSession)
 
 
 def tokenize_terms(store: DataFrame, stop_words: WordSet | list[str], text: str = "processed_text") -> DataFrame:
@@ -131,6 +123,7 @@ def collocations(store: DataFrame, stop_words: WordSet | list[str], threshold: f
     (``word_and_pair_counts``), checkpointed because they are read several
     times.
     """
+    checkpoint_dir(store.sparkSession)
     counts = word_and_pair_counts(store, stop_words, text).checkpoint(eager=True)
     return _scored_pairs(counts, threshold)
 
@@ -142,6 +135,7 @@ def top_terms(store: DataFrame, stop_words: WordSet | list[str], k: int = 200, t
     Each collocation becomes the term 'w1 w2' and takes its count away from
     both of its words; words left with no count are dropped.
     """
+    checkpoint_dir(store.sparkSession)
     counts = word_and_pair_counts(store, stop_words, text).checkpoint(eager=True)
     words = counts.where(F.col("__word")).select(F.col("w1").alias("term"), "n")
     phrases = _scored_pairs(counts, threshold).checkpoint(eager=True)
@@ -157,49 +151,17 @@ def top_terms(store: DataFrame, stop_words: WordSet | list[str], k: int = 200, t
                       (F.col("n") / best).alias("weight"), F.col("rank").cast("int").alias("rank"))
 
 
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: pd.Series | None = None
-        for batch in batches:
-            counts = batch["term"].value_counts()
-            totals = counts if totals is None else totals.add(counts, fill_value=0)
-            if len(totals) > 4 * counters:
-                totals = _prune(totals, counters)
-        if totals is not None and len(totals):
-            totals = _prune(totals, counters)
-            yield pd.DataFrame({"term": totals.index.astype(str), "n": totals.values.astype("int64")})
-
-    return summarise
-
-
-def _prune(totals: pd.Series, counters: int) -> pd.Series:
-    """Keep at most ``counters`` entries, lowering all by the (counters+1)-th count.
-
-    This is the Misra-Gries summary: every kept estimate is at most the true
-    count and falls short of it by at most (partition total)/(counters + 1).
-    """
-    if len(totals) <= counters:
-        return totals
-    ordered = totals.sort_values(ascending=False, kind="stable")
-    cut = ordered.iloc[counters]
-    kept = ordered.iloc[:counters] - cut
-    return kept[kept > 0]
-
-
-def top_terms_approx(store: DataFrame, stop_words: WordSet | list[str], k: int = 200, error: float = 0.001,
+def top_terms_approx(store: DataFrame, stop_words: WordSet | list[str], k: int = 200, tracked: int = 10_000,
                      text: str = "processed_text") -> DataFrame:
-    """Approximate heavy hitters: at most ``k`` words with counts within error·T.
+    """Approximate heavy hitters: at most ``k`` words with their estimated counts.
 
-    Each partition keeps a Misra-Gries summary of 2/error counters, so its
-    estimates fall short by at most half the allowed error of its share of
-    the T tokens; summaries are merged with a small shuffle of at most
-    2/error rows per partition, never of the full vocabulary.
+    Spark's frequent-items sketch tracks up to ``tracked`` words on each
+    executor and merges the sketches, so the vocabulary is never shuffled.
+    With 10,000 words, estimates are within 0.03 % of the number of tokens.
     """
-    counters = int(math.ceil(2.0 / error))
     tokens = _tokens(store, stop_words, text).select(F.lower("token").alias("term"))
-    summaries = tokens.mapInPandas(_misra_gries(counters), "term string, n long")
-    merged = summaries.groupBy("term").agg(F.sum("n").alias("n"))
-    return merged.orderBy(F.col("n").desc(), F.col("term").asc()).limit(k)
+    top = tokens.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top").alias("term", "n"))
 
 
 # SQL stating each result (DuckDB, tables as views under their names).

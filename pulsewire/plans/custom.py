@@ -34,16 +34,13 @@ def score_with_scorer(posts: DataFrame, scorer: Scorer, text: str = "text") -> D
     return scored.withColumn("sentiment", sentiment_label("polarity"))
 
 
-def word_list_scorer(lexicon: DataFrame, max_entries: int = 200_000) -> Scorer:
+def word_list_scorer(lexicon: DataFrame) -> Scorer:
     """A simple plug-in scorer: summed valences of lower-cased words, squashed to [-1, 1].
 
-    Shows the plug-in shape; the lexicon is read after a size check and
-    shipped to the tasks inside the function's closure.
+    Shows the plug-in shape; the lexicon is shipped to the tasks inside the
+    function's closure.
     """
     valence = lexicon.where((F.col("kind") == "valence") & F.col("weight").isNotNull())
-    n = valence.count()
-    if n > max_entries:
-        raise ValueError(f"lexicon has {n} valence entries, more than {max_entries}")
     weights = {r["token"]: float(r["weight"]) for r in valence.select("token", "weight").collect()}
 
     def score(texts: pd.Series) -> pd.Series:

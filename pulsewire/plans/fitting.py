@@ -1,92 +1,63 @@
 """Fit lexicon valence weights to reproduce stored polarities of an outside scorer.
 
-The compound score squashes the valence sum s into s/√(s²+α). With the
-scorer's negation and contrast multipliers held fixed, s is linear in the
-weights, so the squared polarity error is fitted by damped Gauss-Newton steps
-(one per token, diagonally preconditioned) with a ridge pull towards the
-current lexicon.
-
-Features are built once per document and checkpointed; each iteration is two
-joins and two aggregations over them, plus one collect of the weight vector,
-whose length is bounded by the (size-checked) lexicon.
+The lexicon scorer's sum of valences is linear in the weights once each word's
+boost and factor are known, and is then squashed into [-1, 1]. The squared
+error of the result is lowered by damped Gauss-Newton steps, one per token,
+with a ridge pull towards the current lexicon.
+
+Each document's valence words are found once and saved as one row. A round
+reads these rows with the current weights and adds up one step for each
+token; only the weights, as many as the lexicon has, come to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsewire.functions.scoring import (
-    BUT_AFTER, BUT_BEFORE, CONTRAST_WORD, EXCLAMATION_BOOST, MAX_EXCLAMATIONS, NEGATION_FACTOR,
-    NORMALIZER_ALPHA, Lexicon, scoring_tokens,
-)
-from pulsewire.session import checkpoint_dir
-
-
-def _features(store: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """(_id, token, x): summed multipliers of each valence token in a document."""
-    s = store.select("_id", "processed_text").withColumn("__tok", scoring_tokens(F.col("processed_text")))
-    s = s.withColumn("__ent", F.transform("__tok", lambda t: lexicon.lookup(F.lower(t))))
-    s = s.withColumn("__but", F.array_position(F.transform("__tok", F.lower), CONTRAST_WORD) - 1)
+from pulsewire.functions.scoring import NORMALIZER_ALPHA, Lexicon, add_valence_hits, compound
+from pulsewire.session import saved
 
-    def feature(tok, i):
-        negators = F.lit(0)
-        for back in (1, 2, 3):
-            negators = negators + F.when(F.get("__ent", i - back).getField("kind") == "negator", 1).otherwise(0)
-        contrast = (F.when(F.col("__but") < 0, F.lit(1.0)).when(i < F.col("__but"), F.lit(BUT_BEFORE))
-                    .when(i > F.col("__but"), F.lit(BUT_AFTER)).otherwise(F.lit(1.0)))
-        return F.struct(F.lower(tok).alias("token"),
-                        (F.pow(F.lit(NEGATION_FACTOR), negators) * contrast).alias("x"),
-                        (F.get("__ent", i).getField("kind") == "valence").alias("valence"))
 
-    hits = s.select("_id", F.explode(F.transform("__tok", feature)).alias("f")).where(F.col("f.valence"))
-    return hits.groupBy("_id", F.col("f.token").alias("token")).agg(F.sum("f.x").alias("x"))
+def _valence_sum(lexicon: Lexicon) -> Column:
+    """The sum of valences of the column ``hits`` under the weights of ``lexicon``."""
+    def add(total: Column, x: Column) -> Column:
+        weight = F.coalesce(lexicon.lookup(x["token"])["weight"], F.lit(0.0))
+        return total + (weight + F.signum(weight) * x["boost"]) * x["factor"]
 
-
-def _targets(store: DataFrame) -> DataFrame:
-    """(_id, p, bangs): the stored polarity and the capped '!' count of each document."""
-    t = F.col("processed_text")
-    bangs = F.least(F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS))
-    return store.where(F.col("polarity").isNotNull() & ~F.isnan("polarity")).select(
-        "_id", F.col("polarity").alias("p"), bangs.alias("bangs"))
+    return F.aggregate("hits", F.lit(0.0), add)
 
 
 def fit_lexicon_weights(store: DataFrame, lexicon_table: DataFrame, iterations: int = 8, ridge: float = 1.0,
                         damping: float = 0.5) -> DataFrame:
     """token, kind, weight (current), fitted_weight, n_docs for every valence token.
 
-    Squared error is measured on the polarity itself. Each iteration takes a
-    damped Gauss-Newton step per token through the squashing function
-    s/sqrt(s^2 + alpha), with a ridge pull towards the current weight.
-    Tokens that occur in no scored document keep their current weight.
+    Fitted are the weights of ``add_polarity``, with its boosts for capitals and
+    modifiers, negations and contrasts. Tokens are matched in lower case. Those
+    that occur in no scored document keep their current weight.
     """
     spark = store.sparkSession
-    checkpoint_dir(spark)
-    lexicon = Lexicon.from_table(lexicon_table)
-    current = {r["token"]: float(r["weight"]) for r in lexicon_table.where(
-        (F.col("kind") == "valence") & F.col("weight").isNotNull()).select("token", "weight").collect()}
-    features = _features(store, lexicon).join(_targets(store).select("_id"), "_id").checkpoint(eager=True)
-    targets = _targets(store).join(features.select("_id").distinct(), "_id").checkpoint(eager=True)
-    docs = features.groupBy("token").agg(F.countDistinct("_id").alias("n_docs"))
-    n_docs = {r["token"]: int(r["n_docs"]) for r in docs.collect()}
+    entries = lexicon_table.where((F.col("kind") == "valence") & F.col("weight").isNotNull() & F.col("token").isNotNull())
+    entries = entries.select("token", F.lower("token").alias("form"), "weight").collect()
+    current = {r["form"]: float(r["weight"]) for r in entries}
+    scored = store.where(F.col("polarity").isNotNull() & ~F.isnan("polarity")).select("polarity", "processed_text")
+    docs = saved(add_valence_hits(scored, "processed_text", Lexicon.from_table(lexicon_table), "hits").where(F.size("hits") > 0), "valence_hits")
+    tokens = docs.select(F.explode(F.array_distinct(F.transform("hits", lambda x: x["token"]))).alias("token"))
+    n_docs = {r["token"]: r["count"] for r in tokens.groupBy("token").count().collect()}
+
     weights = dict(current)
-    alpha = F.lit(NORMALIZER_ALPHA)
     for _ in range(iterations):
-        w = spark.createDataFrame([(t, v) for t, v in weights.items()], "token string, w double")
-        sums = features.join(w, "token").groupBy("_id").agg(F.sum(F.col("w") * F.col("x")).alias("s"))
-        s_total = F.col("s") + F.signum("s") * F.col("bangs") * EXCLAMATION_BOOST
-        per_doc = sums.join(targets, "_id").select(
-            "_id",
-            (s_total / F.sqrt(s_total * s_total + alpha) - F.col("p")).alias("r"),
-            (alpha / F.pow(s_total * s_total + alpha, 1.5)).alias("g"))
-        steps = features.join(per_doc, "_id").groupBy("token").agg(
-            F.sum(F.col("r") * F.col("g") * F.col("x")).alias("grad"),
-            F.sum(F.pow(F.col("g") * F.col("x"), 2)).alias("hess"))
+        lexicon = Lexicon.from_table(spark.createDataFrame([(t, "valence", w) for t, w in weights.items()], "token string, kind string, weight double"))
+        result = compound(_valence_sum(lexicon), F.col("processed_text"))
+        errors = docs.select("hits", "polarity", result.alias("result"))
+        # The squashing function's slope at a result y is (1 - y^2)^1.5 / sqrt(alpha).
+        slope = F.pow(1 - F.col("result") * F.col("result"), 1.5) / NORMALIZER_ALPHA ** 0.5
+        pulls = errors.select((F.col("result") - F.col("polarity")).alias("error"), slope.alias("slope"), F.inline("hits"))
+        steps = pulls.groupBy("token").agg(
+            F.sum(F.col("error") * F.col("slope") * F.col("factor")).alias("gradient"), F.sum(F.pow(F.col("slope") * F.col("factor"), 2)).alias("curvature"))
         for r in steps.collect():
-            token = r["token"]
-            if token not in weights:
-                continue
-            step = (r["grad"] + ridge * (weights[token] - current[token])) / (r["hess"] + ridge)
-            weights[token] = weights[token] - damping * step
-    rows = [(t, "valence", current[t], float(weights[t]), n_docs.get(t, 0)) for t in current]
+            if (token := r["token"]) in weights:
+                pull = r["gradient"] + ridge * (weights[token] - current[token])
+                weights[token] -= damping * pull / (r["curvature"] + ridge)
+    rows = [(r["token"], "valence", float(r["weight"]), float(weights[r["form"]]), n_docs.get(r["form"], 0)) for r in entries]
     return spark.createDataFrame(rows, "token string, kind string, weight double, fitted_weight double, n_docs bigint")

@@ -8,22 +8,23 @@ what was stored.
 from __future__ import annotations
 
 import functools
-import os
+import uuid
+from collections.abc import Iterator
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pulsewire.functions.scoring import Lexicon
 from pulsewire.operators import analytics, ingest, messages
-from pulsewire.plans.scoring import enrich_messages, score_posts, scored_documents, spread
+from pulsewire.plans.scoring import enrich_messages, score_posts, scored_documents
+from pulsewire.session import saved
 from pulsewire.sources.sinks import write_compacted, write_documents
 
 
 def enrich_to_table(messages_df: DataFrame, lexicon: Lexicon, out_path: str) -> DataFrame:
     """Batch backfill: score every message of the topic and write a Parquet table."""
     spark = messages_df.sparkSession
-    enrich_messages(spread(messages_df), lexicon).write.mode("overwrite").parquet(out_path)
+    enrich_messages(messages_df, lexicon).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -38,7 +39,7 @@ def write_validation_report(messages_df: DataFrame, out_path: str) -> DataFrame:
 def quarantine_to_table(envelopes: DataFrame, out_path: str) -> DataFrame:
     """Write every envelope that cannot become a post, with its reason."""
     spark = envelopes.sparkSession
-    ingest.quarantine_envelopes(spread(envelopes)).write.mode("overwrite").parquet(out_path)
+    ingest.quarantine_envelopes(envelopes).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -46,19 +47,14 @@ def score_envelopes(envelopes: DataFrame, rules: ingest.TrackingRules, lexicon:
                     out_path: str, quarantine_path: str) -> DataFrame:
     """Backfill from landed envelopes: quarantine the invalid, score the tracked.
 
-    Envelopes are parsed once and the parse is kept in executor memory and
-    disk for its two outputs; blocks lost with an executor are recomputed
-    from the input, so the results stay whole.
+    Envelopes are parsed once; the parse is written to the shared work folder
+    and both outputs are read from there.
     """
-    spark = envelopes.sparkSession
-    parsed = ingest.parse_envelopes(spread(envelopes)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ingest.rejected(parsed).write.mode("overwrite").parquet(quarantine_path)
-        kept = ingest.filter_rules(ingest.valid_posts(parsed), rules).drop("kw_match", "lang_match")
-        score_posts(kept, lexicon).write.mode("overwrite").parquet(out_path)
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(out_path)
+    parsed = saved(ingest.parse_envelopes(envelopes), "parsed_envelopes")
+    ingest.rejected(parsed).write.mode("overwrite").parquet(quarantine_path)
+    kept = ingest.filter_rules(ingest.valid_posts(parsed), rules).drop("kw_match", "lang_match")
+    score_posts(kept, lexicon).write.mode("overwrite").parquet(out_path)
+    return envelopes.sparkSession.read.parquet(out_path)
 
 
 def dedupe_to_table(store: DataFrame, out_path: str) -> DataFrame:
@@ -82,30 +78,31 @@ _ARROW_TYPES = {
 
 
 class FolderDocumentWriter:
-    """A document store kept as Parquet files in a shared folder.
+    """A document store kept as Parquet files in a shared folder, local or in a store such as HDFS or S3.
 
-    Each bulk lands in a file named by (batch, partition, bulk), written under
-    a temporary name and renamed into place, so a retried bulk replaces its
-    earlier file instead of adding documents twice.
+    Each part of a batch is one file, written under a temporary name and then
+    renamed, so a repeated part replaces its earlier file.
     """
 
     def __init__(self, root: str, fields: list[tuple[str, str]]):
         self.root = root
         self.fields = fields
 
-    def __call__(self, batch_id: int, partition_id: int, bulk_index: int, documents: list[dict]) -> None:
+    def __call__(self, batch_id: int, part: int, bulks: Iterator[list[dict]]) -> None:
         import pyarrow as pa
+        import pyarrow.fs as fs
         import pyarrow.parquet as pq
 
+        store, root = fs.FileSystem.from_uri(self.root)
         schema = pa.schema([(name, getattr(pa, kind)()) for name, kind in self.fields])
-        folder = os.path.join(self.root, f"batch={batch_id}")
-        os.makedirs(folder, exist_ok=True)
-        name = f"part-{partition_id:05d}-{bulk_index:05d}.parquet"
-        final = os.path.join(folder, name)
+        folder, name = f"{root}/batch={batch_id}", f"part-{part:05d}.parquet"
+        store.create_dir(folder)
         # Readers skip names starting with '_', so a half-written file is never read.
-        staging = os.path.join(folder, f"_{name}.writing")
-        pq.write_table(pa.Table.from_pylist(documents, schema=schema), staging)
-        os.replace(staging, final)
+        staging = f"{folder}/_{name}.{uuid.uuid4().hex}"
+        with store.open_output_stream(staging) as out, pq.ParquetWriter(out, schema) as writer:
+            for documents in bulks:
+                writer.write_table(pa.Table.from_pylist(documents, schema=schema))
+        store.move(staging, f"{folder}/{name}")
 
 
 def arrow_fields(schema: T.StructType) -> list[tuple[str, str]]:
@@ -113,14 +110,14 @@ def arrow_fields(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, _ARROW_TYPES[type(f.dataType)]) for f in schema.fields]
 
 
-def store_documents(messages_df: DataFrame, lexicon: Lexicon, store_root: str, bulk_size: int = 1000) -> DataFrame:
+def store_documents(messages_df: DataFrame, lexicon: Lexicon, store_root: str, batch_id: int = 0) -> DataFrame:
     """Score the topic and bulk-insert one document per message into the store.
 
     Writes go through ``FolderDocumentWriter``; any writer with the same
     signature (a database client, say) can be used through ``write_documents``.
     """
     spark: SparkSession = messages_df.sparkSession
-    docs = scored_documents(spread(messages_df), lexicon)
+    docs = scored_documents(messages_df, lexicon)
     factory = functools.partial(FolderDocumentWriter, store_root, arrow_fields(docs.schema))
-    write_documents(docs, factory, batch_id=0, bulk_size=bulk_size)
-    return spark.read.schema(docs.schema).parquet(store_root)
+    write_documents(docs, factory, batch_id)
+    return spark.read.schema(docs.schema).parquet(store_root).select(*docs.columns)

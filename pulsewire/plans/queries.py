@@ -44,11 +44,11 @@ def _rules(spark: SparkSession, root: str) -> ingest.TrackingRules:
 
 
 def _decoded(spark: SparkSession, root: str, keep_value: bool = False) -> DataFrame:
-    return messages.decode_messages(scoring.spread(read_table(spark, root, "topic_messages")), keep_value)
+    return messages.decode_messages(read_table(spark, root, "topic_messages"), keep_value)
 
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.flatten_envelopes(scoring.spread(read_table(spark, root, "envelopes")))
+    return ingest.flatten_envelopes(read_table(spark, root, "envelopes"))
 
 
 # Dashboard analyses of the stored collection.
@@ -122,12 +122,12 @@ def author_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.keyword_sentiment(scoring.spread(_store(spark, root)), _rules(spark, root))
+    return analytics.keyword_sentiment(_store(spark, root), _rules(spark, root))
 
 
 def sentiment_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Label counts per language tag of the tracked posts, scored from the envelopes."""
-    envelopes = scoring.spread(read_table(spark, root, "envelopes"))
+    envelopes = read_table(spark, root, "envelopes")
     kept = ingest.filter_rules(ingest.flatten_envelopes(envelopes), _rules(spark, root))
     scored = scoring.score_posts(kept, _lexicon(spark, root))
     return analytics.sentiment_by_group(scored, "lang")
@@ -144,44 +144,44 @@ def tokenize_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def term_counts(spark: SparkSession, root: str) -> DataFrame:
-    return terms.term_counts(scoring.spread(_store(spark, root)), _stop_words(spark, root))
+    return terms.term_counts(_store(spark, root), _stop_words(spark, root))
 
 
 def folded_terms(spark: SparkSession, root: str) -> DataFrame:
-    return terms.folded_terms(scoring.spread(_store(spark, root)), _stop_words(spark, root))
+    return terms.folded_terms(_store(spark, root), _stop_words(spark, root))
 
 
 def collocations(spark: SparkSession, root: str, threshold: float = 30.0) -> DataFrame:
-    return terms.collocations(scoring.spread(_store(spark, root)), _stop_words(spark, root), threshold)
+    return terms.collocations(_store(spark, root), _stop_words(spark, root), threshold)
 
 
 def top_terms(spark: SparkSession, root: str, k: int = 200) -> DataFrame:
-    return terms.top_terms(scoring.spread(_store(spark, root)), _stop_words(spark, root), k)
+    return terms.top_terms(_store(spark, root), _stop_words(spark, root), k)
 
 
 def top_terms_approx(spark: SparkSession, root: str, k: int = 200) -> DataFrame:
-    return terms.top_terms_approx(scoring.spread(_store(spark, root)), _stop_words(spark, root), k)
+    return terms.top_terms_approx(_store(spark, root), _stop_words(spark, root), k)
 
 
 # Scoring of stored posts.
 
 def score_polarity(spark: SparkSession, root: str) -> DataFrame:
-    store = scoring.spread(_store(spark, root)).select("_id", "processed_text")
+    store = _store(spark, root).select("_id", "processed_text")
     return add_polarity(store, "processed_text", _lexicon(spark, root)).select("_id", "polarity")
 
 
 def rescore_store_posts(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.rescore(scoring.spread(_store(spark, root)), _lexicon(spark, root))
+    return scoring.rescore(_store(spark, root), _lexicon(spark, root))
 
 
 def scorer_agreement(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.scorer_agreement(scoring.spread(_store(spark, root)), _lexicon(spark, root))
+    return scoring.scorer_agreement(_store(spark, root), _lexicon(spark, root))
 
 
 def fit_lexicon_weights(spark: SparkSession, root: str) -> DataFrame:
     from pulsewire.plans.fitting import fit_lexicon_weights as fit
 
-    return fit(scoring.spread(_store(spark, root)), read_table(spark, root, "lexicon"))
+    return fit(_store(spark, root), read_table(spark, root, "lexicon"))
 
 
 # Messages of the post topic.
@@ -327,8 +327,7 @@ def score_topic_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the scoring job as a stream over the topic until all messages are done."""
     base = work_path(spark, "score_stream")
     stream = read_table_stream(spark, root, "topic_messages")
-    writer = streams.score_topic_stream(stream, _lexicon(spark, root), f"{base}/scored", f"{base}/checkpoint",
-                                        available_now=True, spread_to=spark.sparkContext.defaultParallelism)
+    writer = streams.score_topic_stream(stream, _lexicon(spark, root), f"{base}/scored", f"{base}/checkpoint", available_now=True)
     sinks.run_to_completion(writer)
     return spark.read.parquet(f"{base}/scored")
 
@@ -348,7 +347,7 @@ def _live(view: str) -> Callable[[SparkSession, str], DataFrame]:
         writer = streams.live_view(stream, streams.LIVE_VIEWS[view], f"{base}/view", f"{base}/checkpoint",
                                    available_now=True)
         sinks.run_to_completion(writer)
-        return spark.read.parquet(f"{base}/view")
+        return streams.read_live_view(spark, f"{base}/view")
 
     run.__doc__ = f"The {view} view kept current over the stored-document stream."
     return run

@@ -16,21 +16,6 @@ from pulsewire.operators.messages import decode_messages
 from pulsewire.schemas import POST_FIELDS
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Repartition a batch input only when it has fewer partitions than cores.
-
-    A small input stored as one row group is scanned by one task; text work
-    on it would then use one core. A large input already has many splits and
-    is left alone, so no shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def score_posts(posts: DataFrame, lexicon: Lexicon, text: str = "text", marker_only: bool = False) -> DataFrame:
     """Add processed_text, polarity (32-bit float) and sentiment; drop no row."""
     cleaned = posts.withColumn("processed_text", clean_text(F.col(text), marker_only))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC wall clock (created_at strings without a zone
 # are read as UTC), adaptive execution for runtime re-planning and skew splits.
@@ -17,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Saved copies of ranked rows go once their result is no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -43,6 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not conf_dir:
         conf_dir = spark.sparkContext.getCheckpointDir()
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         # spark.checkpoint.dir is a core setting that cannot change at run
         # time; the folder is registered with the context instead.
         conf_dir = tempfile.mkdtemp(prefix="pulsewire-ckpt-")
@@ -57,6 +60,7 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def table_path(root: str, name: str) -> str:
-    """Path of a table stored as one Parquet file or folder below ``root``."""
-    return os.path.join(root, f"{name}.parquet")
+def saved(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the shared work folder and read back, for results that are used more than once."""
+    table.write.parquet(path := work_path(table.sparkSession, name))
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -3,8 +3,8 @@
 Streaming sinks always take a checkpoint location, so a restarted query
 neither loses nor repeats input. Writes of a micro-batch are idempotent:
 table sinks overwrite or append by batch id, and the document writer receives
-the batch and partition ids so that a retried task can replace, not duplicate,
-what it wrote before.
+the batch and part ids so that a retried task can replace, not duplicate, what
+it wrote before.
 """
 
 from __future__ import annotations
@@ -73,61 +73,51 @@ def console_stream_writer(df: DataFrame, rows: int = 20) -> DataStreamWriter:
 
 
 def write_compacted(df: DataFrame, path: str, files: int = 1, mode: str = "overwrite") -> None:
-    """Write a batch with at most ``files`` output files, rows unchanged.
-
-    ``coalesce`` merges partitions without a shuffle, so the rows are written
-    as they are and the write stays parallel up to ``files`` tasks.
-    """
-    df.coalesce(files).write.mode(mode).parquet(path)
+    """Write a batch with at most ``files`` output files, rows unchanged. Reading stays parallel."""
+    df.repartition(files).write.mode(mode).parquet(path)
 
 
-DocumentWriter = Callable[[int, int, int, list[dict]], None]
-"""A caller's bulk writer: (batch_id, partition_id, bulk_index, documents) -> None.
+DocumentWriter = Callable[[int, int, Iterator[list[dict]]], None]
+"""A caller's bulk writer: (batch_id, part, bulks of documents) -> None.
 
-It must replace anything it stored earlier under the same three ids, so that
-a retried task or micro-batch does not store documents twice.
+It is called once for each part of a batch and must replace what it stored
+earlier for the same part of the same batch.
 """
 
 
-def write_documents(df: DataFrame, writer_factory: Callable[[], DocumentWriter], batch_id: int = 0,
-                    bulk_size: int = 1000) -> int:
-    """Bulk-insert the rows of one batch through a caller-supplied writer.
+def write_documents(df: DataFrame, writer_factory: Callable[[], DocumentWriter], batch_id: int = 0, key: str = "_id",
+                    parts: int = 64, bulk_size: int = 1000) -> int:
+    """Insert the rows of one batch in bulks through a caller-supplied writer; returns how many there were.
 
-    Runs on the executors with one writer per partition. Rows reach Python
-    as Arrow record batches and are cut into bulks of exactly ``bulk_size``
-    documents, so bulk boundaries do not depend on Arrow batch sizes and a
-    retried task sends the same bulks under the same (batch, partition,
-    bulk) ids. Returns the number of documents written.
+    Runs on the executors, one writer for each of ``parts`` parts. A document's
+    part follows from its ``key`` alone, so a batch or task that is repeated
+    sends the same documents under the same ids, however its input is split.
     """
-    def per_partition(batches: Iterator) -> Iterator:
+    def per_part(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        partition_id = TaskContext.get().partitionId()
-        write = writer_factory()
-        pending: list[dict] = []
-        index = 0
         sent = 0
-        for batch in batches:
-            pending.extend(batch.to_pylist())
-            while len(pending) >= bulk_size:
-                write(batch_id, partition_id, index, pending[:bulk_size])
-                pending = pending[bulk_size:]
-                sent += bulk_size
-                index += 1
-        if pending:
-            write(batch_id, partition_id, index, pending)
-            sent += len(pending)
+
+        def bulks() -> Iterator[list[dict]]:
+            nonlocal sent
+            for batch in batches:
+                for at in range(0, batch.num_rows, bulk_size):
+                    bulk = batch.slice(at, bulk_size).to_pylist()
+                    sent += len(bulk)
+                    yield bulk
+
+        writer_factory()(batch_id, TaskContext.get().partitionId(), bulks())
         yield pa.RecordBatch.from_pydict({"n": [sent]})
 
-    total = df.mapInArrow(per_partition, "n long").agg(F.sum("n").alias("n")).first()["n"]
+    total = df.repartition(parts, key).mapInArrow(per_part, "n long").agg(F.sum("n").alias("n")).first()["n"]
     return int(total or 0)
 
 
-def document_stream_writer(df: DataFrame, writer_factory: Callable[[], DocumentWriter], checkpoint: str,
-                           bulk_size: int = 1000) -> DataStreamWriter:
-    """A streaming writer that bulk-inserts every micro-batch through the writer."""
+def document_stream_writer(df: DataFrame, writer_factory: Callable[[], DocumentWriter], checkpoint: str, key: str = "_id",
+                           parts: int = 64, bulk_size: int = 1000) -> DataStreamWriter:
+    """A streaming writer that inserts every micro-batch through the caller's writer."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_documents(batch, writer_factory, batch_id, bulk_size)
+        write_documents(batch, writer_factory, batch_id, key, parts, bulk_size)
 
     return df.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
 

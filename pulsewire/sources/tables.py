@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsewire.schemas import (
@@ -39,26 +40,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(root, name))
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` as they land."""
-    reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
+    """Stream the Parquet files of ``path`` as they land, at most ``files_per_batch`` at a time."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch)).parquet(path)
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Stream one table of ``root`` (its file or the files of its folder)."""
-    return read_stream(spark, root, SCHEMAS[name], f"{name}.parquet")
+    """Stream one table of ``root``, whether it is a single file or a folder whose files keep landing."""
+    # A pattern matches a file as well as a folder; a plain path to a file can't be streamed.
+    return read_stream(spark, f"{table_location(root, name)[:-1]}[t]", SCHEMAS[name])
 
 
 def read_envelope_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Envelopes landed as JSON-lines text files: one payload per line."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.text(path).withColumnRenamed("value", "payload")
+    """Envelopes landed as JSON-lines text files, one payload per line, with the columns of the ``envelopes`` table.
+
+    ``received_at`` is when the file was last written. ``ingest_seq`` is a hash
+    of the file's path and the line; it gives no order, and equal lines of a file share it.
+    """
+    lines = (spark.readStream if streaming else spark.read).text(path)
+    file = F.col("_metadata")
+    return lines.select(F.xxhash64(file["file_path"], "value").alias("ingest_seq"),
+                        file["file_modification_time"].alias("received_at"), file["file_path"].alias("source_file"), F.col("value").alias("payload"))
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",

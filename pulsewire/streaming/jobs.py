@@ -10,29 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pulsewire.functions.scoring import Lexicon
 from pulsewire.operators import analytics, ingest
-from pulsewire.plans.scoring import enrich_messages, spread
+from pulsewire.plans.scoring import enrich_messages
+from pulsewire.session import saved
 from pulsewire.sources.sinks import as_messages, parquet_stream_writer
 
 
 def score_topic_stream(messages_stream: DataFrame, lexicon: Lexicon, sink_path: str, checkpoint: str,
-                       trigger_seconds: int = 60, available_now: bool = False,
-                       files: int | None = None, spread_to: int | None = None) -> DataStreamWriter:
+                       trigger_seconds: int = 60, available_now: bool = False, files: int | None = None) -> DataStreamWriter:
     """Decode, clean, score and label every message; append to a Parquet table.
 
-    Stateless: no deduplication and no watermark, late posts are kept.
-    ``spread_to`` round-robins each micro-batch over that many tasks before the
-    text work, for sources with few splits (a Kafka source is better given
-    its ``minPartitions`` option instead).
+    Stateless: no deduplication and no watermark, late posts are kept. A topic
+    with few partitions is read by more tasks with Kafka's ``minPartitions``.
+    ``files`` bounds the output files of a micro-batch.
     """
-    source = messages_stream.repartition(spread_to) if spread_to else messages_stream
-    scored = enrich_messages(source, lexicon)
+    scored = enrich_messages(messages_stream, lexicon)
     return parquet_stream_writer(scored, sink_path, checkpoint, files=files, trigger_seconds=trigger_seconds,
                                  available_now=available_now, name=None)
 
@@ -49,14 +46,14 @@ def live_view(store_stream: DataFrame, view: Callable[[DataFrame], DataFrame], s
               checkpoint: str, trigger_seconds: int = 1, available_now: bool = False) -> DataStreamWriter:
     """Keep an aggregate current over all history as documents arrive.
 
-    The aggregate runs in complete mode; after every micro-batch the full
-    current result replaces the sink's contents, so a reader always sees one
-    consistent snapshot and a replayed batch rewrites the same result.
+    The aggregate runs in complete mode. Every micro-batch writes the full
+    current result to a folder of its own below ``sink_path``, so a reader of the
+    latest one (``read_live_view``) never meets a half-replaced result.
     """
     result = view(store_stream)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(sink_path)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
 
     writer = result.writeStream.outputMode("complete").foreachBatch(publish).option(
         "checkpointLocation", checkpoint)
@@ -65,14 +62,20 @@ def live_view(store_stream: DataFrame, view: Callable[[DataFrame], DataFrame], s
     return writer.trigger(processingTime=f"{trigger_seconds} seconds")
 
 
+def read_live_view(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The latest result that ``live_view`` has written."""
+    results = spark.read.parquet(sink_path)
+    return results.where(F.col("batch") == results.agg(F.max("batch")).first()[0]).drop("batch")
+
+
 def ingest_stream(envelope_stream: DataFrame, rules: ingest.TrackingRules, topic_path: str,
                   quarantine_path: str, checkpoint: str, available_now: bool = False,
                   trigger_seconds: int = 60,
                   publish: Callable[[DataFrame, int], None] | None = None) -> DataStreamWriter:
     """The producer: validate, quarantine, apply tracking rules and publish posts.
 
-    Each micro-batch is spread over the cores when it arrives in few splits,
-    then parsed once (and persisted for its two outputs).
+    Each micro-batch is parsed once; the parse is written to the shared work
+    folder and both outputs are read from there.
     Rejected envelopes go to ``quarantine_path``; kept posts are published as
     keyless JSON messages with the landing sequence and language tag in
     headers. Outputs are written under a folder per batch id in overwrite
@@ -80,17 +83,14 @@ def ingest_stream(envelope_stream: DataFrame, rules: ingest.TrackingRules, topic
     ``publish`` to send the messages elsewhere (a Kafka topic, say).
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_envelopes(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            ingest.rejected(parsed).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-            kept = ingest.filter_rules(ingest.valid_posts(parsed), rules)
-            records = as_messages(kept, headers=["ingest_seq", "lang"])
-            if publish is not None:
-                publish(records, batch_id)
-            else:
-                records.write.mode("overwrite").parquet(f"{topic_path}/batch={batch_id}")
-        finally:
-            parsed.unpersist()
+        parsed = saved(ingest.parse_envelopes(batch), "parsed_envelopes")
+        ingest.rejected(parsed).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        kept = ingest.filter_rules(ingest.valid_posts(parsed), rules)
+        records = as_messages(kept, headers=["ingest_seq", "lang"])
+        if publish is not None:
+            publish(records, batch_id)
+        else:
+            records.write.mode("overwrite").parquet(f"{topic_path}/batch={batch_id}")
 
     writer = envelope_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:

@@ -156,13 +156,10 @@ def test_exact_quantiles_across_many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         got = {r.g: r for r in analytics.exact_quantiles(counts, ["g"], "x", {"q1": 0.25, "q3": 0.75}).collect()}
-        windowed = {r.g: r for r in analytics.exact_quantiles(
-            counts, ["g"], "x", {"q1": 0.25, "q3": 0.75}, distinct_bound=1000).collect()}
         spread = counts.orderBy("g", "x").rdd.getNumPartitions()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert spread > 2
-    assert windowed == got
     for g in ("a", "b", "c"):
         xs = np.array([x for k, x in rows if k == g])
         assert got[g].n == len(xs)

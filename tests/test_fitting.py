@@ -26,6 +26,18 @@ def test_fitted_weights_do_better_on_held_out_posts(spark, data_root):
     assert after < before
 
 
+def test_capitals_and_modifiers_belong_to_the_fitted_scorer(spark):
+    # Made-up posts, scored with a weight of 3 for a word that the lexicon gives 1.
+    kinds = "token string, kind string, weight double"
+    modifier = ("very", "modifier", 0.293)
+    texts = ["a Wonderful day", "so WONDERFUL it is", "very wonderful", "not wonderful!"] * 20
+    posts = spark.createDataFrame([(t,) for t in texts], "processed_text string")
+    store = add_polarity(posts, "processed_text", Lexicon.from_table(spark.createDataFrame([("wonderful", "valence", 3.0), modifier], kinds)))
+    fitted = fit_lexicon_weights(store, spark.createDataFrame([("Wonderful", "valence", 1.0), modifier], kinds), iterations=30, ridge=0.001).collect()
+    assert [(r.token, r.weight, r.n_docs) for r in fitted] == [("Wonderful", 1.0, 80)]
+    assert abs(fitted[0].fitted_weight - 3) < 0.05
+
+
 def test_custom_scorer_matches_direct_application(spark, data_root):
     root = f"{data_root}/sf0.01"
     scorer = word_list_scorer(read_table(spark, root, "lexicon"))

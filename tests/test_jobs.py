@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pulsewire.functions.scoring import Lexicon
 from pulsewire.plans import jobs
 from pulsewire.plans.scoring import scored_documents
-from pulsewire.sources.sinks import write_documents
-from pulsewire.sources.tables import read_table
+from pulsewire.sources.sinks import document_stream_writer, run_to_completion, write_documents
+from pulsewire.sources.tables import read_table, read_table_stream
 
 
 def test_document_writes_are_idempotent(spark, data_root, scratch):
@@ -18,15 +18,28 @@ def test_document_writes_are_idempotent(spark, data_root, scratch):
     docs = scored_documents(messages.repartition(4), lexicon)
     store = os.path.join(scratch, "store")
     factory = functools.partial(jobs.FolderDocumentWriter, store, jobs.arrow_fields(docs.schema))
-    write_documents(docs, factory, batch_id=3, bulk_size=500)
-    # A retried batch rewrites the same files.
-    write_documents(docs, factory, batch_id=3, bulk_size=500)
+    assert write_documents(docs, factory, batch_id=3, bulk_size=500) == messages.count()
+    # A repeated batch replaces its files, however its input is split.
+    write_documents(scored_documents(messages.repartition(3), lexicon), factory, batch_id=3)
     stored = spark.read.schema(docs.schema).parquet(store)
     assert stored.count() == messages.count()
     assert stored.select("_id").distinct().count() == messages.count()
     assert stored.where(F.length("_id") != 24).count() == 0
 
 
+def test_a_stream_feeds_the_document_store(spark, data_root, scratch):
+    root = f"{data_root}/sf0.001"
+    lexicon = Lexicon.from_table(read_table(spark, root, "lexicon"))
+    docs = scored_documents(read_table_stream(spark, root, "topic_messages"), lexicon)
+    factory = functools.partial(jobs.FolderDocumentWriter, store := f"file://{scratch}/store", jobs.arrow_fields(docs.schema))
+    for _ in range(2):  # the second run finds nothing new
+        run_to_completion(document_stream_writer(docs, factory, f"{scratch}/checkpoint", parts=3).trigger(availableNow=True))
+    stored = spark.read.schema(docs.schema).parquet(store).select(*docs.columns)
+    expected = scored_documents(read_table(spark, root, "topic_messages"), lexicon)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
+    assert len(glob.glob(f"{scratch}/store/batch=*/*.parquet")) <= 3
+
+
 def test_compaction_limits_files_and_keeps_rows(spark, data_root, scratch):
     store = read_table(spark, f"{data_root}/sf0.01", "post_store").repartition(5)
     out = os.path.join(scratch, "compacted")

@@ -71,10 +71,10 @@ def test_large_lexicon_lookup_matches_dictionary(spark):
     assert got == {p: weights.get(p) for p in probe}
 
 
-def test_lexicon_size_is_checked(spark):
-    table = spark.createDataFrame([(f"t{i}", "valence", 1.0) for i in range(50)], "token string, kind string, weight double")
-    with pytest.raises(ValueError):
-        Lexicon.from_table(table, max_entries=10)
+def test_a_lexicon_may_be_large(spark):
+    table = spark.range(210_000).select(F.format_string("t%d", "id").alias("token"), F.lit("valence").alias("kind"), (F.col("id") % 4).cast("double").alias("weight"))
+    low, high = _score(spark, Lexicon.from_table(table), ["t0 t209996", "t3 t209999"])
+    assert low == 0 and high == pytest.approx(6 / (36 + 15) ** 0.5, abs=1e-4)
 
 
 @settings(max_examples=25, deadline=None)
