@@ -22,6 +22,15 @@ BLOCK_BYTES = 4 << 20
 _SPREAD = np.uint64(1 << 32)
 
 
+def _pack(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as bytes: all first bytes, then all second ones and so on, which compress better."""
+    return hashes.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+
+
 def _grams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash, the length and the position of the last word of every n-gram of up to ``order`` words."""
     runs = [hash_runs(words, n) for n in range(1, order + 1)]
@@ -73,12 +82,12 @@ def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
         table = (grams >> np.uint64(32)) * np.uint64(n_tables) // _SPREAD
         used = np.unique(table)
         edges = np.append(np.searchsorted(table, used), len(table))
-        cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
+        cut = lambda x, pack: pa.array([pack(x[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
         return pa.table([pa.array(used.astype(np.int64)), pa.array([block["block"][0].as_py()] * len(used), pa.int64()),
-                         cut(grams), cut(n.astype(np.int32))], ["table", "block", "grams", "counts"])
+                         cut(grams, _pack), cut(n.astype(np.int32), np.ndarray.tobytes)], ["table", "block", "grams", "counts"])
 
     def total(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(x.as_py(), np.uint64) for x in table["grams"]]
+        asked = [_unpack(x.as_py()) for x in table["grams"]]
         counts = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in table["counts"]])
         _, of = np.unique(np.concatenate(asked), return_inverse=True)
         totals = np.bincount(of, weights=counts)[of].astype(np.int64)
