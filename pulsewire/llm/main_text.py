@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsewire.llm.components import saved
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|template|noscript|iframe|svg|math|object|textarea|title|xmp)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -195,7 +197,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
                 texts.append("\n".join(text for i, (text, dropped) in enumerate(page.blocks) if not dropped and i not in gone))
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.array(texts, pa.string())], [f"c{i}" for i in range(len(kept) + 1)])
 
-    joined = rows.join(site_templates(rows.select("host", "html")), "host", "left").select(*[f"c{i}" for i in kept], "html", "templates")
+    # Read from a table, the templates leave Spark free to split the pages of a large host among tasks.
+    templates = saved(site_templates(rows.select("host", "html")), "site-templates")
+    joined = rows.join(templates, "host", "left").select(*[f"c{i}" for i in kept], "html", "templates")
     schema = joined.drop("html", "templates").schema.add("text", "string")
     return joined.mapInArrow(extract, schema).toDF(*[names[i] for i in kept], "text")
 
