@@ -103,25 +103,29 @@ def _shingle_bytes(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _alike(members: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) of members and centres of a bucket whose sketches agree on ``least`` bins and whose components differ.
 
-    ``members`` are (bucket, part, central, node, component, sketch). Every part
-    of a bucket has all of the bucket's centres.
+    ``members`` are (bucket, part, band, central, node, component, sketch, bands). Every
+    part of a bucket has all of the bucket's centres. ``central`` has a bit for each band
+    in which a centre is one, and is 0 for others; a pair comes from the first of
+    these bands that the two share, not from each.
     """
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         latest, centres = None, []
         for batch in batches:
-            bucket, part, node, component = (batch[c].to_numpy() for c in ("bucket", "part", "node", "component"))
-            central = batch["central"].to_numpy(zero_copy_only=False)
+            bucket, part, band, central, node, component = (batch[c].to_numpy() for c in ("bucket", "part", "band", "central", "node", "component"))
             sketch = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(-1, BINS)
+            buckets = batch["bands"].flatten().to_numpy().reshape(-1, BANDS)
             edges = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(part) != 0)) + 1
             pairs = [np.zeros((2, 0), np.int64)]
             for start, stop in zip([0, *edges], [*edges, len(node)], strict=True):
                 if latest != (latest := (bucket[start], part[start])):
                     centres = []
                 first = start + np.count_nonzero(central[start:stop])
-                centres += [(node[i], component[i], sketch[i]) for i in range(start, first)]
-                for centre, own, bins in centres if first < stop else ():
-                    near = (np.count_nonzero(sketch[first:stop] == bins, axis=1) >= least) & (component[first:stop] != own)
-                    if near.any():
+                centres += [(node[i], component[i], band[i], central[i] >> np.arange(BANDS) & 1 == 1, buckets[i], sketch[i]) for i in range(start, first)]
+                for centre, own, here, central_in, bands, bins in centres if first < stop else ():
+                    near = np.flatnonzero((np.count_nonzero(sketch[first:stop] == bins, axis=1) >= least) & (component[first:stop] != own))
+                    if len(near):
+                        meeting = (buckets[first:stop][near] == bands) & central_in
+                        near = near[~meeting[:, here] | (meeting.argmax(axis=1) == here)]
                         found = node[first:stop][near]
                         pairs.append(np.stack([np.minimum(found, centre), np.maximum(found, centre)]))
             a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
@@ -151,25 +155,26 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _components(nodes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Components (node, component) of those of the distinct sets ``nodes`` that have a link."""
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    members = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = saved(members.join(sizes, "bucket"), "buckets")
     # A set that others were derived from shares the most buckets with them.
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = members.join(weights, "node").select("bucket", "size", "node", "weight", F.col("node").alias("component"))
-    sketches = saved(nodes.join(weights, "node", "left_semi").select("node", "sketch"), "sketches")
+    members = members.join(weights, "node").select("bucket", "band", "size", "node", "weight", F.col("node").alias("component"))
+    sketches = saved(nodes.join(weights, "node", "left_semi").select("node", "sketch", "bands"), "sketches")
     sets = saved(_shingle_bytes(texts.join(weights, "node", "left_semi"), shingle_words), "shingles")
     share = percent / 100
     least = BINS * (share - 4.5 * (share * (1 - share) / BINS) ** 0.5)
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node", "band"))
     n_parts = F.floor(F.col("size") / PART_MEMBERS).cast("int") + 1
-    columns = ["bucket", "part", "central", "node", "component"]
+    columns = ["bucket", "part", "band", "central", "node", "component"]
 
     components, links, done, upto = nodes.sparkSession.createDataFrame([], "node long, component long"), None, 0, 1
     while True:
         central = members.withColumn("rank", rank).where(F.col("rank") <= upto).where(F.col("rank") > done)
-        central = central.withColumns({"central": F.lit(True), "part": F.explode(F.sequence(F.lit(0), n_parts - 1))})
-        others = members.withColumns({"central": F.lit(False), "part": F.pmod(F.hash("node"), n_parts)})
+        central_in = central.groupBy("node").agg(F.sum(F.pow(F.lit(2), "band")).cast("int").alias("central"))
+        central = central.join(central_in, "node").withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        others = members.withColumns({"central": F.lit(0), "part": F.pmod(F.hash("node"), n_parts)})
         pairs = _alike(central.select(columns).unionByName(others.select(columns)).join(sketches, "node"), least)
         found = saved(_linked(saved(pairs, "alike"), sets, percent), "found")
         if found.limit(1).count():
