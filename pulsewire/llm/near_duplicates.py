@@ -4,9 +4,10 @@ A document is the set of its word shingles. One pass hashes each set into bins
 and keeps the smallest hash of every bin; empty bins borrow from others in an
 order of their own (optimal densification). Groups of bins, the bands, put
 similar sets into the same buckets. Within a bucket, members are compared with
-its most central member first and with further ones only if they belong to
-another component, so pairs grow with members, not with their square. Links
-are confirmed on the full sets.
+its most central members first and only if they belong to another component,
+so pairs grow with members, not with their square. Members that then still
+share a bucket with another component meet by their rarest shingles, which
+misses no link among them. Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsewire.llm.components import connected_components, saved
+from pulsewire.llm.frequencies import frequency_classes, slots
 from pulsewire.llm.words import hash_words, mix, shingle_sets, text_slices
 
 BANDS, BAND_BINS = 24, 6
@@ -153,6 +155,38 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_b.join(sets.select(F.col("node").alias("a"), F.col("value").alias("x")), "a").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
+def _sharing_rare(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` (node, component, value) of different components, with all that have a similarity of ``percent`` or more.
+
+    In any order of all shingles, two sets that similar share one of their first
+    few, the larger set looking somewhat further than the smaller. With rare
+    shingles first, texts that only have a template in common do not meet.
+    """
+    classes = frequency_classes(members, lambda batch: (np.frombuffer(x.as_py(), np.uint64) for x in batch["value"]))
+
+    def rarest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(x.as_py(), np.uint64) for x in batch["value"]]
+            sizes = np.array([len(x) for x in sets], np.int64)
+            firsts = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1)
+            found = [x[np.argsort(classes[slots(x)], kind="stable")[:n]] for x, n in zip(sets, firsts, strict=True)]
+            row = np.repeat(np.arange(len(sets)), firsts)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(firsts) - firsts, firsts)
+            columns = [np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64), batch["node"].to_numpy()[row], batch["component"].to_numpy()[row], sizes[row], place]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["shingle", "node", "component", "size", "place"])
+
+    names = ["node", "component", "size", "place"]
+    rare = saved(members.mapInArrow(rarest, "shingle long, node long, component long, size long, place long"), "rare-shingles")
+    large, small = (rare.toDF("shingle", *[f"{x}_{c}" for c in names]) for x in "ab")
+    small = small.where(F.col("b_place") * (100 + percent) <= F.col("b_size") * (100 - percent))
+    # At the first shingle that two sets share, both have at least as many left as they share.
+    left = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
+    near = left * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
+    ordered = F.struct("a_size", "a_node") > F.struct("b_size", "b_node")
+    met = large.join(small, "shingle").where((F.col("a_component") != F.col("b_component")) & near & ordered)
+    return met.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
+
+
 def _components(nodes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Components (node, component) of those of the distinct sets ``nodes`` that have a link."""
     members = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
@@ -181,12 +215,17 @@ def _components(nodes: DataFrame, texts: DataFrame, shingle_words: int, percent:
             links = found if links is None else links.unionByName(found)
             components = connected_components(links)
         elif done:
-            return components
+            break
         # A bucket whose members are all in one component has nothing more to tell.
         members = members.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         members = saved(members.join(split.select("bucket"), "bucket", "left_semi"), "open-buckets")
         done, upto = upto, 4 * upto
+    rest = saved(members.select("node", "component").distinct().join(sets, "node"), "open-members")
+    found = saved(_linked(saved(_sharing_rare(rest, percent), "alike"), sets, percent), "found")
+    if not found.limit(1).count():
+        return components
+    return connected_components(found if links is None else links.unionByName(found))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -201,7 +240,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Two sets whose similarity is just ``percent`` share a bucket with a
     probability above 0.9999 at 85 and 0.999 at 80. Members of a bucket are compared with
     ever more of its central members, first one, then 4, 16 and so on, until
-    a round finds no further link.
+    a round finds no further link; every link that is left in a bucket is then
+    found by rare shingles.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = saved(sketch_documents(docs, shingle_words), "set-sketches")

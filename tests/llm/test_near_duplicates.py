@@ -72,6 +72,17 @@ def test_one_large_group_of_near_copies(spark):
     assert answer(n.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == expected(rows, 5, 80)
 
 
+def test_one_link_among_many_texts_on_a_template(spark):
+    template = [f"w{i}" for i in range(92)]
+    r = random.Random(0)
+    rows = [(i, " ".join(template + [f"x{r.random()}" for _ in range(10)])) for i in range(400)]
+    a, b = r.sample(range(400), 2)
+    rows[b] = (b, " ".join(rows[a][1].split()[:95] + [f"x{r.random()}" for _ in range(7)]))
+    want = expected(rows, 3, 85)
+    assert sum(not kept for _, _, kept in want.values()) == 1
+    assert answer(n.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)) == want
+
+
 def test_repeated_ids_and_no_rows(spark):
     rows = [(4, "a b c d"), (4, "a b c d"), (4, "e f g h"), (7, "e f g h"), (None, "a b c d")]
     got = sorted(map(tuple, n.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()), key=str)
