@@ -144,32 +144,28 @@ def read_page(html: str) -> Page:
     return Page(blocks, [(*x[:3], x[3] or root.hash) for x in subtrees], root.hash)
 
 
-def site_templates(pages: DataFrame, least_pages: int = 4, least_percent: int = 10) -> DataFrame:
-    """For each host of ``pages`` (host, html), the hashes of recurring elements: (host, templates).
+def site_templates(pages: DataFrame, least_pages: int = 4) -> DataFrame:
+    """The hashes of recurring elements that each of ``pages`` (host, source, html) has: (host, source, templates).
 
-    An element recurs if it is on ``least_pages`` different pages of the host
-    and on ``least_percent`` percent of them; so a host has no more of them than
-    100 / ``least_percent`` times an average page has elements. Copies of a page,
+    ``source`` tells pages apart. An element recurs if it is on ``least_pages``
+    different pages of the host, however many the host has. Copies of a page,
     or of an article for elements inside it, count once; an article as a whole
     and the prose in it never count.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, found, of = [], [], []
-            for host, text in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                page = read_page(text or "")
-                for subtree, of_page in {(s[0], s[3]) for s in page.subtrees} | {(0, page.hash)}:  # 0 counts the page itself
+            hosts, sources, found, of = [], [], [], []
+            for host, source, text in zip(*(batch[c].to_pylist() for c in ("host", "source", "html")), strict=True):
+                for subtree, of_page in {(s[0], s[3]) for s in read_page(text or "").subtrees}:
                     hosts.append(host)
+                    sources.append(source)
                     found.append(subtree - (1 << 63))
                     of.append(of_page - (1 << 63))
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(found, pa.int64()), pa.array(of, pa.int64())], ["host", "subtree", "page"])
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *(pa.array(x, pa.int64()) for x in (sources, found, of))], ["host", "source", "subtree", "page"])
 
-    seen = pages.where("host is not null").mapInArrow(cut, "host string, subtree long, page long")
-    counts = seen.distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-    whole = F.col("subtree") == F.lit(-(1 << 63)).cast("long")
-    often = counts.where(~whole).join(counts.where(whole).select("host", F.col("n").alias("n_pages")), "host")
-    often = often.where(F.col("n") * 100 >= F.col("n_pages") * least_percent)
-    return often.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
+    seen = saved(pages.where("host is not null").mapInArrow(cut, "host string, source long, subtree long, page long"), "page-elements")
+    often = seen.select("host", "subtree", "page").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    return seen.join(often, ["host", "subtree"]).groupBy("host", "source").agg(F.collect_set("subtree").alias("templates"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -183,7 +179,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     rows = pages.toDF(*[f"c{i}" for i in range(len(names))])
     url, source = (F.col(f"c{names.index(name)}").cast("string") for name in ("url", "html"))
     rows = rows.select(*[f"c{i}" for i in kept], source.alias("html"), F.lower(F.regexp_extract(url, r"^[^/?#]*//([^/?#]*)", 1)).alias("host"))
-    rows = rows.withColumn("host", F.nullif("host", F.lit("")))
+    rows = rows.withColumns({"host": F.nullif("host", F.lit("")), "source": F.xxhash64("html")})
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,9 +193,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
                 texts.append("\n".join(text for i, (text, dropped) in enumerate(page.blocks) if not dropped and i not in gone))
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.array(texts, pa.string())], [f"c{i}" for i in range(len(kept) + 1)])
 
-    # Read from a table, the templates leave Spark free to split the pages of a large host among tasks.
-    templates = saved(site_templates(rows.select("host", "html")), "site-templates")
-    joined = rows.join(templates, "host", "left").select(*[f"c{i}" for i in kept], "html", "templates")
+    # Each page gets only the templates that it has, so no list grows with its host.
+    templates = saved(site_templates(rows.select("host", "source", "html")), "site-templates")
+    joined = rows.join(templates, ["host", "source"], "left").select(*[f"c{i}" for i in kept], "html", "templates")
     schema = joined.drop("html", "templates").schema.add("text", "string")
     return joined.mapInArrow(extract, schema).toDF(*[names[i] for i in kept], "text")
 

@@ -37,6 +37,12 @@ def test_what_recurs_on_a_site_goes(spark):
         assert got[f"http://d.example/{i}"] == f"Same words\n{i}"
 
 
+def test_what_recurs_on_few_pages_of_a_large_site_goes(spark):
+    rows = [(f"http://a.example/{i}", f"<div><p>Story {i}</p></div>" + "<div>Visit our shop</div>" * (i % 20 == 0)) for i in range(100)]
+    got = {r.url: r.text for r in m.main_texts(spark.createDataFrame(rows, "url string, html string").repartition(3)).collect()}
+    assert got == {url: f"Story {i}" for i, (url, _) in enumerate(rows)}
+
+
 def test_query_over_tables(spark, data_root):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").collect()}
     got = m.page_texts(spark, f"{data_root}/sf0.01").collect()
