@@ -110,5 +110,5 @@ def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Bigram backoff scores of all documents, each against all the others."""
-    return backoff_scores(spark.read.parquet(f"{root}/documents.parquet"))
+    """Trigram backoff scores of all documents, each against all the others."""
+    return backoff_scores(spark.read.parquet(f"{root}/documents.parquet"), order=3)

@@ -46,6 +46,13 @@ def test_few_rows(spark):
     assert [tuple(x) for x in lm.backoff_scores(spark.createDataFrame([(None, None)], schema)).collect()] == [(None, 0, 0.0, None)]
 
 
+def test_documents_are_scored_with_trigrams(spark, scratch):
+    texts = ["a b c", "a b d", "x b c", "x b d", "a b c"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {x.doc_id: x.log10_score for x in lm.document_scores(spark, scratch).collect()}
+    assert got == {i: pytest.approx(score) for i, (_, score) in enumerate(expected(texts, 3))}
+
+
 def test_copies_are_well_predicted(spark, data_root):
     got = lm.document_scores(spark, f"{data_root}/sf0.01").collect()
     docs = {x.doc_id: x.text for x in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()}
