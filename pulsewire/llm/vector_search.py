@@ -20,14 +20,14 @@ from pulsewire.session import work_path
 BLOCK = "dims int, ids binary, cells binary, vectors binary"
 
 
-def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """(vec_id, vector) with every component x as floor(scale * x).
+def integer_vectors(embeddings: DataFrame, scale: int = 256, others: tuple[str, ...] = ()) -> DataFrame:
+    """(vec_id, vector) and the columns ``others``, with every component x as floor(scale * x).
 
     Rows whose vector is null, or holds a null, an infinity or a NaN, are left out.
     """
     numbers = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * scale))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return embeddings.where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False))).select("vec_id", numbers.alias("vector"))
+    return embeddings.where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False))).select("vec_id", numbers.alias("vector"), *others)
 
 
 def build_file(vectors: DataFrame, path: str, cell_bits: int = 6, block_rows: int = 2048) -> int:
