@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pulsewire.functions import text as tx
 from pulsewire.functions.lookup import WordSet
 from pulsewire.functions.scoring import Lexicon, add_polarity, polarity_sql, sentiment_sql
-from pulsewire.operators import analytics, authors, ingest, messages, terms
+from pulsewire.operators import analytics, authors, ingest, messages, spread, terms
 from pulsewire.plans import jobs, scoring
 from pulsewire.session import work_path
 from pulsewire.sources import sinks
@@ -133,6 +133,21 @@ def sentiment_by_language(spark: SparkSession, root: str) -> DataFrame:
     return analytics.sentiment_by_group(scored, "lang")
 
 
+def trending_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    return spread.trending_hashtags(_store(spark, root))
+
+
+def retweet_influence(spark: SparkSession, root: str) -> DataFrame:
+    return spread.retweet_influence(_store(spark, root))
+
+
+def learn_sentiment_labels(spark: SparkSession, root: str) -> DataFrame:
+    from pulsewire.plans.labelling import learn_labels
+
+    base = work_path(spark, "label_model")
+    return learn_labels(_store(spark, root), f"{base}/model", f"{base}/accuracy")
+
+
 def load_dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return analytics.load_snapshot(_store(spark, root))
 
