@@ -196,6 +196,21 @@ def polarity_box(store: DataFrame, method: str = "linear") -> DataFrame:
         "sentiment", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker")
 
 
+def polarity_box_approx(store: DataFrame, k: int = 1000) -> DataFrame:
+    """``polarity_box`` from a mergeable summary of each label's values, for streams and very large groups.
+
+    Quartiles and whiskers lie less than 1% of the values from the exact ones;
+    whiskers are looked for among 201 values, evenly spread by rank.
+    """
+    boxes = _labelled(store).where(_usable(F.col("polarity"))).groupBy("sentiment").agg(F.count("polarity").alias("n"), F.kll_sketch_agg_double("polarity", k).alias("sketch"))
+    boxes = boxes.select("sentiment", "n", F.kll_sketch_get_quantile_double("sketch", F.lit([i / 200 for i in range(201)])).alias("v"))
+    boxes = boxes.select("*", *[F.get("v", F.lit(i)).alias(name) for name, i in (("q1", 50), ("median", 100), ("q3", 150))])
+    reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
+    return boxes.select("sentiment", "n", "q1", "median", "q3",
+                        F.array_min(F.filter("v", lambda x: x >= F.col("q1") - reach)).alias("lower_whisker"),
+                        F.array_max(F.filter("v", lambda x: x <= F.col("q3") + reach)).alias("upper_whisker"))
+
+
 def polarity_outliers(store: DataFrame, method: str = "linear") -> DataFrame:
     """Documents whose polarity lies beyond their label's whiskers."""
     box = polarity_box(store, method).select("sentiment", "lower_whisker", "upper_whisker")

@@ -8,15 +8,17 @@ what was stored.
 from __future__ import annotations
 
 import functools
+import time
 import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsewire.functions.scoring import Lexicon
 from pulsewire.operators import analytics, ingest, messages
-from pulsewire.plans.scoring import enrich_messages, score_posts, scored_documents
+from pulsewire.plans.scoring import as_documents, enrich_messages, score_posts, scored_documents
 from pulsewire.session import saved
 from pulsewire.sources.sinks import write_compacted, write_documents
 
@@ -110,14 +112,34 @@ def arrow_fields(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, _ARROW_TYPES[type(f.dataType)]) for f in schema.fields]
 
 
-def store_documents(messages_df: DataFrame, lexicon: Lexicon, store_root: str, batch_id: int = 0) -> DataFrame:
+def store_documents(messages_df: DataFrame, lexicon: Lexicon, store_root: str, batch_id: int = 0, parts: int = 64) -> DataFrame:
     """Score the topic and bulk-insert one document per message into the store.
 
     Writes go through ``FolderDocumentWriter``; any writer with the same
     signature (a database client, say) can be used through ``write_documents``.
+    ``parts`` tasks write at once; give more for a large backfill.
     """
     spark: SparkSession = messages_df.sparkSession
     docs = scored_documents(messages_df, lexicon)
     factory = functools.partial(FolderDocumentWriter, store_root, arrow_fields(docs.schema))
-    write_documents(docs, factory, batch_id)
+    write_documents(docs, factory, batch_id, parts=parts)
     return spark.read.schema(docs.schema).parquet(store_root).select(*docs.columns)
+
+
+def backfill_missed_posts(messages_df: DataFrame, lexicon: Lexicon, store_root: str, parts: int = 64) -> DataFrame:
+    """Add to the store at ``store_root`` the posts of the topic that it lacks, and return these documents.
+
+    A post is missed if no document has its tweet_id. It is taken from its
+    earliest message, so one that was delivered twice is added once. Messages
+    without a tweet_id can't be matched and are left out. A run that was
+    interrupted can simply be repeated: what it has stored is no longer missed.
+    """
+    spark = messages_df.sparkSession
+    decoded = messages.decode_messages(messages_df).drop("corrupt").where("tweet_id is not null")
+    stored = spark.read.schema("tweet_id string").parquet(store_root).select("tweet_id")
+    first = F.min_by(F.struct(*decoded.columns), F.struct("timestamp", "partition", "offset"))
+    missed = decoded.join(stored, "tweet_id", "left_anti").groupBy("tweet_id").agg(first.alias("first")).select("first.*")
+    # What is missed changes while it is being stored, so it is fixed first.
+    docs = saved(as_documents(missed, lexicon), "missed_posts")
+    write_documents(docs, functools.partial(FolderDocumentWriter, store_root, arrow_fields(docs.schema)), time.time_ns(), parts=parts)
+    return docs

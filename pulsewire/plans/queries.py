@@ -22,9 +22,10 @@ from pulsewire.operators import analytics, authors, ingest, messages, spread, te
 from pulsewire.plans import jobs, scoring
 from pulsewire.session import work_path
 from pulsewire.sources import sinks
-from pulsewire.schemas import POST_FIELDS
+from pulsewire.schemas import POST_FIELDS, SCORE_FIELDS, STORE_COLUMNS
 from pulsewire.sources.tables import read_table, read_table_stream
 from pulsewire.streaming import jobs as streams
+from pulsewire.streaming import tracker
 
 
 def _store(spark: SparkSession, root: str) -> DataFrame:
@@ -372,6 +373,22 @@ live_post_count = _live("post_count")
 live_sentiment_counts = _live("sentiment_counts")
 live_account_size_counts = _live("account_size_counts")
 live_polarity_histogram = _live("polarity_histogram")
+live_polarity_box = _live("polarity_box")
+
+
+def store_posts_once(spark: SparkSession, root: str) -> DataFrame:
+    """Run the scoring job over the topic as a stream that stores repeated deliveries once."""
+    base = work_path(spark, "posts_once")
+    stream = read_table_stream(spark, root, "topic_messages")
+    sinks.run_to_completion(streams.store_posts_once(stream, _lexicon(spark, root), f"{base}/scored", f"{base}/checkpoint", available_now=True))
+    return spark.read.parquet(f"{base}/scored").select("partition", "offset", *POST_FIELDS, *SCORE_FIELDS)
+
+
+def track_opinion(spark: SparkSession, root: str) -> DataFrame:
+    """Take all envelopes through the tracker; the documents that its store then holds."""
+    base = work_path(spark, "tracker")
+    found = tracker.track_opinion(read_table_stream(spark, root, "envelopes"), _rules(spark, root), _lexicon(spark, root), base)
+    return found.select(*STORE_COLUMNS)
 
 
 # SQL stating the result of the scoring queries (DuckDB).

@@ -45,8 +45,12 @@ def document_id(partition: Column, offset: Column, timestamp: Column) -> Column:
 
 def scored_documents(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Documents to store: the scored post, its message position and an id."""
-    decoded = decode_messages(messages).select("partition", "offset", "timestamp", *POST_FIELDS)
-    scored = score_posts(decoded, lexicon)
+    return as_documents(decode_messages(messages), lexicon)
+
+
+def as_documents(decoded: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``scored_documents`` of messages that are decoded already."""
+    scored = score_posts(decoded.select("partition", "offset", "timestamp", *POST_FIELDS), lexicon)
     return scored.select(
         "partition", "offset",
         document_id(F.col("partition"), F.col("offset"), F.col("timestamp")).alias("_id"),

@@ -48,6 +48,8 @@ STORE_SCHEMA = T.StructType(
         T.StructField("sentiment", T.StringType()),
     ]
 )
+# A document as the scoring job stores it, with its message's position.
+DOCUMENT_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), *STORE_SCHEMA.fields])
 STORE_COLUMNS = [f.name for f in STORE_SCHEMA.fields]
 
 PROFILE_SCHEMA = T.StructType([

@@ -51,11 +51,11 @@ def parquet_stream_writer(df: DataFrame, path: str, checkpoint: str, files: int
                           name: str | None = None) -> DataStreamWriter:
     """Append a stream to a Parquet table, exactly once through the checkpoint.
 
-    ``files`` caps the files written per micro-batch (one per task). The
-    default trigger starts a micro-batch every 60 seconds; ``available_now``
+    ``files`` caps the files written per micro-batch; the work before stays as
+    parallel as it is. The default trigger starts a micro-batch every 60 seconds; ``available_now``
     processes everything present and stops.
     """
-    out = df.coalesce(files) if files else df
+    out = df.repartition(files) if files else df
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
     if name:
@@ -92,6 +92,8 @@ def write_documents(df: DataFrame, writer_factory: Callable[[], DocumentWriter],
     Runs on the executors, one writer for each of ``parts`` parts. A document's
     part follows from its ``key`` alone, so a batch or task that is repeated
     sends the same documents under the same ids, however its input is split.
+    ``parts`` is how many tasks write at once; a repeated batch needs the number
+    that it had before, so a stream should keep its own.
     """
     def per_part(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -122,6 +124,14 @@ def document_stream_writer(df: DataFrame, writer_factory: Callable[[], DocumentW
     return df.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
 
 
+def remove_folder(path: str) -> None:
+    """Delete a folder that the calling job made itself, on local or shared storage."""
+    import pyarrow.fs as fs
+
+    store, folder = fs.FileSystem.from_uri(path)
+    store.delete_dir(folder)
+
+
 def run_to_completion(writer: DataStreamWriter, timeout_seconds: float | None = None) -> StreamingQuery:
     """Start a stream, wait for it to end, and surface any failure."""
     query = writer.start()

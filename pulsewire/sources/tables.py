@@ -51,16 +51,20 @@ def read_table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_stream(spark, f"{table_location(root, name)[:-1]}[t]", SCHEMAS[name])
 
 
-def read_envelope_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Envelopes landed as JSON-lines text files, one payload per line, with the columns of the ``envelopes`` table.
+def read_envelope_lines(spark: SparkSession, folder: str, streaming: bool = False, files_per_batch: int = 1000) -> DataFrame:
+    """Lines of the JSON-lines files anywhere below ``folder``: received_at, source_file, payload.
 
-    ``received_at`` is when the file was last written. ``ingest_seq`` is a hash
-    of the file's path and the line; it gives no order, and equal lines of a file share it.
+    A line ends at a line feed only and is kept as it is, blank or not.
+    ``received_at`` is when the file was last written, ``source_file`` its path
+    below ``folder``. A stream also takes files that were written up to a year
+    before the latest ones.
     """
-    lines = (spark.readStream if streaming else spark.read).text(path)
-    file = F.col("_metadata")
-    return lines.select(F.xxhash64(file["file_path"], "value").alias("ingest_seq"),
-                        file["file_modification_time"].alias("received_at"), file["file_path"].alias("source_file"), F.col("value").alias("payload"))
+    reader = spark.readStream.option("maxFilesPerTrigger", str(files_per_batch)).option("maxFileAge", "365d") if streaming else spark.read
+    lines = reader.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.lit(folder.rstrip("/") + "/")
+    return lines.select(F.col("_metadata.file_modification_time").alias("received_at"),
+                        F.substr(path, F.position(below, path) + F.length(below)).alias("source_file"), F.col("value").alias("payload"))
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
