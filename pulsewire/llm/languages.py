@@ -22,6 +22,7 @@ from pulsewire.llm.words import text_buffer
 BUCKETS = 8192
 GRAM = 4  # bytes
 UNKNOWN = "und"
+DOUBT = 10.0
 
 # ASCII letters and all bytes of other characters stay; anything else separates words.
 _LETTERS = np.where((np.arange(256) >= 128) | ((np.arange(256) >= 97) & (np.arange(256) <= 122)), np.arange(256), 32).astype(np.uint32)
@@ -112,10 +113,13 @@ def language_shares(counts: np.ndarray, grams: np.ndarray, penalty: float = 4.0,
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with lang_pred, its share of the text as score, and all shares as a map.
+    """``docs`` with lang_pred, its share of the text as score, all shares as a map, and ``explained``.
 
     A null text or one without a letter is ``und`` with score 0. Only the text
-    is looked at.
+    is looked at. ``explained`` is by how much, in the mean over the text's n n-grams,
+    the logarithm of their likelihood exceeds that of n-grams drawn blindly, plus
+    DOUBT / sqrt(n), since few n-grams say little. Texts in languages that the
+    model doesn't know are below 0.
     """
     names, at_text, width = docs.columns, docs.columns.index("text"), len(docs.columns)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -127,20 +131,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             known = batch.column(width).to_numpy(zero_copy_only=False) & bool(languages)
             best, score, found = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows), [[] for _ in known]
+            explained = np.zeros(batch.num_rows)
             rows = np.flatnonzero(known)
             for at in range(0, len(rows), 64):
                 own = rows[at:at + 64]
-                shares = language_shares(gram_counts(batch.column(at_text).take(pa.array(own))), grams)
+                counts = gram_counts(batch.column(at_text).take(pa.array(own)))
+                shares = language_shares(counts, grams)
+                n_grams = np.maximum(counts.sum(1), 1)
+                explained[own] = (counts * np.log(shares @ grams.T * BUCKETS)).sum(1) / n_grams + DOUBT / np.sqrt(n_grams)
                 top = shares.argmax(1)
                 best[own], score[own] = np.array(languages, object)[top], np.clip(shares[np.arange(len(own)), top], 0, 1)
                 for row, values in zip(own, shares, strict=True):
                     found[row] = [(languages[i], float(values[i])) for i in np.flatnonzero(values)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:width], pa.array(best, pa.string()), pa.array(score), pa.array(found, pa.map_(pa.string(), pa.float64()))],
-                                             [f"c{i}" for i in range(width + 3)])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:width], pa.array(best, pa.string()), pa.array(score), pa.array(found, pa.map_(pa.string(), pa.float64())), pa.array(explained)],
+                                             [f"c{i}" for i in range(width + 4)])
 
     schema = plain.drop("known").schema.add("lang_pred", "string").add("score", "double")
     schema = schema.add("shares", docs.sparkSession.range(0).select(F.map_from_arrays(F.array(F.lit("")), F.array(F.lit(0.0)))).schema[0].dataType)
-    return plain.mapInArrow(predict, schema).toDF(*names, "lang_pred", "score", "shares")
+    return plain.mapInArrow(predict, schema.add("explained", "double")).toDF(*names, "lang_pred", "score", "shares", "explained")
 
 
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -3,11 +3,11 @@
 A document is the set of its word shingles. One pass hashes each set into bins
 and keeps the smallest hash of every bin; empty bins borrow from others in an
 order of their own (optimal densification). Groups of bins, the bands, put
-similar sets into the same buckets. Within a bucket, members are compared with
-its most central members first and only if they belong to another component,
-so pairs grow with members, not with their square. Members that then still
-share a bucket with another component meet by their rarest shingles, which
-misses no link among them. Links are confirmed on the full sets.
+similar sets into the same buckets. Within a bucket, every member is compared
+with the most central one only, so pairs grow with members, not with their
+square. Members that then still share a bucket with another component meet by
+their rarest shingles, which misses no link among them. Links are confirmed on
+the full sets.
 """
 
 from __future__ import annotations
@@ -203,29 +203,21 @@ def _components(nodes: DataFrame, texts: DataFrame, shingle_words: int, percent:
     n_parts = F.floor(F.col("size") / PART_MEMBERS).cast("int") + 1
     columns = ["bucket", "part", "band", "central", "node", "component"]
 
-    components, links, done, upto = nodes.sparkSession.createDataFrame([], "node long, component long"), None, 0, 1
-    while True:
-        central = members.withColumn("rank", rank).where(F.col("rank") <= upto).where(F.col("rank") > done)
-        central_in = central.groupBy("node").agg(F.sum(F.pow(F.lit(2), "band")).cast("int").alias("central"))
-        central = central.join(central_in, "node").withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        others = members.withColumns({"central": F.lit(0), "part": F.pmod(F.hash("node"), n_parts)})
-        pairs = _alike(central.select(columns).unionByName(others.select(columns)).join(sketches, "node"), least)
-        found = saved(_linked(saved(pairs, "alike"), sets, percent), "found")
-        if found.limit(1).count():
-            links = found if links is None else links.unionByName(found)
-            components = connected_components(links)
-        elif done:
-            break
-        # A bucket whose members are all in one component has nothing more to tell.
-        members = members.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        members = saved(members.join(split.select("bucket"), "bucket", "left_semi"), "open-buckets")
-        done, upto = upto, 4 * upto
-    rest = saved(members.select("node", "component").distinct().join(sets, "node"), "open-members")
+    central = members.withColumn("rank", rank).where("rank = 1")
+    central_in = central.groupBy("node").agg(F.sum(F.pow(F.lit(2), "band")).cast("int").alias("central"))
+    central = central.join(central_in, "node").withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    others = members.withColumns({"central": F.lit(0), "part": F.pmod(F.hash("node"), n_parts)})
+    pairs = _alike(central.select(columns).unionByName(others.select(columns)).join(sketches, "node"), least)
+    links = saved(_linked(saved(pairs, "alike"), sets, percent), "found")
+    components = connected_components(links)
+
+    # A bucket whose members are all in one component has nothing more to tell.
+    members = members.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    rest = members.join(split, "bucket", "left_semi").select("node", "component").distinct()
+    rest = saved(rest.join(sets, "node"), "open-members")
     found = saved(_linked(saved(_sharing_rare(rest, percent), "alike"), sets, percent), "found")
-    if not found.limit(1).count():
-        return components
-    return connected_components(found if links is None else links.unionByName(found))
+    return connected_components(links.unionByName(found)) if found.limit(1).count() else components
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -239,9 +231,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Two sets whose similarity is just ``percent`` share a bucket with a
     probability above 0.9999 at 85 and 0.999 at 80. Members of a bucket are compared with
-    ever more of its central members, first one, then 4, 16 and so on, until
-    a round finds no further link; every link that is left in a bucket is then
-    found by rare shingles.
+    its most central member; every link that is left in a bucket is then found
+    by rare shingles.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = saved(sketch_documents(docs, shingle_words), "set-sketches")

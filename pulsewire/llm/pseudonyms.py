@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_WORD = r"(?:token|secret|password|passwd|api_?key|access_?key)"
+_SECRET = r"[^\s\"',;<>]"
+_NATIONAL = r"\d{3}(?<mark>[ .\-])\d{3}\k<mark>\d{4}"
 
 # What is looked for, in this order where two begin at the same place.
 PATTERNS = {
-    "secret": rf"(?i:{_SECRET_WORD})[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?[A-Za-z0-9+/_\-]{{12,200}}",
-    "email": r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]{1,64}+@[A-Za-z0-9\-]{1,63}(?:\.[A-Za-z0-9\-]{1,63}){0,8}\.[A-Za-z]{2,24}(?![A-Za-z])",
+    "secret": rf"(?i:{_SECRET_WORD})[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?(?:{_SECRET}{{12,}}+|(?={_SECRET}*\d){_SECRET}{{6,}}+)",
+    "email": r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]{1,63}(?:\.[A-Za-z0-9\-]{1,63}){0,8}\.[A-Za-z]{2,24}(?![A-Za-z])",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)",
     "date": r"(?<![\d./\-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d[./]\d\d[./]\d{4})(?![\d/]|[.\-]\d)",
+    "national": rf"(?<![\dA-Za-z+.\-]){_NATIONAL}(?![\d\-]|\.\d)",
     "phone": r"(?<![\dA-Za-z+])(?:\+\d{1,3}[ .\-]?)?\(\d{2,4}\)[ .\-]?\d{3,4}[ .\-]?\d{3,4}(?!\d)|(?<![\dA-Za-z+])\+\d{1,3}(?:[ .\-]?\d{2,4}){3,5}(?!\d)",
     "social": r"(?<![\d\-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d\-])",
     "card": r"(?<![\d.\-])\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}(?!\d|[.\-]\d)",
@@ -53,8 +56,10 @@ def permute(symbols: Column, sizes: Column, key: str, tweak: str) -> Column:
     symbol. An array of one symbol is shifted by a keyed amount.
     """
     def added(target: Column, of: Column, source: Column, turn: Column) -> Column:
-        stream = _keyed_hash(key, F.concat_ws(",", F.lit(tweak), turn.cast("string"), F.size(target).cast("string"), source.cast("array<string>")))
-        digit = lambda s, i: F.conv(F.substring(s, i % 32 * 4 + 1, F.lit(4)), 16, 10).cast("int")
+        # One hash serves 32 symbols.
+        message = lambda part: F.concat_ws(",", F.lit(tweak), turn.cast("string"), part.cast("string"), F.size(target).cast("string"), source.cast("array<string>"))
+        stream = F.transform(F.sequence(F.lit(0), F.floor(F.size(target) / 32).cast("int")), lambda part: _keyed_hash(key, message(part)))
+        digit = lambda s, i: F.conv(F.substring(F.get(s, F.floor(i / 32).cast("int")), i % 32 * 4 + 1, F.lit(4)), 16, 10).cast("int")
         return _let(stream, lambda s: F.zip_with(F.transform(target, lambda x, i: x + digit(s, i)), of, lambda x, n: x % n))
 
     def turned(x: Column, turn: Column) -> Column:
@@ -164,6 +169,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike(f"^{PATTERNS['address']}$"), _address(value, key))
             .when(value.rlike(r"^\d{4}[/\-]\d\d[/\-]\d\d$|^\d\d[./]\d\d[./]\d{4}$"), _date(value, key))
             .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _social(value, key))
+            .when(value.rlike(f"^{_NATIONAL}$"), _permute_characters(value, digits, key, "phone"))
             .when(value.rlike(r"^[+(]"), F.concat(country, _permute_characters(rest(country), digits, key, "phone")))
             .otherwise(_card(value, key)))
 
@@ -182,7 +188,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     Found are e-mail addresses (the part before the @ changes), IPv4 addresses,
     telephone and social-security numbers, card numbers with a valid check
     digit, calendar dates of the years 1800 to 2199, and values assigned to a
-    password, key or token. Other columns, rows and text stay as they are.
+    password, key or token, from 6 characters with a digit or from 12 without. Other columns, rows and text stay as they are.
     """
     return docs.withColumn("text", pseudonymised(F.col("text").cast("string"), key))
 

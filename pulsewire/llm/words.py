@@ -23,6 +23,7 @@ _ORDER = np.uint64(0xD6E8FEB86659FD93)
 def byte_table(separators: bytes | range | set[int], lower: bool = True) -> np.ndarray:
     """Byte -> byte of the word, 0 for bytes in ``separators``; A-Z become a-z if ``lower``."""
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255  # 0 marks separators here, and no UTF-8 text has the byte 255
     if lower:
         table[65:91] += 32
     table[list(separators)] = 0

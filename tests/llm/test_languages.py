@@ -29,6 +29,18 @@ def test_shares_of_mixed_texts(spark):
     assert set(rows[1].shares) == {"aa", "bb"} and abs(rows[1].shares["aa"] - 0.5) < 0.1
 
 
+def test_unknown_languages_are_explained_badly(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = lang.fit_languages(docs)
+    known = lang.identify_languages(docs.where("lang is not null"), model)
+    assert known.where("explained <= 0 and lang_pred <> 'und'").count() == 0
+    # Made-up sentences in languages that the table doesn't have.
+    others = ["Suomen kieli kuuluu uralilaisiin kieliin ja sitä puhuvat lähinnä suomalaiset. ", "Русский язык один из восточнославянских языков. ",
+              "日本語は主に日本で話されている言語である。", "Język polski należy do grupy języków zachodniosłowiańskich. "]
+    found = lang.identify_languages(spark.createDataFrame([(t * 3,) for t in others], "text string"), model)
+    assert found.where("explained < 0").count() == len(others)
+
+
 def test_counts_ignore_case_and_chunks():
     a, b = lang.gram_counts(pa.array(["Été  ONE, two", "été one two"]))
     assert (a == b).all()

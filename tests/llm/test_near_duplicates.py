@@ -83,6 +83,11 @@ def test_one_link_among_many_texts_on_a_template(spark):
     assert answer(n.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)) == want
 
 
+def test_a_nul_character_is_part_of_a_word(spark):
+    frame = spark.createDataFrame([(1, "a\0b c d"), (2, "a b c d")], "doc_id long, text string")
+    assert answer(n.near_duplicates(frame, 3, 85)) == {1: (1, 1, True), 2: (2, 2, True)}
+
+
 def test_repeated_ids_and_no_rows(spark):
     rows = [(4, "a b c d"), (4, "a b c d"), (4, "e f g h"), (7, "e f g h"), (None, "a b c d")]
     got = sorted(map(tuple, n.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()), key=str)

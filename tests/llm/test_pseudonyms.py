@@ -44,6 +44,21 @@ def test_values_keep_their_format_and_stay_linked(spark):
     assert all(a != b for a, b in zip(got, other, strict=True))
 
 
+def test_whole_secrets_and_long_addresses_change(spark):
+    # Made-up secrets.
+    values = ["k3y" + "Ab1" * 140, "eyJhbGci.eyJzdWIi.SflKxwRJ-x_0", "hunter2", "p@ss/w0rd!", "555-123-4567", "a" * 90 + "@mail.org", "correcthorsebattery"]
+    texts = [f"password = {values[0]}", f"token: {values[1]}", f"password = {values[2]}", f"passwd='{values[3]}'", f"call {values[4]}.", values[5], f"secret={values[6]}"]
+    got = changed(spark, texts)
+    for text, new, value in zip(texts, got, values, strict=True):
+        at = text.index(value)
+        assert new[:at] == text[:at] and len(new) == len(text)
+        old, new = (re.sub(r"@mail.org|[^A-Za-z0-9]", "", x[at:]) for x in (text, new))
+        same = sum(a == b for a, b in zip(old, new, strict=True))
+        assert same <= max(2, len(old) // 5), value
+    same = changed(spark, ["secret=" + "a" * 160])[0].removeprefix("secret=")
+    assert len({same[i:i + 32] for i in range(0, 160, 32)}) == 5
+
+
 def test_other_text_is_left_alone(spark):
     assert changed(spark, LEFT_ALONE) == LEFT_ALONE
 
