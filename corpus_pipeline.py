@@ -30,16 +30,20 @@ def recounted(docs: DataFrame) -> DataFrame:
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without a letter.
+    """Drop null texts, texts without a letter, and texts in languages that no document names.
 
-    If no document names its language, nothing is learned and only those go.
+    The last are those whose letters the learned languages, in any mixture,
+    explain no better than chance. If no document names its language, nothing is
+    learned and they stay.
     """
     names = docs.columns
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model).toDF(*names, "main_language", "main_share", "all_shares")
-    return found.where(F.col("main_language") != UNKNOWN).select(*names)
+    plain = [f"c{i}" for i in range(len(names) + 4)]  # so that no name clashes with the added ones
+    main_language, explained = (F.col(plain[len(names) + i]) for i in (0, 3))
+    found = identify_languages(docs, model).toDF(*plain)
+    return found.where((main_language != UNKNOWN) & (explained > 0)).select(*plain[:len(names)]).toDF(*names)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
