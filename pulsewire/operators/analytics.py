@@ -15,7 +15,7 @@ from pulsewire.functions.parsing import utc_hour, utc_instant
 from pulsewire.functions.scoring import account_size
 from pulsewire.operators.ranking import global_rank, top_k_ranked
 from pulsewire.schemas import COUNT_FIELDS, STORE_COLUMNS
-from pulsewire.session import checkpoint_dir, saved
+from pulsewire.session import saved
 
 LABELS = ("Negative", "Neutral", "Positive")
 DESCRIBED_METRICS = (*COUNT_FIELDS, "polarity")
@@ -113,31 +113,10 @@ def value_counts(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     return rows.where(_usable(F.col(value))).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def running_counts(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Add ``__cum`` (count of the group's values up to this one) and ``__n`` (group total).
-
-    A window partitioned by the group alone would hand every distinct value of
-    a large group to one task. Instead the value-count table is range-sorted
-    by (group, value) across all partitions and saved, so its partitioning is
-    fixed; each partition sums its own slice of every group, and the start of
-    each slice is the total of the same group in earlier partitions — a table
-    of at most (groups + partitions) rows.
-    """
-    checkpoint_dir(counts.sparkSession)
-    fixed = counts.orderBy(*keys, value).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
-    local = Window.partitionBy("__pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    slices = fixed.groupBy("__pid", *keys).agg(F.sum("cnt").alias("__slice"))
-    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slices.select(
-        F.col("__pid").alias("__spid"), *[F.col(k).alias(f"__s_{k}") for k in keys],
-        F.coalesce(F.sum("__slice").over(before), F.lit(0)).alias("__start"),
-        F.sum("__slice").over(Window.partitionBy(*keys)).alias("__n"))
-    same = F.col("__pid") == F.col("__spid")
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"__s_{k}"))
-    joined = fixed.withColumn("__local", F.sum("cnt").over(local)).join(starts, same)
-    return joined.withColumn("__cum", F.col("__start") + F.col("__local")).drop(
-        "__pid", "__spid", "__local", "__start", *[f"__s_{k}" for k in keys])
+def coarse_range(value: Column) -> Column:
+    """A number that never falls as ``value`` rises: one for each 3% of a value's size, on either side of 0."""
+    size = F.least(F.greatest(F.ln(F.abs(value)) * 32, F.lit(-49_999.0)), F.lit(49_999.0)) + 50_000
+    return F.when(value == 0, F.lit(0)).otherwise(F.when(value > 0, F.floor(size)).otherwise(-F.floor(size))).cast("int")
 
 
 def exact_quantiles(counts: DataFrame, keys: list[str], value: str, probs: dict[str, float],
@@ -146,34 +125,35 @@ def exact_quantiles(counts: DataFrame, keys: list[str], value: str, probs: dict[
 
     ``linear``: with sorted x0..x(n-1) and h = (n-1)p, x(⌊h⌋) + (h-⌊h⌋)(x(⌊h⌋+1) - x(⌊h⌋)).
     ``hazen``: with sorted x1..xn and h = np + 0.5 clamped to [1, n], the same
-    interpolation on 1-based ranks. Cumulative counts are taken per group over
-    distinct values only (``running_counts``); a value's rank range is
-    (cum - cnt, cum]. Returns keys, n and one column per entry of ``probs``.
+    interpolation on 1-based ranks. Returns keys, n and one column per entry of ``probs``.
+
+    Values are first counted in coarse ranges, a few hundred in each group. These
+    tell in which range each wanted rank lies, and only the values there are
+    put in order, so no group is ever sorted as a whole.
     """
-    cum = running_counts(counts, keys, value)
-    aggs = [F.first("__n").alias("n")]
-    for name, p in probs.items():
-        if method == "linear":
-            h = (F.col("__n") - 1) * F.lit(p)
-            lo_rank = F.floor(h) + 1
-        elif method == "hazen":
-            h = F.least(F.greatest(F.col("__n") * F.lit(p) + F.lit(0.5), F.lit(1.0)), F.col("__n").cast("double"))
-            lo_rank = F.floor(h)
-        else:
-            raise ValueError("method must be 'linear' or 'hazen'")
-        frac = h - F.floor(h)
-        cum = cum.withColumn(f"__{name}_lo_rank", lo_rank).withColumn(f"__{name}_frac", frac)
-        aggs += [
-            F.min(F.when(F.col("__cum") >= F.col(f"__{name}_lo_rank"), F.col(value))).alias(f"__{name}_x0"),
-            F.min(F.when(F.col("__cum") >= F.col(f"__{name}_lo_rank") + 1, F.col(value))).alias(f"__{name}_x1"),
-            F.first(f"__{name}_frac").alias(f"__{name}_f"),
-        ]
-    agg = cum.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys] + [F.col("n").cast("bigint").alias("n")]
-    for name in probs:
-        x0, x1, f = F.col(f"__{name}_x0"), F.col(f"__{name}_x1"), F.col(f"__{name}_f")
-        out.append((x0 + f * (F.coalesce(x1, x0) - x0)).alias(name))
-    return agg.select(*out)
+    if method not in ("linear", "hazen"):
+        raise ValueError("method must be 'linear' or 'hazen'")
+    n = F.col("__n")
+    places = {name: (n - 1) * F.lit(p) + 1 if method == "linear" else F.least(F.greatest(n * F.lit(p) + F.lit(0.5), F.lit(1.0)), n.cast("double"))
+              for name, p in probs.items()}
+    ranks = [F.floor(place) + i for place in places.values() for i in (0, 1)]
+
+    up_to_here = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = counts.groupBy(*keys, coarse_range(F.col(value)).alias("__range")).agg(F.sum("cnt").alias("__size"))
+    ranges = ranges.withColumns({"__stop": F.sum("__size").over(up_to_here), "__n": F.sum("__size").over(Window.partitionBy(*keys))})
+    ranges = ranges.withColumn("__start", F.col("__stop") - F.col("__size"))
+    wanted = ranges.where(F.exists(F.array(*ranks), lambda rank: (rank > F.col("__start")) & (rank <= F.col("__stop"))))
+
+    near = counts.withColumn("__range", coarse_range(F.col(value))).join(wanted, [*keys, "__range"])
+    within = Window.partitionBy(*keys, "__range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    near = near.withColumn("__cum", F.col("__start") + F.sum("cnt").over(within))
+    at = lambda rank: F.min(F.when(F.col("__cum") >= rank, F.col(value)))
+    found = near.groupBy(*keys, "__n").agg(*[at(rank).alias(f"__{i}") for i, rank in enumerate(ranks)])
+    out = []
+    for i, (name, place) in enumerate(places.items()):
+        low, high = F.col(f"__{2 * i}"), F.coalesce(F.col(f"__{2 * i + 1}"), F.col(f"__{2 * i}"))
+        out.append((low + (place - F.floor(place)) * (high - low)).alias(name))
+    return found.select(*keys, n.cast("bigint").alias("n"), *out)
 
 
 def polarity_box(store: DataFrame, method: str = "linear") -> DataFrame:
@@ -185,15 +165,11 @@ def polarity_box(store: DataFrame, method: str = "linear") -> DataFrame:
     counts = saved(value_counts(_labelled(store), ["sentiment"], "polarity"), "polarity_counts")
     boxes = exact_quantiles(counts, ["sentiment"], "polarity",
                             {"q1": 0.25, "median": 0.5, "q3": 0.75}, method)
-    iqr = F.col("q3") - F.col("q1")
-    fences = boxes.select("sentiment", (F.col("q1") - WHISKER_REACH * iqr).alias("__lo"),
-                          (F.col("q3") + WHISKER_REACH * iqr).alias("__hi"))
-    whiskers = counts.join(fences, "sentiment").groupBy("sentiment").agg(
-        F.min(F.when(F.col("polarity") >= F.col("__lo"), F.col("polarity"))).alias("lower_whisker"),
-        F.max(F.when(F.col("polarity") <= F.col("__hi"), F.col("polarity"))).alias("upper_whisker"),
-    )
-    return boxes.join(whiskers, "sentiment").select(
-        "sentiment", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker")
+    reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
+    # The boxes ride along with the values, so that they are computed once.
+    return counts.join(boxes, "sentiment").groupBy("sentiment", "n", "q1", "median", "q3").agg(
+        F.min(F.when(F.col("polarity") >= F.col("q1") - reach, F.col("polarity"))).alias("lower_whisker"),
+        F.max(F.when(F.col("polarity") <= F.col("q3") + reach, F.col("polarity"))).alias("upper_whisker"))
 
 
 def polarity_box_approx(store: DataFrame, k: int = 1000) -> DataFrame:
@@ -252,10 +228,9 @@ def describe_by_sentiment(store: DataFrame, metrics=DESCRIBED_METRICS) -> DataFr
     counts = everything.where(F.col("value").isNotNull())
     means = counts.groupBy(*keys).agg(
         F.sum("cnt").alias("count"), (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"), F.min("value").alias("min"), F.max("value").alias("max"))
-    squares = counts.join(means.select(*keys, "mean"), keys).groupBy(*keys).agg(
-        F.sum(F.col("cnt") * F.pow(F.col("value") - F.col("mean"), 2)).alias("squares"))
+    moments = counts.join(means, keys).groupBy(*means.columns).agg(F.sum(F.col("cnt") * F.pow(F.col("value") - F.col("mean"), 2)).alias("squares"))
     quart = exact_quantiles(counts, keys, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}).drop("n")
-    out = everything.select(*keys).distinct().join(means, keys, "left").join(squares, keys, "left").join(quart, keys, "left")
+    out = everything.select(*keys).distinct().join(moments, keys, "left").join(quart, keys, "left")
     std = F.when(F.col("count") > 1, F.sqrt(F.col("squares") / (F.col("count") - 1)))
     return out.withColumns({"count": F.coalesce(F.col("count"), F.lit(0)).cast("bigint"), "std": std}).select(*_DESCRIBE_COLUMNS)
 
