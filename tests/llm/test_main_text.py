@@ -43,6 +43,20 @@ def test_what_recurs_on_few_pages_of_a_large_site_goes(spark):
     assert got == {url: f"Story {i}" for i, (url, _) in enumerate(rows)}
 
 
+def test_article_text_is_kept(spark):
+    pages = {
+        "<body><div class='content no-sidebar'><article><p>{i}</p></article></div></body>": "{i}",
+        "<form class=page><div class='main nav'><main><p>{i}</p></main></div><nav>Home</nav></form>": "{i}",
+        "<article><h2 id='related-work'>Related work</h2><div class='social-policy-table'>Policy {i}</div></article>": "Related work\nPolicy {i}",
+        "<main><p>{i}</p></main><div class='related-posts'><article>Read more {i}</article></div><div class='ad-slot-3'>Buy {i}</div>": "{i}",
+        "<h2>Summary</h2><p>{i}</p><ul><li>Yes</li><li>{i}</li></ul><div><h2>Contact</h2></div>": "Summary\n{i}\nYes\n{i}",
+    }
+    rows = [(f"http://{k}.example/{i}", page.replace("{i}", f"text {i}")) for k, page in enumerate(pages) for i in range(9)]
+    got = {r.url: r.text for r in m.main_texts(spark.createDataFrame(rows, "url string, html string").repartition(3)).collect()}
+    for k, want in enumerate(pages.values()):
+        assert [got[f"http://{k}.example/{i}"] for i in range(9)] == [want.replace("{i}", f"text {i}") for i in range(9)]
+
+
 def test_query_over_tables(spark, data_root):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").collect()}
     got = m.page_texts(spark, f"{data_root}/sf0.01").collect()
