@@ -25,7 +25,7 @@ from pulsewire.sources import sinks
 from pulsewire.schemas import POST_FIELDS, SCORE_FIELDS, STORE_COLUMNS
 from pulsewire.sources.tables import read_table, read_table_stream
 from pulsewire.streaming import jobs as streams
-from pulsewire.streaming import tracker
+from pulsewire.streaming import profiles, tracker
 
 
 def _store(spark: SparkSession, root: str) -> DataFrame:
@@ -384,6 +384,14 @@ def store_posts_once(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/scored").select("partition", "offset", *POST_FIELDS, *SCORE_FIELDS)
 
 
+def live_attach_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Attach profiles as of posting time while topic and profiles are both read as streams."""
+    base = work_path(spark, "live_authors")
+    arriving = (read_table_stream(spark, root, name) for name in ("topic_messages", "profile_snapshots"))
+    sinks.run_to_completion(profiles.live_attach_authors(*arriving, base, available_now=True))
+    return profiles.read_attached_authors(spark, base)
+
+
 def track_opinion(spark: SparkSession, root: str) -> DataFrame:
     """Take all envelopes through the tracker; the documents that its store then holds."""
     base = work_path(spark, "tracker")
