@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 END_OF_DOCUMENT = 0
+_ENTRY_BYTES = 120  # what a remembered word takes besides its letters and ids
 _PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -28,13 +29,14 @@ class WordTokenizer:
 
     Fits tokenizers that lower-case, drop white space and never join
     characters across it, so that a text's ids are those of its words in turn.
+    Memory is bounded by about ``max_bytes`` and one batch of words, however long the words are.
     """
 
-    def __init__(self, path: str, max_words: int = 1_200_000):
+    def __init__(self, path: str, max_bytes: int = 200 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.max_words, self.known = Tokenizer.from_file(path), max_words, {b"": b""}
+        self.tokenizer, self.max_bytes, self.known, self.size = Tokenizer.from_file(path), max_bytes, {b"": b""}, 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, np.uint32).tobytes()
@@ -49,6 +51,7 @@ class WordTokenizer:
         new = list({part for both in parts.values() for part in both}.difference(self.known))
         self.known.update(zip(new, self._encode([x.decode() for x in new]), strict=True))
         self.known.update((word, b"".join([self.known[x] for x in both])) for word, both in parts.items() if len(both) > 1)
+        self.size += sum(len(x) + len(self.known[x]) + _ENTRY_BYTES for x in {*new, *words})
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers; none for null."""
@@ -58,8 +61,8 @@ class WordTokenizer:
                 continue
             words = (text or "").encode().lower().replace(b"\n", b" ").split(b" ")
             if missing := set(words).difference(self.known):
-                if len(self.known) > self.max_words:
-                    self.known = {b"": b""}
+                if self.size > self.max_bytes:
+                    self.known, self.size = {b"": b""}, 0
                     missing = set(words).difference(self.known)
                 self._learn(missing)
             yield b"".join(map(self.known.__getitem__, words))

@@ -25,8 +25,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsewire.session import work_path
+from pulsewire.session import saved, work_path
 
+READ_BYTES = 16 << 20
 CAPTURED = "2026-01-01T00:00:00Z"
 RECORDS = "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long"
 
@@ -181,8 +182,10 @@ def read_records(ranges: DataFrame, with_payload: bool = True) -> DataFrame:
         if file:
             file.close()
 
-    # Neighbours in a file are read one after the other.
-    near = ranges.repartition("path", F.floor(F.col("offset") / (64 << 20))).sortWithinPartitions("path", "offset")
+    # Tasks get about READ_BYTES each, and neighbours in a file are read one after the other.
+    ranges = saved(ranges, "record-ranges")
+    n_tasks = 1 + (ranges.agg(F.sum("length")).first()[0] or 0) // READ_BYTES
+    near = ranges.repartition(n_tasks, "path", F.floor(F.col("offset") / READ_BYTES)).sortWithinPartitions("path", "offset")
     return near.mapInArrow(read, RECORDS)
 
 
