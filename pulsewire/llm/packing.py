@@ -9,6 +9,7 @@ fullest closes first.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterable, Iterator
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 END_OF_DOCUMENT = 0
+_MARK = " ~ "  # one token, which few words have
 _ENTRY_BYTES = 120  # what a remembered word takes besides its letters and ids
 _PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -37,11 +39,21 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.max_bytes, self.known, self.size = Tokenizer.from_file(path), max_bytes, {b"": b""}, 0
+        self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, np.uint32).tobytes()
                 for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, found in one text of all of them with a mark in between."""
+        ids = np.frombuffer(self._encode([_MARK.join(words)])[0], np.uint32)
+        marks = np.flatnonzero(ids == self.mark) if len(self.mark) == 1 else []
+        if len(marks) + 1 != len(words):  # some word has the mark in it
+            return self._encode(words)
+        data, edges = ids.tobytes(), [-1, *marks.tolist(), len(ids)]
+        return [data[4 * a + 4:4 * b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
+
     def _learn(self, words: set[bytes]) -> None:
         """Add words; punctuation after a purely alphabetic word is always a token run of its own."""
         parts = {}
@@ -49,23 +61,28 @@ class WordTokenizer:
             stem = word.rstrip(_PUNCTUATION)
             parts[word] = (stem, word[len(stem):]) if len(stem) < len(word) and stem.decode().isalpha() else (word,)
         new = list({part for both in parts.values() for part in both}.difference(self.known))
-        self.known.update(zip(new, self._encode([x.decode() for x in new]), strict=True))
+        for at in range(0, len(new), 256):
+            self.known.update(zip(new[at:at + 256], self._encode_words([x.decode() for x in new[at:at + 256]]), strict=True))
         self.known.update((word, b"".join([self.known[x] for x in both])) for word, both in parts.items() if len(both) > 1)
         self.size += sum(len(x) + len(self.known[x]) + _ENTRY_BYTES for x in {*new, *words})
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers; none for null."""
-        for text in texts:
-            if text and "<|" in text:  # may hold a special token, whose letter case counts
-                yield self._encode([text])[0]
-                continue
-            words = (text or "").encode().lower().replace(b"\n", b" ").split(b" ")
-            if missing := set(words).difference(self.known):
-                if self.size > self.max_bytes:
-                    self.known, self.size = {b"": b""}, 0
-                    missing = set(words).difference(self.known)
+        for at in range(0, len(texts), 64):
+            # A text with "<|" may hold a special token, whose letter case counts.
+            split = [None if text and "<|" in text else (text or "").encode().lower().replace(b"\n", b" ").split(b" ") for text in texts[at:at + 64]]
+            if self.size > self.max_bytes:
+                self.known, self.size = {b"": b""}, 0
+            if missing := set().union(*filter(None, split)).difference(self.known):
                 self._learn(missing)
-            yield b"".join(map(self.known.__getitem__, words))
+            for text, words in zip(texts[at:at + 64], split, strict=True):
+                yield self._encode([text])[0] if words is None else b"".join(map(self.known.__getitem__, words))
+
+
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """A tokenizer that a Python worker keeps, with the words that it knows, from one task to the next."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
@@ -76,7 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, wit
     for, the ids themselves. Repeated rows each get their own pieces.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
