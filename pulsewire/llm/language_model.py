@@ -18,33 +18,35 @@ from pyspark.sql import functions as F
 from pulsewire.llm.words import Words, hash_runs, hash_words
 
 BACKOFF = 0.4
-BLOCK_BYTES = 4 << 20
-_SPREAD = np.uint64(1 << 32)
+BLOCK_BYTES = 8 << 20
+_SPARE_BITS = 26
 
 
-def _pack(hashes: np.ndarray) -> bytes:
-    """Sorted hashes as bytes: all first bytes, then all second ones and so on, which compress better."""
-    return hashes.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: all first bytes, then all second ones and so on, since the high ones are mostly zero."""
+    return pa.compress(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.uint64).reshape(-1)
 
 
-def _grams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, the length and the position of the last word of every n-gram of up to ``order`` words."""
+def _grams(words: Words, order: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of ``bits`` bits, the length and the position of the last word of every n-gram of up to ``order`` words."""
     runs = [hash_runs(words, n) for n in range(1, order + 1)]
     lengths = np.repeat(np.arange(1, order + 1), [len(h) for h, _ in runs])
     # Hash 0 stands for the empty n-gram, the context of every single word.
-    return np.maximum(np.concatenate([h for h, _ in runs]), np.uint64(1)), lengths, np.concatenate([first for _, first in runs]) + lengths - 1
+    hashes = np.concatenate([h for h, _ in runs]) >> np.uint64(64 - bits)
+    return np.maximum(hashes, np.uint64(1)), lengths, np.concatenate([first for _, first in runs]) + lengths - 1
 
 
-def word_scores(words: Words, totals: np.ndarray, order: int) -> np.ndarray:
+def word_scores(words: Words, totals: np.ndarray, order: int, bits: int) -> np.ndarray:
     """log10 of each word's backoff score. ``totals`` counts the distinct n-grams in order of their hash; a row's own counts are taken off.
 
     A word that no other row has scores as if it occurred once, without context.
     """
-    hashes, lengths, last = _grams(words, order)
+    hashes, lengths, last = _grams(words, order, bits)
     if not len(hashes):
         return np.zeros(0)
     by_hash = np.argsort(hashes, kind="stable")  # rows stay in order within an n-gram
@@ -59,7 +61,8 @@ def word_scores(words: Words, totals: np.ndarray, order: int) -> np.ndarray:
     scores = longest * np.log10(BACKOFF) - np.log10(np.maximum(counts[0], 1))
     for n in range(1, order + 1):
         context = counts[0] if n == 1 else np.append(0, counts[n - 1][:-1])
-        seen = (counts[n] > 0) & (position >= n - 1)
+        # No n-gram is more frequent than its context, unless its hash is also another's.
+        seen = (counts[n] > 0) & (counts[n] <= context) & (position >= n - 1)
         scores[seen] = (longest[seen] - n) * np.log10(BACKOFF) + np.log10(counts[n][seen] / context[seen])
     return scores
 
@@ -70,42 +73,46 @@ def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
     Words are what white space separates, A-Z lower-cased. Returns doc_id,
     n_words, log10_score (the sum over all words) and mean_log10 (per word; null
     without words). A null text has no words. A repeated row is scored like any other.
+
+    N-grams are told apart by hashes that grow with the corpus: at any size,
+    fewer than one n-gram in ten million is taken for another.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = n_tables = 1 + size // BLOCK_BYTES
+    n_blocks, n_tables = 1 + size // BLOCK_BYTES, 1 + size // (2 * BLOCK_BYTES)
+    bits = min(size.bit_length() + _SPARE_BITS, 64)
 
     def count(block: pa.Table) -> pa.Table:
         words = hash_words(block["text"])
-        grams, n = np.unique(_grams(words, order)[0], return_counts=True)
+        grams, n = np.unique(_grams(words, order, bits)[0], return_counts=True)
         grams, n = np.append(np.uint64(0), grams), np.append(len(words.hashes), n)
-        table = (grams >> np.uint64(32)) * np.uint64(n_tables) // _SPREAD
-        used = np.unique(table)
-        edges = np.append(np.searchsorted(table, used), len(table))
-        cut = lambda x, pack: pa.array([pack(x[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
-        return pa.table([pa.array(used.astype(np.int64)), pa.array([block["block"][0].as_py()] * len(used), pa.int64()),
-                         cut(grams, _pack), cut(n.astype(np.int32), np.ndarray.tobytes)], ["table", "block", "grams", "counts"])
+        table = (grams.astype(np.float64) * (n_tables / 2.0**bits)).astype(np.int64)
+        used, first = np.unique(table, return_index=True)
+        cuts = [slice(a, b) for a, b in zip(first, np.append(first[1:], len(table)), strict=True)]
+        return pa.table([pa.array(used), pa.array([block["block"][0].as_py()] * len(used), pa.int64()), pa.array([c.stop - c.start for c in cuts], pa.int64()),
+                         pa.array([_pack(np.diff(grams[c], prepend=np.uint64(0))) for c in cuts], pa.binary()), pa.array([_pack(n[c]) for c in cuts], pa.binary())],
+                        ["table", "block", "n", "steps", "counts"])
 
     def total(table: pa.Table) -> pa.Table:
-        asked = [_unpack(x.as_py()) for x in table["grams"]]
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in table["counts"]])
-        _, of = np.unique(np.concatenate(asked), return_inverse=True)
-        totals = np.bincount(of, weights=counts)[of].astype(np.int64)
-        ends = np.cumsum([len(x) for x in asked])[:-1]
-        return pa.table([table["block"], table["table"], pa.array([x.tobytes() for x in np.split(totals, ends)], pa.binary())], ["block", "table", "totals"])
+        sizes = table["n"].to_pylist()
+        grams = np.concatenate([np.cumsum(_unpack(x.as_py(), n)) for x, n in zip(table["steps"], sizes, strict=True)])
+        counts = np.concatenate([_unpack(x.as_py(), n) for x, n in zip(table["counts"], sizes, strict=True)])
+        _, of = np.unique(grams, return_inverse=True)
+        totals = np.bincount(of, weights=counts)[of]
+        return pa.table([table["block"], table["table"], table["n"], pa.array([_pack(x) for x in np.split(totals, np.cumsum(sizes)[:-1])], pa.binary())], ["block", "table", "n", "totals"])
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        words = hash_words(block["text"])
-        totals = np.frombuffer(b"".join(answers.sort_by("table")["totals"].to_pylist()), np.int64)
+        words, answers = hash_words(block["text"]), answers.sort_by("table")
+        totals = [_unpack(x.as_py(), n.as_py()) for x, n in zip(answers["totals"], answers["n"], strict=True)]
         n_words = np.diff(words.first)
-        sums = np.bincount(words.rows, weights=word_scores(words, totals, order), minlength=block.num_rows)
+        sums = np.bincount(words.rows, weights=word_scores(words, np.concatenate(totals).astype(np.int64), order, bits), minlength=block.num_rows)
         mean = pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
         return pa.table([block["doc_id"], pa.array(n_words, pa.int64()), pa.array(sums, pa.float64()), mean], ["doc_id", "n_words", "log10_score", "mean_log10"])
 
     # Both uses of the blocks read the same shuffled texts.
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).repartition("block")
-    asked = blocks.groupBy("block").applyInArrow(count, "table long, block long, grams binary, counts binary")
-    answers = asked.groupBy("table").applyInArrow(total, "block long, table long, totals binary")
+    asked = blocks.groupBy("block").applyInArrow(count, "table long, block long, n long, steps binary, counts binary")
+    answers = asked.groupBy("table").applyInArrow(total, "block long, table long, n long, totals binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, log10_score double, mean_log10 double")
 
 
