@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsewire.llm.packed import pack, unpack
 from pulsewire.llm.words import Words, hash_runs, hash_words
 
 BACKOFF = 0.4
@@ -22,16 +23,6 @@ BLOCK_BYTES = 8 << 20
 _SPARE_BITS = 26
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Numbers as compressed bytes: all first bytes, then all second ones and so on, since the high ones are mostly zero."""
-    return pa.compress(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 8 * n, "zstd"), np.uint8).reshape(8, n)
-    return np.ascontiguousarray(planes.T).view(np.uint64).reshape(-1)
-
-
 def _grams(words: Words, order: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash of ``bits`` bits, the length and the position of the last word of every n-gram of up to ``order`` words."""
     runs = [hash_runs(words, n) for n in range(1, order + 1)]
@@ -90,20 +81,20 @@ def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
         used, first = np.unique(table, return_index=True)
         cuts = [slice(a, b) for a, b in zip(first, np.append(first[1:], len(table)), strict=True)]
         return pa.table([pa.array(used), pa.array([block["block"][0].as_py()] * len(used), pa.int64()), pa.array([c.stop - c.start for c in cuts], pa.int64()),
-                         pa.array([_pack(np.diff(grams[c], prepend=np.uint64(0))) for c in cuts], pa.binary()), pa.array([_pack(n[c]) for c in cuts], pa.binary())],
+                         pa.array([pack(np.diff(grams[c], prepend=np.uint64(0))) for c in cuts], pa.binary()), pa.array([pack(n[c]) for c in cuts], pa.binary())],
                         ["table", "block", "n", "steps", "counts"])
 
     def total(table: pa.Table) -> pa.Table:
         sizes = table["n"].to_pylist()
-        grams = np.concatenate([np.cumsum(_unpack(x.as_py(), n)) for x, n in zip(table["steps"], sizes, strict=True)])
-        counts = np.concatenate([_unpack(x.as_py(), n) for x, n in zip(table["counts"], sizes, strict=True)])
+        grams = np.concatenate([np.cumsum(unpack(x.as_py(), n)) for x, n in zip(table["steps"], sizes, strict=True)])
+        counts = np.concatenate([unpack(x.as_py(), n) for x, n in zip(table["counts"], sizes, strict=True)])
         _, of = np.unique(grams, return_inverse=True)
         totals = np.bincount(of, weights=counts)[of]
-        return pa.table([table["block"], table["table"], table["n"], pa.array([_pack(x) for x in np.split(totals, np.cumsum(sizes)[:-1])], pa.binary())], ["block", "table", "n", "totals"])
+        return pa.table([table["block"], table["table"], table["n"], pa.array([pack(x) for x in np.split(totals, np.cumsum(sizes)[:-1])], pa.binary())], ["block", "table", "n", "totals"])
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         words, answers = hash_words(block["text"]), answers.sort_by("table")
-        totals = [_unpack(x.as_py(), n.as_py()) for x, n in zip(answers["totals"], answers["n"], strict=True)]
+        totals = [unpack(x.as_py(), n.as_py()) for x, n in zip(answers["totals"], answers["n"], strict=True)]
         n_words = np.diff(words.first)
         sums = np.bincount(words.rows, weights=word_scores(words, np.concatenate(totals).astype(np.int64), order, bits), minlength=block.num_rows)
         mean = pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
