@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pulsewire.functions import text as tx
 from pulsewire.functions.lookup import WordSet
 from pulsewire.functions.scoring import Lexicon, add_polarity, polarity_sql, sentiment_sql
-from pulsewire.operators import analytics, authors, ingest, messages, spread, terms
+from pulsewire.operators import analytics, authors, ingest, messages, opinions, spread, terms
 from pulsewire.plans import jobs, scoring
 from pulsewire.session import work_path
 from pulsewire.sources import sinks
@@ -142,6 +142,14 @@ def retweet_influence(spark: SparkSession, root: str) -> DataFrame:
     return spread.retweet_influence(_store(spark, root))
 
 
+def opinion_changes(spark: SparkSession, root: str) -> DataFrame:
+    return opinions.opinion_changes(_store(spark, root))
+
+
+def distinctive_terms(spark: SparkSession, root: str) -> DataFrame:
+    return opinions.distinctive_terms(_store(spark, root), _stop_words(spark, root))
+
+
 def learn_sentiment_labels(spark: SparkSession, root: str) -> DataFrame:
     from pulsewire.plans.labelling import learn_labels
 
