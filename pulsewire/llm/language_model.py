@@ -19,7 +19,7 @@ from pulsewire.llm.packed import pack, unpack
 from pulsewire.llm.words import Words, hash_runs, hash_words
 
 BACKOFF = 0.4
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 _SPARE_BITS = 26
 
 
