@@ -150,6 +150,12 @@ def distinctive_terms(spark: SparkSession, root: str) -> DataFrame:
     return opinions.distinctive_terms(_store(spark, root), _stop_words(spark, root))
 
 
+def discover_topics(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    from pulsewire.plans import topics
+
+    return topics.discover_topics(_store(spark, root), _stop_words(spark, root), work_path(spark, "topics"), k)
+
+
 def learn_sentiment_labels(spark: SparkSession, root: str) -> DataFrame:
     from pulsewire.plans.labelling import learn_labels
 
