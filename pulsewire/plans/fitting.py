@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsewire.functions.scoring import NORMALIZER_ALPHA, Lexicon, add_valence_hits, compound
+from pulsewire.functions.staging import computed_once
 from pulsewire.session import saved
 
 
@@ -28,6 +29,14 @@ def _valence_sum(lexicon: Lexicon) -> Column:
     return F.aggregate("hits", F.lit(0.0), add)
 
 
+def valence_documents(store: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """polarity, processed_text and ``hits`` of the scored documents with a valence word; see ``add_valence_hits``."""
+    scored = store.where(F.col("polarity").isNotNull() & ~F.isnan("polarity")).select("polarity", "processed_text")
+    found = add_valence_hits(scored, "processed_text", lexicon, "found")
+    # Otherwise the filter would find the words again, once for each place that it looks at.
+    return computed_once(found, {"hits": F.col("found")}).drop("found").where(F.size("hits") > 0)
+
+
 def fit_lexicon_weights(store: DataFrame, lexicon_table: DataFrame, iterations: int = 8, ridge: float = 1.0,
                         damping: float = 0.5) -> DataFrame:
     """token, kind, weight (current), fitted_weight, n_docs for every valence token.
@@ -40,8 +49,7 @@ def fit_lexicon_weights(store: DataFrame, lexicon_table: DataFrame, iterations:
     entries = lexicon_table.where((F.col("kind") == "valence") & F.col("weight").isNotNull() & F.col("token").isNotNull())
     entries = entries.select("token", F.lower("token").alias("form"), "weight").collect()
     current = {r["form"]: float(r["weight"]) for r in entries}
-    scored = store.where(F.col("polarity").isNotNull() & ~F.isnan("polarity")).select("polarity", "processed_text")
-    docs = saved(add_valence_hits(scored, "processed_text", Lexicon.from_table(lexicon_table), "hits").where(F.size("hits") > 0), "valence_hits")
+    docs = saved(valence_documents(store, Lexicon.from_table(lexicon_table)), "valence_hits")
     tokens = docs.select(F.explode(F.array_distinct(F.transform("hits", lambda x: x["token"]))).alias("token"))
     n_docs = {r["token"]: r["count"] for r in tokens.groupBy("token").count().collect()}
 

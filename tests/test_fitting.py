@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from pulsewire.functions.scoring import Lexicon, add_polarity
 from pulsewire.plans.custom import score_with_scorer, word_list_scorer
-from pulsewire.plans.fitting import fit_lexicon_weights
+from pulsewire.plans.fitting import fit_lexicon_weights, valence_documents
 from pulsewire.sources.tables import read_table
 
 
@@ -38,6 +38,13 @@ def test_capitals_and_modifiers_belong_to_the_fitted_scorer(spark):
     assert abs(fitted[0].fitted_weight - 3) < 0.05
 
 
+def test_each_text_is_split_into_words_once(spark):
+    lexicon = Lexicon.from_table(spark.createDataFrame([("good", "valence", 2.0)], "token string, kind string, weight double"))
+    docs = valence_documents(spark.createDataFrame([(0.5, "a good day"), (0.0, "a day"), (None, "good")], "polarity double, processed_text string"), lexicon)
+    assert docs._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [(r.processed_text, [x.token for x in r.hits]) for r in docs.collect()] == [("a good day", ["good"])]
+
+
 def test_custom_scorer_matches_direct_application(spark, data_root):
     root = f"{data_root}/sf0.01"
     scorer = word_list_scorer(read_table(spark, root, "lexicon"))
