@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pulsewire.functions.scoring import Lexicon
 from pulsewire.plans import jobs
 from pulsewire.plans.scoring import scored_documents
-from pulsewire.sources.sinks import document_stream_writer, run_to_completion, write_documents
+from pulsewire.sources.sinks import document_stream_writer, run_to_completion, write_compacted, write_documents
 from pulsewire.sources.tables import read_table, read_table_stream
 
 
@@ -48,6 +48,15 @@ def test_compaction_limits_files_and_keeps_rows(spark, data_root, scratch):
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, store.collect()))
 
 
+def test_compaction_of_a_large_table_takes_several_writes(spark, scratch):
+    table = spark.range(100).selectExpr("id", "if(id % 3 = 0, null, 'x') AS word")
+    write_compacted(table, f"{scratch}/out", files=2, rows_per_file=10)
+    files = glob.glob(f"{scratch}/out/*.parquet")
+    assert len(files) <= 2 * 5 and max(spark.read.parquet(x).count() for x in files) <= 15
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.columns == table.columns and sorted(map(str, got.collect())) == sorted(map(str, table.collect()))
+
+
 def test_backfill_adds_what_the_store_lacks_once(spark, data_root, scratch):
     messages = read_table(spark, f"{data_root}/sf0.001", "topic_messages")
     lexicon = Lexicon.from_table(read_table(spark, f"{data_root}/sf0.001", "lexicon"))
