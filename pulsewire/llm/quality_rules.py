Text quality: search whole texts fewer times

Symptom: document_quality spends most of its CPU time on the text statistics.
Evidence: a profile gave 476 of 499 JVM seconds to the two stages that compute them. Six patterns each went through every whole text, most of them stopping at every word.
Fix: one pass shortens each run of small letters and white space to one space; capitals, digits and symbols are counted in the short rest, and letters follow by subtraction.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 901 -> 606 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 6.37 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 6 -> 6 MB; at 6 GB of input CPU 4494 -> 2934 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 16.70 -> 17.04 GB, longest task 92 -> 57 s, peak JVM execution memory of a task 7 -> 7 MB; with hot keys, at 0.6 GB of input CPU 470 -> 469 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 5.49 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 6 -> 6 MB.

@@ -28,13 +28,18 @@ STATISTICS = ["n_words", "word_length", "letter_share", "upper_share", "digit_sh
 def with_statistics(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with the STATISTICS of the whole texts in column ``text``; all are 0 for a null text or one of white space."""
     kept = docs.columns
-    whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    split = computed_once(docs, {"~text": whole, "~words": F.array_remove(F.split(F.lower(whole), r"\s+"), ""), "~lines": F.array_remove(F.split(whole, r"\s*\n\s*"), "")})
-    left = lambda drop: F.length(F.regexp_replace("~text", drop, ""))  # characters that are not dropped
+    whole = computed_once(docs, {"~text": F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))})
+    left = lambda column, drop: F.regexp_replace(column, drop, "")  # the characters that are not dropped
+    split = computed_once(whole, {
+        "~words": F.array_remove(F.split(F.lower("~text"), r"\s+"), ""), "~lines": F.array_remove(F.split("~text", r"\s*\n\s*"), ""),
+        # Most of a text is small letters and white space. With one space for each run of them, little is left to search for all else.
+        "~rest": F.regexp_replace("~text", r"[\p{Ll}\p{Lo}\s]+", " ")})
     counted = computed_once(split, {
-        "~n_words": F.size("~words"), "~n_lines": F.size("~lines"), "~letters": left(r"[^\p{L}]+"), "~printed": left(r"\s+"), "~upper": left(r"[^\p{Lu}]+"),
-        "~digits": left(r"[^\p{Nd}]+"), "~symbols": left(r"[\p{L}\p{M}\p{N}\s.,;:'’\-]+"), "~symbol_runs": F.regexp_count("~text", F.lit(r"[^\p{L}\p{M}\p{N}\s]{2,}")),
+        "~n_words": F.size("~words"), "~n_lines": F.size("~lines"), "~printed": F.length(left(F.replace("~text", F.lit(" "), F.lit("")), r"\s+")),
+        "~no_letters": F.length(left("~rest", r"[\p{L}\s]+")), "~upper": F.length(left("~rest", r"[^\p{Lu}]+")), "~digits": F.length(left("~rest", r"[^\p{Nd}]+")),
+        "~symbols": F.length(left("~rest", r"[\p{L}\p{M}\p{N}\s.,;:'’\-]+")), "~symbol_runs": F.regexp_count("~rest", F.lit(r"[^\p{L}\p{M}\p{N}\s]{2,}")),
         "~distinct_words": F.size(F.array_distinct("~words")), "~distinct_lines": F.size(F.array_distinct("~lines"))})
+    counted = counted.withColumn("~letters", F.col("~printed") - F.col("~no_letters"))
     share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
     return computed_once(counted, {
         "n_words": F.col("~n_words").cast("double"), "word_length": share("~printed", "~n_words"), "letter_share": share("~letters", "~printed"),

@@ -1,4 +1,6 @@
 import math
+import re
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +23,26 @@ def test_statistics_of_odd_texts(spark):
     assert got[4].word_length == 200_000 and got[5].symbol_share == 1
 
 
+def test_statistics_count_every_kind_of_character(spark):
+    # Made up for the test: capitals of several scripts, letters without case, marks, other digits, rare white space and repeated symbols.
+    texts = ["ÀΣ Ǆǅ ʰ 漢字 क्षि", "á ٣४ ½ Ⅷ", "a b\x0bc\x0cd\r\ne", "a--b !! ?!x ##\t##", "..,;:'’- «a»", "İİ ß", "😀😀 a😀"]
+    kinds = lambda x: [unicodedata.category(c) for c in x if c not in " \t\n\x0b\x0c\r"]
+    found = q.with_statistics(spark.createDataFrame([(x,) for x in texts * 2], "text string"), "text").collect()
+    assert len(found) == 2 * len(texts)
+    for r in found:
+        printed, words = kinds(r.text), len(re.findall(r"[^ \t\n\x0b\x0c\r]+", r.text))
+        letters, capitals = sum(k[0] == "L" for k in printed), printed.count("Lu")
+        symbols = "".join(" " if c in " \t\n\x0b\x0c\r" or unicodedata.category(c)[0] in "LMN" else c for c in r.text)
+        assert (r.word_length, r.letter_share, r.upper_share) == (len(printed) / words, letters / len(printed), capitals / letters if letters else 0)
+        assert r.digit_share == printed.count("Nd") / len(printed)
+        assert r.symbol_share == len(re.sub("[ .,;:'’-]", "", symbols)) / len(printed) and r.symbol_run_share == len(re.findall("[^ ]{2,}", symbols)) / words
+
+
+def test_whole_texts_are_searched_few_times(spark):
+    plan = q.with_statistics(spark.createDataFrame([("a",)], "text string"), "text")._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"(?:regexp_replace|regexp_count|split|lower|replace)\(~text#", plan)) == 4
+
+
 def test_score_is_the_weighted_sum_of_rules(spark):
     ensemble = q.RuleEnsemble([(q.Rule((("n_words", True, 1.0),)), 2.0), (q.Rule((("n_words", False, 2.0), ("upper_share", True, 0.5))), -1.0)], 0.5)
     rows = [(None, 7), ("a", 8), ("A B", 9), ("a b c", 9)]
