Hard negatives: score several queries of a block at once

Symptom: hard_negatives spends most of its time in Python, searching index blocks.
Evidence: with 51,282 vectors and 513 anchors, two search stages took 42.7 of about 50 task seconds. Every query copied and ranked the rows of a block in steps of some 256 rows.
Fix: one matrix product scores a few queries against a block, the steps double in size, and cells are looked up in lists. Cells are still visited best bound first, and the search stops at the same bound.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 138 -> 116 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3421 -> 1385 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 197 -> 68 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 129 -> 160 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -153,26 +153,34 @@ def search_block(block: dict[str, np.ndarray], query_ids: np.ndarray, query_labe
         reaches.append(length * radii[part] + slack)
     tops = [m + r for m, r in zip(middles, reaches, strict=True)]
     bottoms = [m - r for m, r in zip(middles, reaches, strict=True)]
+    # Cells are looked up one by one, which lists do faster than arrays.
+    starts, places = starts.tolist(), np.arange(len(ids))
+    at_once = max(1, queries.shape[1] // 4)  # products take no more memory than the vectors
     for query in range(len(queries)):
-        needed, highest = best.needed(query), best.high[query].max(initial=_NEVER)
-        taken, n_taken = [], 0
+        if query % at_once == 0:
+            products = asked[query:query + at_once] @ rows.T
+        scores = products[query % at_once]
+        needed, highest = best.needed(query), int(best.high[query].max(initial=_NEVER))
+        first, second = (b[query].tolist() for b in bottoms)
+        taken, n_taken, enough = [], 0, 8 * CELL_ROWS
         for bound, i, j in cells_by_bound(tops[0][query], tops[1][query]):
             if bound < needed:
                 break
             start, stop = starts[i * n_centres + j:i * n_centres + j + 2]
-            if start < stop and bottoms[0][query, i] + bottoms[1][query, j] <= highest:
-                taken.append(np.arange(start, stop))
+            if start < stop and first[i] + second[j] <= highest:
+                taken.append(places[start:stop])
                 n_taken += stop - start
-            if n_taken >= 8 * CELL_ROWS:
-                _score(rows, ids, labels, np.concatenate(taken), asked[query], query, query_ids, query_labels, best, same_label)
-                needed, taken, n_taken = best.needed(query), [], 0
+            if n_taken >= enough:
+                _add(scores, ids, labels, np.concatenate(taken), query, query_ids, query_labels, best, same_label)
+                # The first rows raise the least score most, later ones hardly.
+                needed, taken, n_taken, enough = best.needed(query), [], 0, 2 * enough
         if taken:
-            _score(rows, ids, labels, np.concatenate(taken), asked[query], query, query_ids, query_labels, best, same_label)
+            _add(scores, ids, labels, np.concatenate(taken), query, query_ids, query_labels, best, same_label)
 
 
-def _score(rows, ids, labels, at, vector, query, query_ids, query_labels, best, same_label) -> None:
+def _add(scores, ids, labels, at, query, query_ids, query_labels, best, same_label) -> None:
     at = at[((labels[at] == query_labels[query]) == same_label) & (ids[at] != query_ids[query])]
-    best.add(query, (rows[at] @ vector).astype(np.int64), ids[at])
+    best.add(query, scores[at].astype(np.int64), ids[at])
 
 
 def search(index: DataFrame, queries: DataFrame, same_label: bool, k: int = 5) -> DataFrame:

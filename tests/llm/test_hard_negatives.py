@@ -62,3 +62,16 @@ def test_cells_come_in_order_of_their_bounds():
     found = list(h.cells_by_bound(a, b))
     assert sorted((i, j) for _, i, j in found) == [(i, j) for i in range(7) for j in range(5)]
     assert [x for x, _, _ in found] == sorted((float(x + y) for x in a for y in b), reverse=True)
+
+
+def test_rows_of_a_block_are_ranked_in_few_steps():
+    r = np.random.default_rng(5)
+    vectors, low, high = r.integers(-99, 99, (4096, 6)), np.array([[-1 << 62]] * 3), np.array([[1 << 62]] * 3)
+    block = {"ids": np.arange(4096), "labels": np.zeros(4096, np.int64), "vectors": vectors, "starts": np.arange(0, 4097, 64), "centres": np.zeros((8, 6)), "radii": np.full((2, 8), 1e6)}
+    best, steps = h.Best(low, high, 5), []
+    add = best.add
+    best.add = lambda *x: steps.append(x) or add(*x)
+    h.search_block(block, np.arange(3), np.zeros(3, np.int64), vectors[:3], best, True)
+    assert len(steps) <= 3 * 5
+    for i, scores in enumerate(vectors[:3] @ vectors.T):
+        assert best.ids[i, 0].tolist() == sorted(set(range(4096)) - {i}, key=lambda j: (-scores[j], j))[:5]
